@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from itertools import pairwise
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
@@ -69,7 +70,8 @@ def weekly_recalibration(flights: DataFrame, score: str) -> DataFrame:
     def brier(forecast: str) -> str:
         return f"sum(positives * pow(1 - {forecast}, 2) + (flights - positives) * pow({forecast}, 2)) / sum(flights)"
 
-    weeks = concurrently(spark, *(partial(carry_over, week) for week in sizes if week - _WEEK in sizes))
+    following = [week for earlier, week in pairwise(sorted(sizes)) if week - earlier == _WEEK]
+    weeks = concurrently(spark, *(partial(carry_over, week) for week in following))
     return summarise(
         concatenate(weeks or [derive(tallies.where("false"), probability="0D", fit_flights="0L")]),
         ["week_start", "fit_flights"],

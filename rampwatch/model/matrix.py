@@ -87,7 +87,7 @@ MISSING = -1e30
 
 VECTOR = "_vector"
 
-_MIN_ROWS_PER_TASK = 5000
+_MIN_ROWS_PER_TASK = 20_000
 _COPIES_PER_CHUNK = 1000
 
 

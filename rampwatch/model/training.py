@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from rampwatch.functions import literals
 from rampwatch.functions.literals import double, text
@@ -151,11 +151,13 @@ def train_model(
 def tune_threshold(out_of_fold: DataFrame, score: str, label: str) -> dict[str, float | None]:
     """The chosen threshold, with the quality of the scores overall and at that threshold."""
     curve = evaluation.score_curve(out_of_fold, score, label=label)
-    areas, chosen = concurrently(
-        curve.sparkSession,
-        summarise(curve, roc=evaluation.ROC_AUC, pr=evaluation.AVERAGE_PRECISION).first,
-        lambda: evaluation.choose_threshold(evaluation.sweep_thresholds(curve, evaluation.candidate_thresholds(curve))).first(),
-    )
+
+    def choose() -> Row:
+        sweep = evaluation.sweep_thresholds(curve, evaluation.candidate_thresholds(curve))
+        return evaluation.choose_threshold(sweep).first()
+
+    overall = summarise(curve, roc=evaluation.ROC_AUC, pr=evaluation.AVERAGE_PRECISION)
+    areas, chosen = concurrently(curve.sparkSession, overall.first, choose)
     return {
         "cv_roc_auc": areas.roc,
         "cv_pr_auc": areas.pr,

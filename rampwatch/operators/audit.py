@@ -17,7 +17,8 @@ def feed_coverage(flights: DataFrame, booking_rows: DataFrame, bag_rows: DataFra
             summarise(bag_rows, FLIGHT_KEY, bags="count(*)"),
         ]
     )
-    keys = summarise(tallies, FLIGHT_KEY, **{name: f"sum({name})" for name in ("flights", "untimed", "bookings", "bags")})
+    counts = ("flights", "untimed", "bookings", "bags")
+    keys = summarise(tallies, FLIGHT_KEY, **{name: f"sum({name})" for name in counts})
     listed = project(airports, **{DESTINATION: "airport_iata_code"}, listed="true").distinct()
     return summarise(
         join_on(keys, listed, [DESTINATION], "left"),

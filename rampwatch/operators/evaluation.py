@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from rampwatch.functions.literals import array, double, record
 from rampwatch.functions.numeric import ratio
 from rampwatch.functions.statistics import sum_if
-from rampwatch.operators.frames import derive, project, summarise
+from rampwatch.operators.frames import derive, summarise
 from rampwatch.operators.ordering import distribution, quantile
 from rampwatch.schema import LABEL, PREDICTION
 
@@ -124,7 +124,7 @@ def choose_threshold(sweep: DataFrame, recall_target: float = RECALL_TARGET) ->
     A missed flight costs more than a false alarm, hence F2, and hence the lower threshold on ties.
     """
     enough = f"recall >= {double(recall_target)}"
-    candidate = record(threshold="threshold", precision="precision", recall="recall", f2="f2", meets_recall_target=enough)
+    candidate = f"struct(threshold, precision, recall, f2, {enough} AS meets_recall_target)"
     fallback = record(
         threshold=double(FALLBACK_THRESHOLD), precision="0D", recall="0D", f2="0D", meets_recall_target="false"
     )

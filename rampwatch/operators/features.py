@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rampwatch.operators import bags, bookings, service_requests, workload
-from rampwatch.operators.flights import describe_flights
+from rampwatch.operators.flights import describe_flights, parse_times
 from rampwatch.operators.frames import join_on
 from rampwatch.operators.ordering import average_ranks
 from rampwatch.operators.rules import DEFAULT_RULES, DifficultyRules, apply_rules
 from rampwatch.operators.schedule import add_schedule_positions
 from rampwatch.schema import DAY, INDEX
-from rampwatch.session import checkpoint
+from rampwatch.session import checkpoint, concurrently
 from rampwatch.sources.feeds import Feeds
 
 
@@ -44,29 +44,33 @@ class Rollups:
 
 
 def assess_flights(
-    described: DataFrame, loads: DataFrame, airports: DataFrame, rules: DifficultyRules = DEFAULT_RULES
+    flights: DataFrame, loads: DataFrame, airports: DataFrame, rules: DifficultyRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Join described flights with their loads and countries, and judge them by the rules."""
+    """Give flights their loads and countries, then every derived column, so that the joins move narrow rows."""
     return (
-        described.transform(workload.attach_loads, loads)
+        flights.transform(workload.attach_loads, loads)
         .transform(workload.attach_countries, airports)
+        .transform(describe_flights)
         .transform(workload.add_workload_ratios)
         .transform(workload.add_fleet_and_route_flags)
         .transform(apply_rules, rules)
     )
 
 
-def labelled_flights(feeds: Feeds, loads: DataFrame | None = None) -> DataFrame:
+def labelled_flights(feeds: Feeds, loads: DataFrame | None = None, rules: DifficultyRules = DEFAULT_RULES) -> DataFrame:
     """Feature rows without schedule positions, as one lazy plan. Pass ``loads`` if they exist already."""
     loads = Rollups.of(feeds).loads() if loads is None else loads
-    return assess_flights(describe_flights(feeds.flights), loads, feeds.airports)
+    return assess_flights(parse_times(feeds.flights), loads, feeds.airports, rules)
 
 
-def model_features(feeds: Feeds, loads: DataFrame | None = None) -> DataFrame:
+def model_features(feeds: Feeds, loads: DataFrame | None = None, rules: DifficultyRules = DEFAULT_RULES) -> DataFrame:
     """Feature rows with every input of the model, computed once so that they can be read many times."""
-    loads = Rollups.of(feeds).loads() if loads is None else loads
-    positioned = add_schedule_positions(describe_flights(feeds.flights))
-    return checkpoint(assess_flights(positioned, loads, feeds.airports))
+    positioned, computed_loads = concurrently(
+        feeds.flights.sparkSession,
+        lambda: add_schedule_positions(parse_times(feeds.flights)),
+        lambda: checkpoint(Rollups.of(feeds).loads()) if loads is None else loads,
+    )
+    return checkpoint(assess_flights(positioned, computed_loads, feeds.airports, rules))
 
 
 def add_index_percentile(features: DataFrame) -> DataFrame:
@@ -75,6 +79,6 @@ def add_index_percentile(features: DataFrame) -> DataFrame:
     return join_on(features, ranks, [DAY, INDEX], "left")
 
 
-def master_features(feeds: Feeds, loads: DataFrame | None = None) -> DataFrame:
+def master_features(feeds: Feeds, loads: DataFrame | None = None, rules: DifficultyRules = DEFAULT_RULES) -> DataFrame:
     """Feature rows with every column."""
-    return add_index_percentile(model_features(feeds, loads))
+    return add_index_percentile(model_features(feeds, loads, rules))

@@ -51,6 +51,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``, which is reduced to its different keys first."""
+    return join_on(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key does not occur in ``others``."""
+    return join_on(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute ``rows``, measure them, and mark them for broadcast only if they fit ``max_bytes``.
 

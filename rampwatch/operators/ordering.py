@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampwatch.functions.literals import quoted
-from rampwatch.operators.frames import derive, join_on, project, summarise
+from rampwatch.operators.frames import broadcast_if_small, derive, join_on, project, summarise
 from rampwatch.session import checkpoint
 
 SLICE = "_slice"
@@ -28,22 +28,25 @@ def ascending(*columns: str) -> list[Column]:
 def fingerprint(rows: DataFrame) -> str:
     """A hash of the whole row, to settle ties the same way whatever order the rows arrive in."""
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
-    return f"xxhash64({', '.join(hashable)})"
+    # The hash skips nulls, so without the tests it could not tell which column a value is in.
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in hashable)})"
 
 
 def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort ``rows`` across the cluster and freeze each row's slice and its place in that slice.
+    """Sort rows that all differ in ``order``, and freeze each row's slice and its place in that slice."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(derive(ordered, **{SLICE: "spark_partition_id()", SEQUENCE: "monotonically_increasing_id()"}))
+
+
+def sort_tied_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """As :func:`sort_into_slices`, for rows of which any number may tie or be exact copies.
 
-    Rows that tie on the whole order are told apart by the partition they came from. That spreads
-    any number of copies over slices and, unlike a random salt, is the same when a task is retried.
+    Ties are settled by content, and copies are numbered so that they too can span slices. Sorting
+    each partition before numbering gives a retried task the same numbers, which a random salt would not.
     """
-    ordered = (
-        derive(rows, _source="spark_partition_id()")
-        .repartitionByRange(*order, "_source")
-        .sortWithinPartitions(*order)
-        .drop("_source")
-    )
-    return checkpoint(derive(ordered, **{SLICE: "spark_partition_id()", SEQUENCE: "monotonically_increasing_id()"}))
+    presorted = derive(rows, _content=fingerprint(rows)).sortWithinPartitions("_content", *order)
+    numbered = derive(presorted, _copy="monotonically_increasing_id()")
+    return sort_into_slices(numbered, [*order, "_content", "_copy"]).drop("_content", "_copy")
 
 
 def _across_slices(amount: str, group: Sequence[str]) -> tuple[str, str]:
@@ -56,17 +59,17 @@ def _across_slices(amount: str, group: Sequence[str]) -> tuple[str, str]:
     )
 
 
-def number_within_days(sliced: DataFrame, day: str, position: str, size: str) -> DataFrame:
-    """Add each row's ``position`` in its day, from 1, and the day's ``size``, without a shuffle.
+def number_within(sliced: DataFrame, group: str, position: str, size: str) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the group's ``size``.
 
-    The slices must be sorted by ``day`` first. Each further row of the broadcast table then starts
-    a new slice or a new day, so it has at most as many rows as slices and calendar days together.
+    ``group`` must lead the sort order. The table of offsets then has no more rows than there are
+    slices and groups together, and as long as it can be broadcast the rows are not shuffled again.
     """
-    before, total = _across_slices("_rows", [day])
-    runs = summarise(sliced, [SLICE, day], _rows="count(*)", _start=f"min({SEQUENCE})")
-    shifts = project(runs, SLICE, day, _shift=f"{before} + 1 - _start", **{size: total})
-    shifted = join_on(sliced, F.broadcast(shifts), [SLICE, day])
-    return derive(shifted, **{position: f"{SEQUENCE} + _shift"}).drop("_shift")
+    before, total = _across_slices("_rows", [group])
+    runs = summarise(sliced, [SLICE, group], _rows="count(*)", _start=f"min({SEQUENCE})")
+    offsets = project(runs, SLICE, group, _offset=f"{before} + 1 - _start", **{size: total})
+    placed = join_on(sliced, broadcast_if_small(offsets), [SLICE, group])
+    return derive(placed, **{position: f"{SEQUENCE} + _offset"}).drop("_offset")
 
 
 def running_totals(sliced: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -126,7 +129,8 @@ def rank_features(features: DataFrame, value: str) -> DataFrame:
 
     The list of features is fixed and short, so it is sorted as one array.
     """
-    entries = summarise(features, entries=f"sort_array(collect_list(struct({value} IS NULL, -{value}, feature, {value})))")
+    entry = f"struct({value} IS NULL, -{value}, feature, {value})"
+    entries = summarise(features, entries=f"sort_array(collect_list({entry}))")
     listed = entries.selectExpr("posexplode(entries) AS (place, entry)")
     return listed.selectExpr("entry.feature", f"entry.{value}", "place + 1 AS position")
 

@@ -10,9 +10,27 @@ from rampwatch.functions.numeric import known, smoothstep, unit
 from rampwatch.operators.frames import derive
 from rampwatch.schema import BOOST, BUFFER, FORECAST, POINTS
 
+# The weight of each kind of strain in the index, and its formula, which is 1 at full strain.
+INDEX_STRAINS = (
+    (0.4, "positive_departure_delay / 30"),
+    (0.2, "ssr_per_pnr / 0.2D"),
+    (0.2, "transfer_bags_per_pax / 0.6D"),
+    (0.1, f"IF(turn_shortfall_flag, 1D, 1 - {BUFFER} / 60)"),
+    (0.1, "1 - actual_ground_to_scheduled_ratio"),
+)
+
 # The largest amount that the rules add to a probability.
 MAX_BOOST = 0.2
 
+# For each input of the boost: where it starts to count, and how much further on it counts in full.
+BOOST_RAMPS = {
+    BUFFER: (20, -10),
+    "transfer_ratio": (0.45, 0.15),
+    "ssr_per_pnr": (0.10, 0.05),
+    "pnr_pressure_index": (0.5, 0.2),
+    POINTS: (3, 2),
+}
+
 # The minutes of delay at which each severity starts; anything less is on time.
 LATE_MINUTES = 15
 SEVERITY_STARTS = {LATE_MINUTES: "minor", 30: "moderate", 90: "major"}
@@ -40,14 +58,7 @@ DEFAULT_RULES = DifficultyRules()
 
 def add_difficulty_index(flights: DataFrame) -> DataFrame:
     """A weighted blend of five kinds of strain, in [0, 1]. Unknown without a delay and a buffer."""
-    strains = [
-        (0.4, "positive_departure_delay / 30"),
-        (0.2, "ssr_per_pnr / 0.2D"),
-        (0.2, "transfer_bags_per_pax / 0.6D"),
-        (0.1, f"IF(turn_shortfall_flag, 1D, 1 - {BUFFER} / 60)"),
-        (0.1, "1 - actual_ground_to_scheduled_ratio"),
-    ]
-    blend = " + ".join(f"{double(weight)} * {unit(strain)}" for weight, strain in strains)
+    blend = " + ".join(f"{double(weight)} * {unit(strain)}" for weight, strain in INDEX_STRAINS)
     unknown = f"positive_departure_delay IS NULL OR {BUFFER} IS NULL"
     return derive(flights, difficulty_index=f"IF({unknown}, NULL, {unit(blend)})")
 
@@ -88,9 +99,10 @@ def delay_risk_source(flights: DataFrame) -> str:
 def add_reasons(flights: DataFrame, rules: DifficultyRules = DEFAULT_RULES) -> DataFrame:
     """Say in words which rules a labelled flight meets, and grade its delay."""
     at_risk = f"{known(delay_risk_source(flights), 0)} > {rules.delay_risk_minutes}"
+    buffer, transfer = rules.tight_buffer[0], rules.heavy_transfer[1]
     # Each condition and the phrase that staff read for it.
     phrases = {
-        "acute_turn": text(f"Acute turn stress (<{rules.tight_buffer[0]}m buffer & transfer >{rules.heavy_transfer[1]})"),
+        "acute_turn": text(f"Acute turn stress (<{buffer}m buffer & transfer >{transfer})"),
         "acute_service": text(f"Acute service stress (SSR >{rules.heavy_service[1]})"),
         f"{POINTS} >= {rules.difficult_points}": f"concat('Compounded risk (points=', {POINTS}, ')')",
         is_on_watch(rules): f"concat('Difficulty points score ', {POINTS})",
@@ -111,13 +123,17 @@ def apply_rules(flights: DataFrame, rules: DifficultyRules = DEFAULT_RULES) -> D
 
 
 def add_rule_boost(flights: DataFrame, max_boost: float = MAX_BOOST) -> DataFrame:
-    """A bonus that rises smoothly as a flight nears any rule, so near misses still rank high."""
-    closeness = [
-        f"{smoothstep(f'(20 - {BUFFER}) / 10')} * {smoothstep('(transfer_ratio - 0.45D) / 0.15D')}",
-        smoothstep("(ssr_per_pnr - 0.10D) / 0.05D"),
-        smoothstep("(pnr_pressure_index - 0.5D) / 0.2D"),
-    ]
+    """A bonus that rises smoothly as a flight nears any rule, so near misses still rank high.
+
+    A short buffer counts only together with transfers, as in the acute trigger. Unknown inputs add nothing.
+    """
+
+    def ramp(name: str) -> str:
+        start, length = BOOST_RAMPS[name]
+        return smoothstep(f"({name} - {double(start)}) / {double(length)}")
+
+    closeness = [ramp("ssr_per_pnr"), ramp("pnr_pressure_index"), f"{ramp(BUFFER)} * {ramp('transfer_ratio')}"]
     if POINTS in flights.columns:
-        closeness.append(smoothstep(f"({POINTS} - 3) / 2"))
+        closeness.append(ramp(POINTS))
     boosted = derive(flights, rule_based_boost=f"{double(max_boost)} * greatest({', '.join(closeness)})")
     return derive(boosted, rule_based_flag=flag(f"{BOOST} > 0"))

@@ -4,51 +4,53 @@ A station's order is the day's order restricted to that station, so one sort ser
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rampwatch.functions.literals import array, text
 from rampwatch.functions.logic import first_match, holds
-from rampwatch.operators.frames import derive, join_on, summarise
+from rampwatch.functions.times import minute_of_day
+from rampwatch.operators.frames import broadcast_if_small, derive, join_on, summarise
 from rampwatch.operators.ordering import (
     SEQUENCE,
     SLICE,
     ascending,
-    fingerprint,
-    number_within_days,
+    number_within,
     running_totals,
-    sort_into_slices,
+    sort_tied_into_slices,
 )
-from rampwatch.schema import DAY, DEPARTURE, DESTINATION, ORIGIN
+from rampwatch.schema import DAY, DEPARTURE, DESTINATION, GROUND_TIME, ORIGIN
 
 # The thirds of a day's departures; a wave's code is its place in this list.
 WAVES = ("early", "mid", "late")
 
+# Repeated records are told apart by their plan first, so that what happens later cannot move them.
+_PLANNED = (GROUND_TIME, "minimum_turn_minutes", "total_seats", "carrier", "fleet_type")
+
 _TIMED_DAY = "_timed_day"
-_MINUTE = "departure_minutes_from_midnight"
+_MINUTE = minute_of_day(DEPARTURE)
 _WAVE = "departure_wave_bucket_code"
 
 
 def in_departure_order(flights: DataFrame) -> DataFrame:
-    """Slices in order of departure. Rows without a day or a time come last and take no place."""
-    keyed = derive(flights, **{_TIMED_DAY: f"IF({DEPARTURE} IS NULL, NULL, {DAY})"}, _tie=fingerprint(flights))
-    order = ascending(_TIMED_DAY, DEPARTURE, ORIGIN, "flight_number", "company_id", DESTINATION, "_tie")
-    return sort_into_slices(keyed, order).drop("_tie")
+    """Slices in order of parsed departure. Rows without a day or a time come last and take no place."""
+    keyed = derive(flights, **{_TIMED_DAY: f"IF({DEPARTURE} IS NULL, NULL, {DAY})"})
+    planned = [name for name in _PLANNED if name in flights.columns]
+    order = ascending(_TIMED_DAY, DEPARTURE, ORIGIN, "flight_number", "company_id", DESTINATION, *planned)
+    return sort_tied_into_slices(keyed, order)
 
 
 def add_waves(ordered: DataFrame) -> DataFrame:
     """The third of the day that a flight leaves in, and minutes since the day and that wave began."""
-    numbered = number_within_days(ordered, _TIMED_DAY, "_place", "_places")
+    numbered = number_within(ordered, _TIMED_DAY, "_place", "_places")
     untimed = f"{_TIMED_DAY} IS NULL"
     wave = first_match([(untimed, "1"), ("3 * _place <= _places", "0"), ("3 * _place <= 2 * _places", "1")], "2")
     in_waves = derive(numbered, departure_wave_quantile=f"IF({untimed}, NULL, _place / _places)", **{_WAVE: wave})
 
-    # Three rows per calendar day.
     starts = derive(
         summarise(in_waves.where(f"NOT ({untimed})"), [_TIMED_DAY, _WAVE], _wave_start=f"min({_MINUTE})"),
         _day_start=f"min(_wave_start) OVER (PARTITION BY {_TIMED_DAY})",
     )
     return derive(
-        join_on(in_waves, F.broadcast(starts), [_TIMED_DAY, _WAVE], "left"),
+        join_on(in_waves, broadcast_if_small(starts), [_TIMED_DAY, _WAVE], "left"),
         departure_wave_bucket=f"{array(map(text, WAVES))}[{_WAVE}]",
         minutes_since_first_departure=f"coalesce({_MINUTE} - _day_start, 0)",
         is_first_departure_of_day=holds(f"{_MINUTE} = _day_start"),
@@ -70,6 +72,6 @@ def add_station_order(ordered: DataFrame) -> DataFrame:
 
 
 def add_schedule_positions(flights: DataFrame) -> DataFrame:
-    """Waves and station order for described flights. The input must hold whole days."""
+    """Waves and station order for flights with parsed times. The input must hold whole days."""
     positioned = in_departure_order(flights).transform(add_waves).transform(add_station_order)
     return positioned.drop(_TIMED_DAY, SLICE, SEQUENCE)

@@ -7,7 +7,7 @@ from rampwatch.functions.literals import double
 from rampwatch.functions.logic import first_match, flag
 from rampwatch.functions.numeric import unit
 from rampwatch.operators.frames import derive, join_on, summarise
-from rampwatch.operators.ordering import SEQUENCE, SLICE, ascending, fingerprint, number_within_days, sort_into_slices
+from rampwatch.operators.ordering import SEQUENCE, SLICE, ascending, number_within, sort_tied_into_slices
 from rampwatch.operators.rules import add_rule_boost, is_on_watch
 from rampwatch.schema import BLENDED, BOOST, DAY, DEPARTURE, DESTINATION, INDEX, LABEL, ORIGIN, PROBABILITY
 
@@ -44,9 +44,8 @@ def rank_within_days(scored: DataFrame, score: str = BLENDED) -> DataFrame:
     One sort gives both: equal scores hold consecutive ranks, so the first and last of those ranks
     fix the percentile that they share.
     """
-    order = [*ascending(DAY), F.desc(score), *ascending(*_TIE_BREAKERS, DEPARTURE, "_tie")]
-    sliced = sort_into_slices(derive(scored, _tie=fingerprint(scored)), order)
-    numbered = number_within_days(sliced, DAY, "daily_rank", "_day_size")
+    sliced = sort_tied_into_slices(scored, [*ascending(DAY), F.desc(score), *ascending(*_TIE_BREAKERS, DEPARTURE)])
+    numbered = number_within(sliced, DAY, "daily_rank", "_day_size")
     percentiles = summarise(
         numbered.where(f"{DAY} IS NOT NULL"),
         [DAY, score],

@@ -12,7 +12,7 @@ from rampwatch.functions.literals import text
 from rampwatch.functions.statistics import sum_if
 from rampwatch.functions.strings import strip
 from rampwatch.operators.bookings import BOOKING_KEY
-from rampwatch.operators.frames import join_on, project, summarise
+from rampwatch.operators.frames import join_on, project, summarise, with_match
 from rampwatch.schema import DAY, FLIGHT_KEY
 
 REMARK_KEY = ("record_locator", "flight_number")
@@ -41,8 +41,7 @@ def attach_to_flights(requests: DataFrame, booking_rows: DataFrame) -> DataFrame
 
     Few bookings have a remark, so the others are dropped before the pairs are made distinct.
     """
-    requested = join_on(booking_rows, requests.select(*REMARK_KEY).distinct(), REMARK_KEY, "left_semi")
-    return join_on(booked_flights(requested), requests, REMARK_KEY)
+    return join_on(booked_flights(with_match(booking_rows, requests, REMARK_KEY)), requests, REMARK_KEY)
 
 
 def count_request_types(attached_tallies: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Splitting flights by whole days, so that no model is judged on a day that it has seen.
+"""Splitting flights by whole days, so that no model is tested on a day that it has seen.
 
 The decisions are taken on one entry per calendar day and applied as filters on the day column,
 which reach the file scans.

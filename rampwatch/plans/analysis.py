@@ -77,14 +77,15 @@ class Analysis:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Every feature row with its scores, alert, class and contributions."""
-        return checkpoint(self.explainer.explain(self.training.model.score(self.master)))
+        """Every feature row with its scores, alert, class, contributions and leading features."""
+        explained = self.explainer.explain(self.training.model.score(self.master))
+        named = explanations.add_top_drivers(explained, self.explainer.features)
+        return checkpoint(named.drop("base_value", "driver_features", "driver_contributions"))
 
     @cached_property
     def ranked(self) -> DataFrame:
-        """The scored rows with their daily ranks, and their top features in place of the contributions."""
-        named = explanations.add_top_drivers(self.scored, self.explainer.features)
-        return rank_within_days(named.drop("base_value", "contributions", "driver_features", "driver_contributions"))
+        """The scored rows with their daily ranks, without the bulky contributions."""
+        return rank_within_days(self.scored.drop("contributions"))
 
     def write_features(self) -> None:
         """Write the master feature table and the booking summary."""

@@ -41,7 +41,7 @@ def read_split(spark: SparkSession, data_dir: str) -> TemporalSplit:
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which days train the model and which judge it, with each day's flights and positives."""
+    """Which days train the model and which test it, with each day's flights and positives."""
     split = read_split(spark, data_dir)
     days = summarise(read_labelled(spark, data_dir), [DAY], flights="count(*)", positives=f"count_if({LABEL} = 1)")
     marked = derive(split.mark(days), cutoff_date=literals.day(split.cutoff))

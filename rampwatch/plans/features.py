@@ -23,7 +23,7 @@ def read_described(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights of a data folder with their loads, judged by the rules."""
+    """The flights of a data folder with their loads, assessed by the rules."""
     return labelled_flights(Feeds.from_parquet(spark, data_dir))
 
 
@@ -65,8 +65,7 @@ def departure_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timetable(spark: SparkSession, data_dir: str) -> DataFrame:
-    departures = read_described(spark, data_dir).select(*FLIGHT_KEY, DEPARTURE, "departure_minutes_from_midnight")
-    return schedule.in_departure_order(departures)
+    return schedule.in_departure_order(read_described(spark, data_dir).select(*FLIGHT_KEY, DEPARTURE))
 
 
 def departure_waves(spark: SparkSession, data_dir: str) -> DataFrame:

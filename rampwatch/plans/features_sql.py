@@ -204,7 +204,7 @@ loaded AS (
         IF(arrival_country_code != 'US', 1, 0) AS is_international
     FROM joined
 ),
-judged AS (
+assessed AS (
     SELECT *,
         {limited("positive_departure_delay / 30")} * 0.4e0
             + {limited("ssr_per_pnr / 0.2e0")} * 0.2e0
@@ -240,7 +240,7 @@ labelled AS (
             {_smooth("(coalesce(pnr_pressure_index, 0) - 0.5e0) / 0.2e0")},
             {_smooth("(difficulty_points - 3) / 2")}
         ) AS rule_based_boost
-    FROM judged
+    FROM assessed
 ),
 features AS (
     SELECT *, CASE WHEN {DAY} IS NOT NULL AND difficulty_index IS NOT NULL THEN

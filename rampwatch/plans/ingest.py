@@ -14,14 +14,14 @@ from rampwatch.sources.feeds import read_table
 from rampwatch.sources.outputs import OutputFolder
 
 
-def _judged_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+def _checked_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     lines = extracts.feed_lines(read_table(spark, data_dir, "extract_lines"), *feeds)
-    return extracts.judge_lines(lines, extracts.file_headers(lines))
+    return extracts.check_lines(lines, extracts.file_headers(lines))
 
 
 def rejected_extract_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the lines that cannot be loaded, with reasons that the sender can act on."""
-    rejected = extracts.rejected_lines(_judged_lines(spark, data_dir))
+    rejected = extracts.rejected_lines(_checked_lines(spark, data_dir))
     return OutputFolder.at(spark, output_dir).write_table(extracts.QUARANTINE_TABLE, rejected)
 
 
@@ -30,16 +30,16 @@ def load_raw_extracts(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The output folder can then serve as the data folder of every other job.
     """
-    judged, outputs = _judged_lines(spark, data_dir), OutputFolder.at(spark, output_dir)
-    writes = (partial(outputs.write_table, feed, extracts.typed_table(judged, feed)) for feed in FEED_SCHEMAS)
+    checked, outputs = _checked_lines(spark, data_dir), OutputFolder.at(spark, output_dir)
+    writes = (partial(outputs.write_table, feed, extracts.typed_table(checked, feed)) for feed in FEED_SCHEMAS)
     concurrently(spark, *writes)
-    return extracts.column_profile(judged)
+    return extracts.column_profile(checked)
 
 
 def load_flight_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed flights from CSV files of any layout, each traceable to its file and line."""
     feed = "flight_level"
-    flights = parse_times(extracts.typed_records(_judged_lines(spark, data_dir, feed), feed))
+    flights = parse_times(extracts.typed_records(_checked_lines(spark, data_dir, feed), feed))
     has_forecast = extracts.has_column(feed, FORECAST)
     return project(flights, "file_name", "line_no", *FEED_SCHEMAS[feed].names, has_forecast_column=has_forecast)
 

@@ -4,7 +4,9 @@ from rampwatch.plans.features_sql import DAY, DESTINATION, KEY, PARSED_TIMES, sa
 from rampwatch.schema import FEED_SCHEMAS
 
 _FIELD = '("([^"]|"")*"|[^,"]*)'
-_COLUMNS = [(feed, field.name, field.dataType.simpleString()) for feed, schema in FEED_SCHEMAS.items() for field in schema]
+_COLUMNS = [
+    (feed, field.name, field.dataType.simpleString()) for feed, schema in FEED_SCHEMAS.items() for field in schema
+]
 
 _LINE_STEPS = f"""
 split AS (
@@ -15,7 +17,7 @@ split AS (
     FROM extract_lines
     WHERE feed IN ('flight_level', 'pnr_flight_level', 'pnr_remarks', 'bag_level', 'airports')
 ),
-judged AS (
+checked AS (
     SELECT *, first(fields) OVER file AS names,
         CASE WHEN row_number() OVER file = 1 THEN 'header'
             WHEN line_text = '' THEN 'skipped'
@@ -38,18 +40,18 @@ cells AS (
                 THEN IF(try_cast(raw AS DOUBLE) = 0, 0, try_cast(raw AS DOUBLE))::VARCHAR
             WHEN kind = 'date' AND raw SIMILAR TO '\d\d\d\d-\d\d-\d\d' AND raw[1:4] != '0000'
                 THEN try_cast(raw AS DATE)::VARCHAR END AS typed
-    FROM feed_columns LEFT JOIN (SELECT * FROM judged WHERE verdict = 'accepted') USING (feed)
+    FROM feed_columns LEFT JOIN (SELECT * FROM checked WHERE verdict = 'accepted') USING (feed)
 )"""
 
 REJECTED_EXTRACT_LINES = f"""WITH {_LINE_STEPS}
 SELECT file_name, line_no, feed, verdict AS reason, line_text
-FROM judged WHERE verdict NOT IN ('header', 'skipped', 'accepted')"""
+FROM checked WHERE verdict NOT IN ('header', 'skipped', 'accepted')"""
 
 LOAD_LOG = f"""WITH {_LINE_STEPS}
 SELECT file_name, feed, count(*) FILTER (verdict = 'accepted') AS loaded_rows,
     count(*) FILTER (verdict NOT IN ('header', 'skipped', 'accepted')) AS rejected_lines,
     count(*) FILTER (verdict = 'skipped') AS skipped_lines
-FROM judged GROUP BY ALL"""
+FROM checked GROUP BY ALL"""
 
 LOAD_RAW_EXTRACTS = f"""WITH {_CELL_STEPS}
 SELECT feed, column_name, count(line_no) AS loaded_rows, count(line_no) - count(typed) AS null_values,

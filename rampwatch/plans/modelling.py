@@ -86,7 +86,7 @@ def calibrated_scores(spark: SparkSession, data_dir: str, settings: BoostingSett
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight's chance of being difficult, judged by its hand-weighted index alone."""
+    """Every flight's chance of being difficult, going by its hand-weighted index alone."""
     flights = checkpoint(read_labelled(spark, data_dir).select(*FLIGHT_KEY, INDEX, LABEL))
     split = TemporalSplit.of(flights)
     calibration = Calibration.fit(flights.where(split.is_holdout), INDEX)
@@ -114,8 +114,10 @@ def late_departure_model(spark: SparkSession, data_dir: str, settings: BoostingS
     return project(predicted, *FLIGHT_KEY, SPLIT, "left_late", late_probability=RAW_PROBABILITY)
 
 
-def compare_model_settings(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
-    """A league table of learners on the same day folds. The holdout stays unseen, free to judge the winner."""
+def compare_model_settings(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
+) -> DataFrame:
+    """A league table of learners on the same day folds. The holdout stays unseen, free to test the winner."""
     training, folds = _in_folds(read_features(spark, data_dir))
     return alternatives.compare_learners(TrainingSet.of(training), folds, alternatives.rivals_of(settings))
 
@@ -155,7 +157,8 @@ def sample_dependence(flights: DataFrame, explainer: Explainer, size: int = DEPE
     """A random sample of flights with their buffer's contribution. Only the drawn rows are explained."""
     drawn = sample_rows(flights.select(*FLIGHT_KEY, *explainer.features), size, explanations.SAMPLE_SEED)
     contribution = f"contributions[{explainer.features.index(BUFFER)}]"
-    return project(explainer.explain(drawn), *FLIGHT_KEY, BUFFER, "transfer_bags_per_pax", buffer_contribution=contribution)
+    explained = explainer.explain(drawn)
+    return project(explained, *FLIGHT_KEY, BUFFER, "transfer_bags_per_pax", buffer_contribution=contribution)
 
 
 def dependence_sample(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:

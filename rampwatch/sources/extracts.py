@@ -6,7 +6,7 @@ Here each line meets its own file's header in a join, and a bad line is rejected
 No file is ever gathered in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType
 
 from rampwatch.functions.literals import array, record, text
@@ -14,7 +14,10 @@ from rampwatch.functions.logic import lookup
 from rampwatch.functions.statistics import sum_if
 from rampwatch.functions.strings import csv_fields, is_well_quoted, parse_strictly, unquote
 from rampwatch.operators.frames import broadcast_if_small, concatenate, derive, join_on, project, summarise
+from rampwatch.operators.ordering import SEQUENCE, SLICE, number_within
 from rampwatch.schema import FEED_SCHEMAS
+from rampwatch.session import checkpoint
+from rampwatch.sources import files
 
 QUARANTINE_TABLE = "quarantine"
 
@@ -34,6 +37,21 @@ _VERDICT = """
 """
 
 
+def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The files ``<landing_dir>/<feed>/*.csv`` as one numbered row per line.
+
+    A large file is read in blocks by many tasks. The blocks serve as slices, so numbering needs no sort.
+    """
+    blocks = project(
+        spark.read.text(files.child(landing_dir, "*/*.csv")),
+        file_name="concat(split_part(_metadata.file_path, '/', -2), '/', _metadata.file_name)",
+        line_text="value",
+        **{SLICE: "_metadata.file_block_start", SEQUENCE: "monotonically_increasing_id()"},
+    )
+    numbered = number_within(checkpoint(blocks), "file_name", "line_no", "lines")
+    return numbered.select("file_name", "line_no", "line_text")
+
+
 def feed_lines(lines: DataFrame, *feeds: str) -> DataFrame:
     """The lines of the given feeds, or of all five. The prefix test lets the scan skip other feeds."""
     wanted = (f"startswith(file_name, {text(feed)}) AND {_FEED} = {text(feed)}" for feed in feeds or FEED_SCHEMAS)
@@ -59,7 +77,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Give each line of the files in ``headers`` a ``verdict``: header, skipped, accepted, or why not."""
     split = derive(
         join_on(lines, broadcast_if_small(headers), ["file_name"]),
@@ -68,16 +86,16 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return derive(split, verdict=_VERDICT)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged, each with its reason."""
-    rejected = judged.where(_IS_REJECTED).withColumnRenamed("verdict", "reason")
+    rejected = checked.where(_IS_REJECTED).withColumnRenamed("verdict", "reason")
     return rejected.select("file_name", "line_no", "feed", "reason", "line_text")
 
 
-def load_log(judged: DataFrame) -> DataFrame:
+def load_log(checked: DataFrame) -> DataFrame:
     """Per file: how many of the lines after its header were loaded, rejected and skipped."""
     return summarise(
-        judged,
+        checked,
         ["file_name", "feed"],
         loaded_rows="count_if(verdict = 'accepted')",
         rejected_lines=f"count_if({_IS_REJECTED})",
@@ -86,7 +104,7 @@ def load_log(judged: DataFrame) -> DataFrame:
 
 
 def has_column(feed: str, column: str) -> str:
-    """Whether the file of a judged line of ``feed`` names ``column`` in its header."""
+    """Whether the file of a checked line of ``feed`` names ``column`` in its header."""
     return f"layout[{FEED_SCHEMAS[feed].names.index(column)}] > 0"
 
 
@@ -95,17 +113,17 @@ def _field_text(place: str) -> str:
     return f"nullif({unquote(f'get(fields, {place} - 1)')}, '')"
 
 
-def typed_records(judged: DataFrame, feed: str) -> DataFrame:
+def typed_records(checked: DataFrame, feed: str) -> DataFrame:
     """The accepted lines of one feed with the feed's columns added. A value that does not fit is null."""
     schema = FEED_SCHEMAS[feed]
-    accepted = feed_lines(judged, feed).where("verdict = 'accepted'")
+    accepted = feed_lines(checked, feed).where("verdict = 'accepted'")
     texts = derive(accepted, **{name: _field_text(f"layout[{number}]") for number, name in enumerate(schema.names)})
     return derive(texts, **{field.name: parse_strictly(field.name, field.dataType) for field in schema})
 
 
-def typed_table(judged: DataFrame, feed: str) -> DataFrame:
+def typed_table(checked: DataFrame, feed: str) -> DataFrame:
     """The accepted records of one feed in exactly the feed's layout."""
-    return typed_records(judged, feed).select(*FEED_SCHEMAS[feed].names)
+    return typed_records(checked, feed).select(*FEED_SCHEMAS[feed].names)
 
 
 def _canonical(value: str, kind: DataType) -> str:
@@ -114,7 +132,7 @@ def _canonical(value: str, kind: DataType) -> str:
     return f"CAST({parsed} + 0D AS STRING)" if isinstance(kind, DoubleType) else f"CAST({parsed} AS STRING)"
 
 
-def column_profile(judged: DataFrame) -> DataFrame:
+def column_profile(checked: DataFrame) -> DataFrame:
     """Per feed and column, even without records: rows loaded, and null, bad and different values."""
     catalogue = {
         feed: array(
@@ -125,14 +143,14 @@ def column_profile(judged: DataFrame) -> DataFrame:
     }
     kinds = {field.dataType.simpleString(): field.dataType for schema in FEED_SCHEMAS.values() for field in schema}
 
-    places = judged.where("verdict = 'accepted'").selectExpr("feed", "fields", "posexplode(layout) AS (number, place)")
+    places = checked.where("verdict = 'accepted'").selectExpr("feed", "fields", "posexplode(layout) AS (number, place)")
     cells = project(places, about=f"({lookup('feed', catalogue)})[number]", raw=_field_text("place"))
     typed = derive(
         cells.select("about.*", "raw"),
         value=lookup("kind", {name: _canonical("raw", kind) for name, kind in kinds.items()}),
     )
     values = summarise(typed, ["feed", "column_name", "value"], cells="count(*)", filled="count(raw)")
-    every_column = judged.sparkSession.sql(f"SELECT inline(concat({', '.join(catalogue.values())}))").drop("kind")
+    every_column = checked.sparkSession.sql(f"SELECT inline(concat({', '.join(catalogue.values())}))").drop("kind")
     return summarise(
         concatenate([values, every_column]),
         ["feed", "column_name"],

@@ -30,12 +30,12 @@ def keep_feed_tables(lines: DataFrame, outputs: OutputFolder) -> DataStreamWrite
         return BatchLog(outputs.spark, outputs.path(f"{name}.parquet"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loaded = table(LOAD_LOG).read(_LOGGED_FILES).where(f"batch < {batch_id}")
-        judged = extracts.judge_lines(batch, join_on(extracts.file_headers(batch), loaded, ["file_name"], "left_anti"))
+        loaded = table(LOAD_LOG).before(batch_id, _LOGGED_FILES)
+        checked = extracts.check_lines(batch, join_on(extracts.file_headers(batch), loaded, ["file_name"], "left_anti"))
         entries = {
-            **{feed: extracts.typed_table(judged, feed) for feed in FEED_SCHEMAS},
-            extracts.QUARANTINE_TABLE: extracts.rejected_lines(judged),
-            LOAD_LOG: extracts.load_log(judged),
+            **{feed: extracts.typed_table(checked, feed) for feed in FEED_SCHEMAS},
+            extracts.QUARANTINE_TABLE: extracts.rejected_lines(checked),
+            LOAD_LOG: extracts.load_log(checked),
         }
         concurrently(outputs.spark, *(partial(table(name).record, rows, batch_id) for name, rows in entries.items()))
 

@@ -52,7 +52,7 @@ def keep_flight_alerts(updates: DataFrame, feeds: Feeds, loads: DayTable, output
         revised = checkpoint(batch)
         days = distinct_days(revised)
         assessed = labelled_flights(replace(feeds, flights=revised), loads.read(days))
-        table.upsert(open_alerts(assessed), revised.select(*FLIGHT_KEY), FLIGHT_KEY, days)
+        table.upsert(open_alerts(assessed), revised, FLIGHT_KEY, days)
 
     return for_each_batch(latest_versions(updates), outputs, ALERT_TABLE, handle)
 
