@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     blocks = project(
         spark.read.text(files.child(landing_dir, "*/*.csv")),
-        file_name="concat(split_part(_metadata.file_path, '/', -2), '/', _metadata.file_name)",
+        file_name="url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))",
         line_text="value",
         **{SLICE: "_metadata.file_block_start", SEQUENCE: "monotonically_increasing_id()"},
     )

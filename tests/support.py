@@ -1,5 +1,7 @@
 """Comparing Spark results with plain rows and with DuckDB."""
 
+import csv
+import json
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -63,3 +65,29 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert frame.columns == columns
     assert_same_rows(frame, rows)
+
+
+def column(frame: DataFrame, name: str, order: str = "flight_number") -> list:
+    """The values of one column, sorted by another."""
+    return [row[1] for row in rows_of(frame.selectExpr(f"{order} AS place", name).orderBy("place"))]
+
+
+def only_row(frame: DataFrame) -> dict:
+    """The single row of ``frame``."""
+    (row,) = frame.collect()
+    return row.asDict(recursive=True)
+
+
+def read_csv_parts(folder: str) -> list[dict]:
+    """The records of a written CSV result, read without Spark, part by part in name order."""
+    records = []
+    for part in sorted(Path(folder).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def read_json_report(folder: str) -> dict:
+    """The one document of a written report, read without Spark."""
+    (part,) = Path(folder).glob("*.json")
+    return json.loads(part.read_text(encoding="utf-8"))
