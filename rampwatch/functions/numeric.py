@@ -37,3 +37,10 @@ def known(value: str, otherwise: float) -> str:
 def angle(value: str, period: int) -> str:
     """The place of ``value`` on a cycle of length ``period``, in radians."""
     return f"(2 * pi() * {value} / {period})"
+
+
+def count_up_to(ascending: str, value: str) -> str:
+    """How many entries of a sorted, non-empty array are at most ``value``, by binary search."""
+    bits = f"sequence(CAST(ceil(log2(size({ascending}))) AS INT), 0)"
+    further = "found + shiftleft(1, bit)"
+    return f"aggregate({bits}, 0, (found, bit) -> IF(get({ascending}, {further} - 1) <= {value}, {further}, found))"

@@ -1,28 +1,28 @@
 """Isotonic calibration: the rising map from a score to the share of positives that it stands for."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
-from functools import partial
-from itertools import pairwise
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 
-from rampwatch.functions import literals
-from rampwatch.functions.numeric import clip
-from rampwatch.operators.frames import concatenate, derive, summarise
+from rampwatch.functions.literals import double
+from rampwatch.functions.numeric import clip, count_up_to, ratio, unit
+from rampwatch.operators.frames import broadcast_if_small, derive, join_on, summarise
+from rampwatch.operators.ordering import SEQUENCE, sort_into_slices
 from rampwatch.schema import DAY, LABEL
-from rampwatch.session import concurrently, fresh_folder
 
-_WEEK = timedelta(days=7)
 
-
-def tally_outcomes(rows: DataFrame, score: str, *group: str) -> DataFrame:
-    """The ``flights`` and ``positives`` at each different score, which is all that a fit needs."""
+def _tally_outcomes(rows: DataFrame, score: str, *group: str) -> DataFrame:
+    """The flights and positives at each different score. A fit needs no more, and ties become one row."""
     tallies = summarise(rows, [*group, score], flights="count(*)", positives=f"count_if({LABEL} = 1)")
     return tallies.withColumnRenamed(score, "score").where("score IS NOT NULL")
 
 
+def _fit(tallies: DataFrame, along: str, rate: str = "positives / flights") -> IsotonicRegressionModel:
+    """MLlib pools each range of ``along`` in a task of its own and merges only what is left of them."""
+    return IsotonicRegression(featuresCol=along, labelCol="rate", weightCol="flights").fit(derive(tallies, rate=rate))
+
+
 @dataclass(frozen=True)
 class Calibration:
     """A fitted map. It is linear between the fitted scores and flat beyond them."""
@@ -32,48 +32,49 @@ class Calibration:
     @classmethod
     def fit(cls, rows: DataFrame, score: str) -> "Calibration":
         """Fit to the label by least squares, every row with a score counting once."""
-        return cls.fit_tallies(tally_outcomes(rows, score))
-
-    @classmethod
-    def fit_tallies(cls, tallies: DataFrame) -> "Calibration":
-        """Fit to :func:`tally_outcomes`. MLlib pools each range of scores in a task of its own."""
-        learner = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="flights")
-        return cls(learner.fit(derive(tallies, rate="positives / flights")))
+        return cls(_fit(_tally_outcomes(rows, score), "score"))
 
     def apply(self, rows: DataFrame, score: str, name: str) -> DataFrame:
         """Add the mapped ``score`` as ``name``; null without a score or if nothing was fitted."""
         if len(self.model.boundaries) == 0:
-            return derive(rows, **{name: literals.double(None)})
+            return derive(rows, **{name: double(None)})
         mapped = self.model.transform(rows, {self.model.featuresCol: score, self.model.predictionCol: "_mapped"})
         return derive(mapped, **{name: clip("_mapped", 0, 1)}).drop("_mapped")
 
 
-def weekly_recalibration(flights: DataFrame, score: str) -> DataFrame:
-    """Per week: how well ``score`` predicts the label, before and after calibration on the week before.
+def _weekly_maps(sliced_tallies: DataFrame) -> DataFrame:
+    """Per week: its ``fit_flights``, and the flat steps of its map as ``lows``, ``highs`` and ``levels``.
 
-    The tallies are stored by week in the shared folder, so each fit reads only its own week.
+    One fit serves all weeks. They are laid end to end, each lifted above the one before, so nothing
+    is ever pooled across a week's end. The fit only finds the steps; their levels come from the counts.
     """
-    spark, folder = flights.sparkSession, fresh_folder(flights.sparkSession)
-    dated = derive(flights.where(f"{DAY} IS NOT NULL"), week_start=f"date_sub({DAY}, weekday({DAY}))")
-    tallied = tally_outcomes(dated, score, "week_start")
-    tallied.write.partitionBy("week_start").parquet(folder)
-    tallies = spark.read.schema(tallied.schema).parquet(folder)
-    sizes = dict(summarise(tallies, ["week_start"], flights="sum(flights)").collect())
+    chained = derive(sliced_tallies, place=f"CAST({SEQUENCE} AS DOUBLE)")
+    pooled = _fit(chained, "place", "unix_date(week_start) + positives / flights").transform(chained)
+    step = "struct(min(score) AS lows, max(score) AS highs, sum(positives) / sum(flights) AS levels)"
+    steps = summarise(pooled, ["week_start", "prediction"], step=step, flights="sum(flights)")
+    maps = summarise(steps, ["week_start"], fit_flights="sum(flights)", steps="sort_array(collect_list(step))")
+    return maps.select("week_start", "fit_flights", "steps.lows", "steps.highs", "steps.levels")
 
-    def of_week(week: date) -> DataFrame:
-        return tallies.where(f"week_start = {literals.day(week)}")
 
-    def carry_over(week: date) -> DataFrame:
-        calibrated = Calibration.fit_tallies(of_week(week - _WEEK)).apply(of_week(week), "score", "probability")
-        return derive(calibrated, fit_flights=f"{sizes[week - _WEEK]}L")
+def weekly_recalibration(flights: DataFrame, score: str) -> DataFrame:
+    """Per week: how well ``score`` predicts the label, before and after calibration on the week before."""
+    dated = derive(flights.where(f"{DAY} IS NOT NULL"), week_start=f"date_sub({DAY}, weekday({DAY}))")
+    tallies = sort_into_slices(_tally_outcomes(dated, score, "week_start"), ["week_start", "score"])
+    handed_on = derive(_weekly_maps(tallies), week_start="date_add(week_start, 7)")
+    paired = join_on(tallies, broadcast_if_small(handed_on), ["week_start"])
+
+    below, above = "greatest(reached - 1, 0)", "least(reached, size(levels) - 1)"
+    progress = unit(ratio(f"score - highs[{below}]", f"lows[{above}] - highs[{below}]"))
+    calibrated = derive(
+        derive(paired, reached=count_up_to("lows", "score")),
+        probability=f"levels[{below}] + (levels[{above}] - levels[{below}]) * {progress}",
+    )
 
     def brier(forecast: str) -> str:
         return f"sum(positives * pow(1 - {forecast}, 2) + (flights - positives) * pow({forecast}, 2)) / sum(flights)"
 
-    following = [week for earlier, week in pairwise(sorted(sizes)) if week - earlier == _WEEK]
-    weeks = concurrently(spark, *(partial(carry_over, week) for week in following))
     return summarise(
-        concatenate(weeks or [derive(tallies.where("false"), probability="0D", fit_flights="0L")]),
+        calibrated,
         ["week_start", "fit_flights"],
         flights="sum(flights)",
         positive_rate="sum(positives) / sum(flights)",

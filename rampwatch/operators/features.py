@@ -6,6 +6,7 @@
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -63,16 +64,32 @@ def labelled_flights(feeds: Feeds, loads: DataFrame | None = None, rules: Diffic
     return assess_flights(parse_times(feeds.flights), loads, feeds.airports, rules)
 
 
+def _positioned(flights: DataFrame) -> DataFrame:
+    return add_schedule_positions(parse_times(flights))
+
+
 def model_features(feeds: Feeds, loads: DataFrame | None = None, rules: DifficultyRules = DEFAULT_RULES) -> DataFrame:
     """Feature rows with every input of the model, computed once so that they can be read many times."""
     positioned, computed_loads = concurrently(
         feeds.flights.sparkSession,
-        lambda: add_schedule_positions(parse_times(feeds.flights)),
+        partial(_positioned, feeds.flights),
         lambda: checkpoint(Rollups.of(feeds).loads()) if loads is None else loads,
     )
     return checkpoint(assess_flights(positioned, computed_loads, feeds.airports, rules))
 
 
+def model_features_and_rollups(feeds: Feeds, rules: DifficultyRules = DEFAULT_RULES) -> tuple[DataFrame, Rollups]:
+    """As :func:`model_features`, for jobs that also publish the roll-ups and must not compute them twice."""
+    planned = Rollups.of(feeds)
+    positioned, *computed = concurrently(
+        feeds.flights.sparkSession,
+        partial(_positioned, feeds.flights),
+        *(partial(checkpoint, part) for part in (planned.bookings, planned.requests, planned.bags)),
+    )
+    rollups = Rollups(*computed)
+    return checkpoint(assess_flights(positioned, rollups.loads(), feeds.airports, rules)), rollups
+
+
 def add_index_percentile(features: DataFrame) -> DataFrame:
     """The index's percentile within the day. This reads ``features`` twice, so pass computed rows."""
     ranks = average_ranks(features.where(f"{DAY} IS NOT NULL"), INDEX, "difficulty_index_rank", [DAY])

@@ -51,8 +51,9 @@ def sort_tied_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> Dat
 
 def _across_slices(amount: str, group: Sequence[str]) -> tuple[str, str]:
     """On one row per slice and group: the sum over the earlier slices, and over all of them."""
-    partition = f"PARTITION BY {', '.join(group)} " if group else ""
-    since_start = f"{partition}ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING"
+    # Without a group, one partition of a row per slice is intended; naming it avoids Spark's warning.
+    partition = ", ".join(group) or f"{SLICE} >= 0"
+    since_start = f"PARTITION BY {partition} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING"
     return (
         f"coalesce(sum({amount}) OVER ({since_start} AND 1 PRECEDING), 0)",
         f"sum({amount}) OVER ({since_start} AND UNBOUNDED FOLLOWING)",

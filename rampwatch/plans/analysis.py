@@ -6,7 +6,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from rampwatch.functions.literals import text
+from rampwatch.functions.literals import quoted, text
 from rampwatch.model import explanations
 from rampwatch.model.classifier import BoostingSettings
 from rampwatch.model.explanations import Explainer
@@ -14,11 +14,11 @@ from rampwatch.model.training import Training, model_report, train_model
 from rampwatch.operators import charts, evaluation, exploration, insights, validation
 from rampwatch.operators.costs import DEFAULT_COSTS, CostAssumptions, cost_benefit
 from rampwatch.operators.export import export_rows
-from rampwatch.operators.features import Rollups, add_index_percentile, model_features
+from rampwatch.operators.features import Rollups, add_index_percentile, model_features_and_rollups
 from rampwatch.operators.frames import concatenate, summarise
 from rampwatch.operators.scoring import rank_within_days
 from rampwatch.plans.costs import COST_REPORT
-from rampwatch.plans.features import BOOKING_TABLE, MASTER_TABLE
+from rampwatch.plans.features import write_features
 from rampwatch.plans.modelling import IMPORTANCE_RESULT, sample_dependence, write_importances
 from rampwatch.plans.scoring import write_driver_deltas
 from rampwatch.plans.statistics import STATISTICS_REPORT
@@ -31,6 +31,7 @@ from rampwatch.sources.outputs import OutputFolder
 
 MODEL_FOLDER = "model"
 MODEL_REPORT = "model_metrics"
+SCORED_TABLE = "scored_flights"
 EXPORT_RESULT = "flight_scores"
 DESTINATION_RESULT = "destination_difficulty"
 ACTIONS_REPORT = "recommended_actions"
@@ -43,22 +44,16 @@ _HOLDOUT = f"{SPLIT} = 'test'"
 class Analysis:
     """The steps of a run. What several steps need is computed once, on first use, and kept."""
 
-    feeds: Feeds
+    features: DataFrame
+    rollups: Rollups
     outputs: OutputFolder
     settings: BoostingSettings = BoostingSettings()
     assumptions: CostAssumptions = DEFAULT_COSTS
 
-    @cached_property
-    def rollups(self) -> Rollups:
-        """The per-flight summaries of the three large feeds."""
-        planned = Rollups.of(self.feeds)
-        parts = (planned.bookings, planned.requests, planned.bags)
-        return Rollups(*concurrently(self.outputs.spark, *(partial(checkpoint, part) for part in parts)))
-
-    @cached_property
-    def features(self) -> DataFrame:
-        """The feature rows that the model reads."""
-        return model_features(self.feeds, self.rollups.loads())
+    @classmethod
+    def of(cls, feeds: Feeds, outputs: OutputFolder, settings: BoostingSettings = BoostingSettings()) -> "Analysis":
+        """Start a run by computing the features, after which no step reads a feed again."""
+        return cls(*model_features_and_rollups(feeds), outputs, settings)
 
     @cached_property
     def master(self) -> DataFrame:
@@ -77,20 +72,18 @@ class Analysis:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Every feature row with its scores, alert, class, contributions and leading features."""
+        """Every feature row with its scores, alert, class, contributions and leading features.
+
+        It is written as Parquet, so that each report reads only the few columns that it needs.
+        """
         explained = self.explainer.explain(self.training.model.score(self.master))
         named = explanations.add_top_drivers(explained, self.explainer.features)
-        return checkpoint(named.drop("base_value", "driver_features", "driver_contributions"))
+        return self.outputs.write_table(SCORED_TABLE, named.drop("driver_features", "driver_contributions"))
 
     @cached_property
     def ranked(self) -> DataFrame:
         """The scored rows with their daily ranks, without the bulky contributions."""
-        return rank_within_days(self.scored.drop("contributions"))
-
-    def write_features(self) -> None:
-        """Write the master feature table and the booking summary."""
-        self.outputs.write_table(MASTER_TABLE, self.master)
-        self.outputs.write_table(BOOKING_TABLE, self.rollups.bookings)
+        return rank_within_days(self.scored.drop("base_value", "contributions"))
 
     def write_model(self, scored: DataFrame) -> DataFrame:
         """Save the model, and write and return the report on its quality over ``scored``."""
@@ -212,14 +205,14 @@ def run_analysis(
     midway, replaces them all. Inputs and SQL files are checked before any costly work starts.
     """
     queries, outputs = catalog.read_queries(spark, sql_dir), OutputFolder.at(spark, output_dir)
-    analysis = Analysis(Feeds.from_csv(spark, input_dir, csv_options), outputs, settings)
+    analysis = Analysis.of(Feeds.from_csv(spark, input_dir, csv_options), outputs, settings)
     analysis.write_scores()
     scored, threshold = analysis.scored, analysis.training.model.threshold
     importances = explanations.feature_importance(scored, analysis.explainer.features)
     tables, *_ = concurrently(
         spark,
         analysis.publish,
-        analysis.write_features,
+        lambda: write_features(scored.select(*map(quoted, analysis.master.columns)), analysis.rollups, outputs),
         analysis.write_charts,
         lambda: outputs.write_report(STATISTICS_REPORT, exploration.headline_statistics(scored)),
         lambda: write_recommendations(scored, outputs),

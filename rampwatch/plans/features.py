@@ -1,11 +1,9 @@
 """Jobs that turn the feeds into per-flight features, from single steps to the master table."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rampwatch.operators import bags, bookings, schedule, service_requests
-from rampwatch.operators.features import Rollups, add_index_percentile, labelled_flights, master_features
+from rampwatch.operators.features import Rollups, add_index_percentile, labelled_flights, model_features_and_rollups
 from rampwatch.operators.flights import describe_flights
 from rampwatch.operators.rules import add_rule_boost
 from rampwatch.schema import BOOST, BUFFER, DELAY, DEPARTURE, FLIGHT_KEY, FLIGHT_TIMES, INDEX, LABEL, POINTS
@@ -184,12 +182,16 @@ def rule_boost(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_rule_boost(read_labelled(spark, data_dir)).select(*FLIGHT_KEY, BOOST, "rule_based_flag")
 
 
+def write_features(master: DataFrame, rollups: Rollups, outputs: OutputFolder) -> DataFrame:
+    """Write the booking summary, and write and return the master feature table."""
+    outputs.write_table(BOOKING_TABLE, rollups.bookings)
+    return outputs.write_table(MASTER_TABLE, master)
+
+
 def build_flight_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the master feature table and the booking summary; return the master's headline columns."""
-    feeds, outputs = Feeds.from_parquet(spark, data_dir), OutputFolder.at(spark, output_dir)
-    rollups = Rollups.of(feeds)
-    rollups = replace(rollups, bookings=outputs.write_table(BOOKING_TABLE, rollups.bookings))
-    return outputs.write_table(MASTER_TABLE, master_features(feeds, rollups.loads())).select(
+    features, rollups = model_features_and_rollups(Feeds.from_parquet(spark, data_dir))
+    return write_features(add_index_percentile(features), rollups, OutputFolder.at(spark, output_dir)).select(
         *FLIGHT_KEY,
         DEPARTURE,
         "flight_identifier",

@@ -67,7 +67,12 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def analysis(spark, tmp_path_factory) -> Analysis:
-    """One analysis of tables that are large enough to learn from."""
-    folder = OutputFolder(spark, str(tmp_path_factory.mktemp("analysis")))
-    return Analysis(Feeds.from_parquet(spark, shared_tables("sf0.01")), folder, QUICK_SETTINGS)
+def learnable_feeds(spark) -> Feeds:
+    """Shared tables that are large enough to learn from."""
+    return Feeds.from_parquet(spark, shared_tables("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def analysis(spark, learnable_feeds, tmp_path_factory) -> Analysis:
+    """One analysis, so that the model is trained once for all tests."""
+    return Analysis.of(learnable_feeds, OutputFolder(spark, str(tmp_path_factory.mktemp("analysis"))), QUICK_SETTINGS)

@@ -72,7 +72,7 @@ def _booking(random: Random) -> dict:
 
 
 def _extract_lines() -> list[dict]:
-    numbers = ["7", "007", "-0", "+7", " 7", "7.0", "1e3", "2147483648", "9223372036854775808", "NaN", "-0.0", "0.", "٧"]
+    numbers = ["7", "007", "-0", "+7", " 7", "7.0", "1e3", str(2**31), str(2**63), "NaN", "-0.0", "0.", "٧"]
     dates = ["2024-02-29", "2023-02-29", "2024-3-1", "2024-03-01 ", "0000-01-01", "2024-03-01T00:00:00"]
     return [
         *csv_file(

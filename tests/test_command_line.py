@@ -27,6 +27,7 @@ OUTPUTS = {
     "model",
     "model_metrics.json",
     "recommended_actions.json",
+    "scored_flights.parquet",
     "sql",
     "statistical_validation.json",
     "tables",
@@ -55,7 +56,7 @@ def test_a_second_analysis_replaces_every_output_of_the_first(spark, odd_dir, tm
     assert {path.name for path in out.iterdir()} == OUTPUTS
     assert not first_parts & set(out.rglob("part-*"))
     assert spark.table("flight_features").count() == len(read_csv_parts(out / "flight_scores.csv")) == size
-    assert {path.name for path in (out / "sql").iterdir()} == {"daily_delay_summary.csv", "destination_transfer_mix.csv"}
+    assert {path.stem for path in (out / "sql").iterdir()} == {"daily_delay_summary", "destination_transfer_mix"}
     assumptions = read_json_report(out / "cost_benefit.json")["assumptions"]
     assert assumptions["delay_risk_minutes_source"] == "positive_departure_delay"
 

@@ -76,5 +76,5 @@ def test_calibration_bins_include_their_upper_edge_and_skip_constant_scores(spar
 def test_drift_is_zero_for_equal_distributions_and_large_when_a_feature_goes_missing(spark):
     rows = [("train", float(n), float(n)) for n in range(50)] + [("test", float(n), None) for n in range(50)] * 2
     flights = frame(spark, f"{SPLIT} string, steady double, lost double", rows)
-    drift = {row.feature: row.stability_index for row in monitoring.feature_drift(flights, ["steady", "lost"]).collect()}
+    drift = dict(monitoring.feature_drift(flights, ["steady", "lost"]).select("feature", "stability_index").collect())
     assert drift["steady"] == 0 and drift["lost"] > 10

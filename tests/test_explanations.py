@@ -22,7 +22,8 @@ COLUMNS = ", ".join(f"{name} double" for name in NAMES)
 
 def toy_classifier(spark, rows, settings) -> Classifier:
     labelled = [(*row, day(0), int(row[0] is None or row[0] * row[1] > 6 or row[2] == 2)) for row in rows]
-    return Classifier.fit(TrainingSet.of(frame(spark, f"{COLUMNS}, {DAY} date, {LABEL} int", labelled), NAMES), settings)
+    flights = frame(spark, f"{COLUMNS}, {DAY} date, {LABEL} int", labelled)
+    return Classifier.fit(TrainingSet.of(flights, NAMES), settings)
 
 
 def test_contributions_equal_the_shapley_values_of_the_real_model(spark):
@@ -69,7 +70,8 @@ def test_importances_and_weights_follow_from_the_contributions(analysis):
 
 
 def test_top_features_go_by_size_then_name_and_read_as_text(spark):
-    explained = frame(spark, "contributions array<double>", [([0.5, -12.345678, 0.0, -0.5],), ([0.0, -0.0, 1e-9, 0.0],)])
+    rows = [([0.5, -12.345678, 0.0, -0.5],), ([0.0, -0.0, 1e-9, 0.0],)]
+    explained = frame(spark, "contributions array<double>", rows)
     first, second = explanations.add_top_drivers(explained, ["d", "c", "b", "a"]).collect()
     assert (first.driver_features, first.driver_contributions) == (["c", "a", "d"], [-12.345678, -0.5, 0.5])
     assert first.top_difficulty_drivers == "c ↓12.35; a ↓0.50; d ↑0.50"

@@ -1,5 +1,7 @@
 """Hand-worked cases for the features of a flight and of its place in the day."""
 
+from dataclasses import replace
+
 import pytest
 
 from rampwatch.operators.features import labelled_flights, master_features
@@ -109,5 +111,5 @@ def test_the_index_percentile_is_the_mean_rank_within_the_day(spark, many_slices
 def test_extra_columns_pass_through_whatever_their_name_or_type(spark):
     inputs = feeds(spark, [flight()])
     annotated = inputs.flights.selectExpr("*", "'B7' AS `gate no.`", "map('crew', 5) AS extras", f"{DAY} AS value")
-    row = only_row(master_features(type(inputs)(annotated, inputs.bookings, inputs.remarks, inputs.bags, inputs.airports)))
+    row = only_row(master_features(replace(inputs, flights=annotated)))
     assert (row["gate no."], row["extras"], row["value"]) == ("B7", {"crew": 5}, day(0))

@@ -47,6 +47,12 @@ def test_known_replaces_null_and_nan(evaluate):
     assert evaluate(*(numeric.known(value, -1) for value in [NULL, double(math.nan), "true", "3"])) == [-1, -1, 1, 3]
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 8, 9])
+def test_binary_search_counts_entries_up_to_a_value(evaluate, size):
+    counts = evaluate(*(numeric.count_up_to(f"sequence(1, {size})", str(value)) for value in range(size + 2)))
+    assert counts == [*range(size + 1), size]
+
+
 def test_a_comparison_with_null_is_false(evaluate):
     assert evaluate(logic.holds("NULL < 1"), logic.flag("NULL < 1"), logic.flag("0 < 1")) == [False, 0, 1]
 
@@ -57,7 +63,8 @@ def test_bands_include_their_start(evaluate):
 
 
 def test_readable_times_are_taken_as_utc(evaluate):
-    spellings = ["2024-03-10T02:30:00Z", "2024-03-10 02:30:00", "2024-03-09T20:30:00-06:00", "2024-03-10 08:00:00+05:30"]
+    spellings = ["2024-03-10T02:30:00Z", "2024-03-10 02:30:00"]
+    spellings += ["2024-03-09T20:30:00-06:00", "2024-03-10 08:00:00+05:30"]
     formulas = [times.instant(text(spelling), StringType()) for spelling in spellings]
     formulas.append(times.instant("TIMESTAMP_NTZ'2024-03-10 02:30:00'", TimestampNTZType()))
     assert evaluate(*formulas) == [datetime(2024, 3, 10, 2, 30)] * 5

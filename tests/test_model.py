@@ -44,7 +44,8 @@ def model(analysis) -> DifficultyModel:
 @pytest.fixture(scope="module")
 def scores(analysis):
     scored = analysis.training.cross_validation.predict(analysis.scored)
-    return scored.select(SPLIT, LABEL, DELAY, "margin", RAW_PROBABILITY, PROBABILITY, BLENDED, CV_PROBABILITY).toPandas()
+    columns = [SPLIT, LABEL, DELAY, "margin", RAW_PROBABILITY, PROBABILITY, BLENDED, CV_PROBABILITY]
+    return scored.select(*columns).toPandas()
 
 
 def test_the_model_separates_flights_that_it_has_not_seen(scores):
@@ -147,12 +148,12 @@ def test_training_copes_with_a_handful_of_flights_and_no_positive(spark):
     assert (report["threshold"], report["cv_roc_auc"], report["test_blended_recall"]) == (0.5, None, 0)
 
 
-def test_rescoring_equals_building_the_features_from_changed_flights(analysis, model):
+def test_rescoring_equals_building_the_features_from_changed_flights(learnable_feeds, analysis, model):
     shifts = {row.scenario: row for row in score_shifts(analysis.features, model.score, model.threshold).collect()}
     lifted = "ceil(minimum_turn_minutes * 1.2)"
     short = f"minimum_turn_minutes > 0 AND {GROUND_TIME} < {lifted}"
-    flights = derive(analysis.feeds.flights, changed=short, **{GROUND_TIME: f"IF({short}, {lifted}, {GROUND_TIME})"})
-    rebuilt = model_features(replace(analysis.feeds, flights=flights), analysis.rollups.loads())
+    flights = derive(learnable_feeds.flights, changed=short, **{GROUND_TIME: f"IF({short}, {lifted}, {GROUND_TIME})"})
+    rebuilt = model_features(replace(learnable_feeds, flights=flights), analysis.rollups.loads())
     before = analysis.scored.where(short).select(BLENDED, PREDICTION).toPandas()
     after = model.score(rebuilt).where("changed").select(BLENDED, PREDICTION).toPandas()
 
@@ -170,7 +171,8 @@ def test_a_scenario_that_changes_nothing_still_has_its_row(analysis, model):
 
 def test_logistic_weights_are_shares_with_constants_at_zero(analysis, model):
     flights, split = derive(analysis.features, is_weekend="true", load_factor="double(NULL)"), model.scorer.split
-    weights = alternatives.logistic_weights(flights.where(split.is_training), flights.where(split.is_holdout)).toPandas()
+    training, holdout = flights.where(split.is_training), flights.where(split.is_holdout)
+    weights = alternatives.logistic_weights(training, holdout).toPandas()
     assert sorted(weights["feature"]) == sorted(MODEL_FEATURES)
     assert weights["weight_share"].sum() == pytest.approx(1)
     assert weights.sort_values("position")["weight_share"].is_monotonic_decreasing

@@ -40,7 +40,8 @@ def test_positions_run_through_each_group_in_order(rows):
 
 def test_exact_copies_from_one_partition_are_spread_over_slices(spark):
     copies = spark.range(4000, numPartitions=1).selectExpr("'same' AS team")
-    sizes = [size for _, size in ordering.sort_tied_into_slices(copies, ["team"]).groupBy(ordering.SLICE).count().collect()]
+    sliced = ordering.sort_tied_into_slices(copies, ["team"])
+    sizes = [size for _, size in sliced.groupBy(ordering.SLICE).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 1500
 
 
@@ -53,9 +54,7 @@ def test_running_totals_work_for_a_group_that_does_not_lead_the_order(spark):
 
 def test_quantiles_interpolate_like_numpy(rows):
     fractions = {f"q{step}": Fraction(step, 7) for step in range(8)}
-    expected = [
-        (group, *np.quantile(values, [float(f) for f in fractions.values()]).tolist()) for group, values in GROUPS.items()
-    ]
+    expected = [(group, *np.quantile(values, np.arange(8) / 7).tolist()) for group, values in GROUPS.items()]
     assert_same_rows(ordering.quantiles(rows, "amount", fractions, ["team"]), expected)
 
 

@@ -85,7 +85,8 @@ def test_recommendations_follow_from_the_two_written_summaries(analysis, outputs
     shares = by_destination[LABEL].mean().sort_values(ascending=False, kind="stable")
     destinations = read_csv_parts(outputs.path("destination_difficulty.csv"))
     assert [record[DESTINATION] for record in destinations] == shares.index.tolist()
-    assert {r[DESTINATION]: int(r["flights"]) for r in destinations} == by_destination["flight_identifier"].nunique().to_dict()
+    different = by_destination["flight_identifier"].nunique().to_dict()
+    assert {record[DESTINATION]: int(record["flights"]) for record in destinations} == different
     assert advice["focus_destinations"] == ", ".join(shares.index[:5])
     assert advice["top_driver"] == read_csv_parts(outputs.path("driver_deltas.csv"))[0]["feature"]
     assert read_json_report(outputs.path("recommended_actions.json")) == advice
@@ -104,7 +105,8 @@ def test_the_validation_report_nests_its_sections(analysis, outputs, flights):
 
 
 def test_the_daily_summary_counts_unknown_delays_as_not_late(analysis, flights):
-    means = flights.assign(late=flights[DELAY] > 0).groupby(DAY, dropna=False)[[DELAY, "late", PROBABILITY, "total_pax"]]
+    days = flights.assign(late=flights[DELAY] > 0).groupby(DAY, dropna=False)
+    means = days[[DELAY, "late", PROBABILITY, "total_pax"]]
     summary = catalog.run_bundled_query("daily_delay_summary", analysis.scored).toPandas()
     assert summary.iloc[:, 1:].to_numpy() == pytest.approx(means.mean().to_numpy(), nan_ok=True)
 

@@ -24,13 +24,16 @@ BOUNDARIES = [
     ((None, 0.0, 0.0, None, 0), (0, 0, 0.0)),
 ]
 
+NO_RULE_MET = {"acute_turn": "false", "acute_service": "false", POINTS: "0"}
+
 
 def numbered(spark, columns: str, rows):
     return frame(spark, f"flight_number int, {columns}", [(number, *row) for number, row in enumerate(rows)])
 
 
 def stressed(spark, *rows):
-    columns = f"{BUFFER} long, transfer_ratio double, ssr_per_pnr double, pnr_pressure_index double, is_international int"
+    ratios = "transfer_ratio double, ssr_per_pnr double, pnr_pressure_index double"
+    columns = f"{BUFFER} long, {ratios}, is_international int"
     return derive(numbered(spark, columns, rows), is_wide_body="0", positive_departure_delay="0D")
 
 
@@ -48,10 +51,13 @@ def test_the_boost_works_without_points(spark):
 
 
 def test_reasons_are_listed_in_order(spark):
-    flights = stressed(spark, (5, 0.7, 0.2, 0.0, 0), (10, 0.45, 0.0, 0.0, 1), (10, 0.0, 0.0, 0.0, 1), (30, 0.0, 0.0, 0.0, 1))
+    flights = stressed(
+        spark, (5, 0.7, 0.2, 0.0, 0), (10, 0.45, 0.0, 0.0, 1), (10, 0.0, 0.0, 0.0, 1), (30, 0.0, 0.0, 0.0, 1)
+    )
     late_first = derive(flights, positive_departure_delay="IF(flight_number = 0, 26D, 25D)")
     assert column(rules.add_reasons(rules.add_label(late_first)), "difficulty_trigger_reason") == [
-        "Acute turn stress (<10m buffer & transfer >0.6), Acute service stress (SSR >0.15), Delay risk >25m (secondary)",
+        "Acute turn stress (<10m buffer & transfer >0.6), Acute service stress (SSR >0.15),"
+        " Delay risk >25m (secondary)",
         "Compounded risk (points=5)",
         "Difficulty points score 3",
         "None",
@@ -66,14 +72,14 @@ def test_other_limits_change_the_label_and_its_wording(spark):
 
 def test_a_forecast_column_replaces_the_real_delay_even_where_it_is_empty(spark):
     forecasts = numbered(spark, f"{FORECAST} double", [(None,), (math.nan,), (25.0,), (25.5,)])
-    flights = derive(forecasts, positive_departure_delay="99D", acute_turn="false", acute_service="false", **{POINTS: "0"})
+    flights = derive(forecasts, positive_departure_delay="99D", **NO_RULE_MET)
     assert column(rules.add_reasons(flights), "delay_risk_secondary_flag") == [0, 0, 0, 1]
     assert column(rules.add_reasons(flights.drop(FORECAST)), "delay_risk_secondary_flag") == [1, 1, 1, 1]
 
 
 def test_severities_include_their_start(spark):
     delays = numbered(spark, "positive_departure_delay double", [(delay,) for delay in (None, 14.9, 15.0, 30.0, 90.0)])
-    flights = derive(delays, acute_turn="false", acute_service="false", **{POINTS: "0"})
+    flights = derive(delays, **NO_RULE_MET)
     assert column(rules.add_reasons(flights), "delay_severity") == ["on_time", "on_time", "minor", "moderate", "major"]
 
 

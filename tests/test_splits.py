@@ -29,7 +29,8 @@ def test_flights_without_a_day_are_held_out(spark):
 def test_the_busiest_and_then_the_latest_day_goes_to_the_lightest_fold():
     sizes = {day(0): 10, day(1): 4, day(2): 4, day(3): 3, day(4): 1, day(9): 99, None: 99}
     folds = deal_folds(sizes, TemporalSplit(day(4)), max_folds=3)
-    assert [(fold.days, fold.flights) for fold in folds] == [([day(0)], 10), ([day(2), day(3)], 7), ([day(1), day(4)], 5)]
+    assert [fold.days for fold in folds] == [[day(0)], [day(2), day(3)], [day(1), day(4)]]
+    assert [fold.flights for fold in folds] == [10, 7, 5]
 
 
 def test_there_are_never_more_folds_than_training_days():

@@ -77,7 +77,9 @@ def test_the_top_decile_takes_all_ties(spark):
 def test_feature_quantiles_stay_within_their_rank_error(spark, odd_dir):
     lists = ", ".join(f"list({name}) FILTER ({name} IS NOT NULL)" for name in stations.PROFILED_FEATURES)
     _, rows = run_sql(f"WITH {features_sql.FEATURE_STEPS} SELECT {ORIGIN}, {lists} FROM features GROUP BY 1", odd_dir)
-    exact = {(row[0], name): values for row in rows for name, values in zip(stations.PROFILED_FEATURES, row[1:]) if values}
+    exact = {
+        (row[0], name): values for row in rows for name, values in zip(stations.PROFILED_FEATURES, row[1:]) if values
+    }
     estimates = statistics.approx_feature_quantiles(spark, odd_dir).collect()
     assert len(estimates) == len(exact)
     for row in estimates:

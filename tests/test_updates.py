@@ -23,7 +23,8 @@ def test_an_upsert_can_change_add_and_empty_days(spark, tmp_path):
     stored = DayTable(spark, str(tmp_path / "table"))
     stored.create(frame(spark, COLUMNS, [(day(0), "a", 1), (day(0), None, 2), (None, "b", 3), (day(5), "c", 4)]))
     replaced = frame(spark, COLUMNS, [(day(0), None, 0), (None, "b", 0)])
-    stored.upsert(frame(spark, COLUMNS, [(day(0), None, 7), (day(1), "d", 8)]), replaced, [DAY, "name"], [day(0), day(1), None])
+    added = frame(spark, COLUMNS, [(day(0), None, 7), (day(1), "d", 8)])
+    stored.upsert(added, replaced, [DAY, "name"], [day(0), day(1), None])
     expected = [(day(0), "a", 1), (day(0), None, 7), (day(1), "d", 8), (day(5), "c", 4)]
     assert_same_rows(stored.read(), expected)
     assert_same_rows(spark.read.parquet(stored.path).select(DAY, "name", "amount"), expected)
@@ -82,8 +83,8 @@ def test_a_refresh_rewrites_changed_days_only(spark, outputs, tmp_path):
     assert set(untouched.iterdir()) == files_before
 
 
-def test_new_flights_score_as_they_would_in_a_full_rebuild(spark, analysis):
-    feeds, model = analysis.feeds, analysis.training.model
+def test_new_flights_score_as_they_would_in_a_full_rebuild(spark, learnable_feeds, analysis):
+    feeds, model = learnable_feeds, analysis.training.model
     messages = read_table(spark, shared_tables("sf0.01"), "flight_updates")
     merged = replace(feeds, flights=apply_updates(as_unrevised(feeds.flights), messages))
     rebuilt = without_match(model.score(model_features(merged, analysis.rollups.loads())), feeds.flights, FLIGHT_KEY)
