@@ -11,6 +11,11 @@ def share(condition: str) -> str:
     return f"avg(IF({condition}, 1D, 0D))"
 
 
+def ever(condition: str) -> str:
+    """Aggregate: whether ``condition`` holds for any row; never null for a group."""
+    return f"bool_or(coalesce({condition}, false))"
+
+
 def sum_if(condition: str, amount: str) -> str:
     """Aggregate: the sum of ``amount`` where ``condition`` holds, 0 without such rows."""
     return f"coalesce(sum(IF({condition}, {amount}, NULL)), 0)"

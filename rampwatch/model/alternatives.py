@@ -115,12 +115,13 @@ def logistic_weights(training: DataFrame, holdout: DataFrame, features: Sequence
     quality = summarise(evaluation.score_curve(scores, "score"), holdout_roc_auc=evaluation.ROC_AUC)
 
     total = sum(map(abs, coefficients.values()))
-    ranked = sorted(features, key=lambda name: (-abs(coefficients[name]), name))
+    shares = {name: abs(coefficient) / total if total else 0.0 for name, coefficient in coefficients.items()}
+    ranked = sorted(features, key=lambda name: (-shares[name], name))
     weights = array(
         record(
             feature=text(name),
             coefficient=double(coefficients[name]),
-            weight_share=double(abs(coefficients[name]) / total if total else 0),
+            weight_share=double(shares[name]),
             position=str(position),
         )
         for position, name in enumerate(ranked, start=1)

@@ -12,28 +12,17 @@ TAG = "bag_tag_unique_number"
 # Each count column and the exact ``bag_type`` that it counts.
 BAG_TYPES = {"origin_bags": "Origin", "transfer_bags": "Transfer", "hot_transfer_bags": "Hot Transfer"}
 
-_ADDED_UP = {name: f"sum({name})" for name in BAG_TYPES}
 
-
-def tally_tags(bag_rows: DataFrame) -> DataFrame:
-    """Scans by type for each tag on each flight. The tag in the key spreads a busy flight over tasks."""
-    scans = {name: f"count_if(bag_type = {text(kind)})" for name, kind in BAG_TYPES.items()}
-    return summarise(bag_rows, [*FLIGHT_KEY, TAG], **scans)
-
-
-def merge_tag_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up tallies of the same tag and flight that were taken at different times."""
-    return summarise(tallies, [*FLIGHT_KEY, TAG], **_ADDED_UP)
-
-
-def summarise_bags(tallies: DataFrame) -> DataFrame:
+def summarise_bags(bag_rows: DataFrame) -> DataFrame:
     """Bag counts and transfer ratios per flight.
 
     ``total_bags`` counts tags while the types count scans, so rescans can lift a ratio above 1.
+    Spark counts different tags by grouping on flight and tag first, which spreads a hot flight.
     """
+    scans = {name: f"count_if(bag_type = {text(kind)})" for name, kind in BAG_TYPES.items()}
     transfers = "transfer_bags + hot_transfer_bags"
     return derive(
-        summarise(tallies, FLIGHT_KEY, total_bags=f"count({TAG})", **_ADDED_UP),
+        summarise(bag_rows, FLIGHT_KEY, total_bags=f"count(DISTINCT {TAG})", **scans),
         all_transfer_bags=transfers,
         transfer_ratio=ratio(transfers, "total_bags", 0),
         hot_transfer_ratio=ratio("hot_transfer_bags", transfers, 0),

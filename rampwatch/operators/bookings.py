@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from rampwatch.functions.logic import holds
 from rampwatch.functions.numeric import ratio
-from rampwatch.operators.frames import derive, project, summarise
+from rampwatch.functions.statistics import ever
+from rampwatch.operators.frames import derive, summarise
 from rampwatch.schema import DAY, FLIGHT_KEY
 
 BOOKING_KEY = (*FLIGHT_KEY, "record_locator")
@@ -16,27 +17,19 @@ LEAD_TIME = "booking_lead_time_days"
 SHORT_LEAD_DAYS = 3
 ULTRA_SHORT_LEAD_DAYS = 1
 
-_MERGED_COLUMNS = ("total_pax", "lap_child_count", LEAD_TIME, "has_child", "has_stroller", "has_basic_economy")
-
 
 def collapse_bookings(booking_rows: DataFrame) -> DataFrame:
-    """One row per booking and flight from the raw feed."""
-    versions = project(
+    """One row per booking and flight. Where its rows disagree, each column takes its largest value."""
+    merged = summarise(
         booking_rows,
-        *BOOKING_KEY,
-        "total_pax",
-        "lap_child_count",
-        booking_lead_time_days=f"datediff({DAY}, pnr_creation_date)",
-        has_child=holds("is_child IN ('Y', 'y')"),
-        has_stroller=holds("is_stroller_user IN ('Y', 'y')"),
-        has_basic_economy=holds("basic_economy_ind = 1"),
+        BOOKING_KEY,
+        total_pax="max(total_pax)",
+        lap_child_count="max(lap_child_count)",
+        booking_lead_time_days=f"max(datediff({DAY}, pnr_creation_date))",
+        has_child=ever("is_child IN ('Y', 'y')"),
+        has_stroller=ever("is_stroller_user IN ('Y', 'y')"),
+        has_basic_economy=ever("basic_economy_ind = 1"),
     )
-    return merge_booking_versions(versions)
-
-
-def merge_booking_versions(versions: DataFrame) -> DataFrame:
-    """Keep each column's largest value per booking. Merging merged rows again changes nothing."""
-    merged = summarise(versions, BOOKING_KEY, **{name: f"max({name})" for name in _MERGED_COLUMNS})
     return derive(
         merged,
         late_booking_flag=holds(f"{LEAD_TIME} < {SHORT_LEAD_DAYS}"),
@@ -44,13 +37,13 @@ def merge_booking_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def summarise_bookings(bookings: DataFrame) -> DataFrame:
+def summarise_bookings(booking_rows: DataFrame) -> DataFrame:
     """Passengers, families, cheap fares and late bookings per flight, as counts and shares.
 
     Rows without a locator form one booking that adds to everything but ``total_pnr``.
     """
     counts = summarise(
-        bookings,
+        collapse_bookings(booking_rows),
         FLIGHT_KEY,
         total_pax="coalesce(sum(total_pax), 0)",
         total_pnr="count(record_locator)",

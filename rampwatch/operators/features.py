@@ -34,9 +34,9 @@ class Rollups:
         """Plan the three roll-ups; nothing runs yet."""
         attached = service_requests.attach_to_flights(service_requests.tally_remarks(feeds.remarks), feeds.bookings)
         return cls(
-            bookings=bookings.summarise_bookings(bookings.collapse_bookings(feeds.bookings)),
+            bookings=bookings.summarise_bookings(feeds.bookings),
             requests=service_requests.summarise_requests(service_requests.count_request_types(attached)),
-            bags=bags.summarise_bags(bags.tally_tags(feeds.bags)),
+            bags=bags.summarise_bags(feeds.bags),
         )
 
     def loads(self) -> DataFrame:

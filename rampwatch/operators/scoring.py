@@ -58,7 +58,8 @@ def rank_within_days(scored: DataFrame, score: str = BLENDED) -> DataFrame:
 def hardest_per_day(flights: DataFrame, count: int = 10) -> DataFrame:
     """Each day's ``count`` flights with the highest index, numbered by ``daily_rank``.
 
-    Spark applies the limit in every task before the shuffle, so no day is gathered whole.
+    Spark applies a limit of up to a thousand in every task before the shuffle, so no day is gathered
+    whole. For longer lists use :func:`rank_within_days`.
     """
     order = [F.desc(INDEX), *ascending(*_TIE_BREAKERS, "difficulty_trigger_reason")]
     ranked = flights.where(f"{DAY} IS NOT NULL AND {INDEX} IS NOT NULL").withColumn(

@@ -99,7 +99,7 @@ def dedupe_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write who is booked on each flight: passengers, families, cheap fares and late bookings."""
-    summary = bookings.summarise_bookings(dedupe_bookings(spark, data_dir))
+    summary = bookings.summarise_bookings(read_table(spark, data_dir, "pnr_flight_level"))
     return OutputFolder.at(spark, output_dir).write_table(BOOKING_TABLE, summary)
 
 
@@ -127,7 +127,7 @@ def service_request_type_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def bag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bags each flight carries, and how many of them come off a connection."""
-    return bags.summarise_bags(bags.tally_tags(read_table(spark, data_dir, "bag_level")))
+    return bags.summarise_bags(read_table(spark, data_dir, "bag_level"))
 
 
 def flight_workload(spark: SparkSession, data_dir: str) -> DataFrame:

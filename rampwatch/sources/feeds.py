@@ -56,7 +56,7 @@ def read_csv_feed(spark: SparkSession, input_dir: str, feed: str, options: Mappi
 
 @dataclass(frozen=True)
 class Feeds:
-    """The inputs of the feature table."""
+    """The inputs of the feature table, in the order of ``FEED_SCHEMAS``."""
 
     flights: DataFrame
     bookings: DataFrame

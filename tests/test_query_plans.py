@@ -73,5 +73,5 @@ def test_a_hot_flight_key_is_split_in_the_join_with_its_loads(spark, final_plan,
         f"sha1(string(id)) AS {bags.TAG}",
         "'Origin' AS bag_type",
     )
-    joined = workload.attach_loads(rows, workload.combine_loads(bags.summarise_bags(bags.tally_tags(rows))))
+    joined = workload.attach_loads(rows, workload.combine_loads(bags.summarise_bags(rows)))
     assert "skew=true" in final_plan(joined.selectExpr(f"max({bags.TAG})", "sum(total_bags)"))
