@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,4 +90,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in find_jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("rampwatch").setLevel(logging.INFO)
         options.action(build_session(), options)

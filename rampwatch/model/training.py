@@ -1,6 +1,7 @@
 """The difficulty model as a whole: training it, reporting on it, saving it and scoring with it."""
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -25,6 +26,8 @@ from rampwatch.schema import BLENDED, DELAY, LABEL, PROBABILITY, RAW_PROBABILITY
 from rampwatch.session import concurrently
 from rampwatch.sources import files
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "manifest.json"
 
 # The groups of the model report: the split and the score that each one measures.
@@ -110,7 +113,7 @@ class DifficultyModel:
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether a model has ever been saved to ``folder`` in full."""
-        return files.exists(spark, files.child(folder, _MANIFEST))
+        return bool(files.read_marker(spark, files.child(folder, _MANIFEST)))
 
 
 @dataclass(frozen=True)
@@ -136,6 +139,7 @@ def train_model(
     spark, day_sizes = flights.sparkSession, flights_per_day(flights)
     split = TemporalSplit.halving(day_sizes)
     folds = deal_folds(day_sizes, split)
+    log.info("Training on %d flights up to %s", sum(fold.flights for fold in folds), split.cutoff)
     training = TrainingSet.of(flights.where(split.is_training), features)
     unseen = flights.where(split.is_holdout) if calibration_flights is None else calibration_flights
 

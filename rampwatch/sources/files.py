@@ -49,6 +49,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a control file; empty if it is missing or its writer stopped before filling it."""
+    return read_text(spark, path) if exists(spark, path) else ""
+
+
 def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Write a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -1,5 +1,6 @@
 """A folder of named results. Writing a result again replaces that result and nothing else."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from rampwatch.session import fresh_folder
 from rampwatch.sources import files
 from rampwatch.sources.dialects import READ_CSV, READ_CSV_EXACTLY, WRITE_CSV
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -31,13 +34,13 @@ class OutputFolder:
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>.parquet``."""
-        path = self.path(f"{name}.parquet")
+        path = self._target(f"{name}.parquet")
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_csv(self, name: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
         """Write ``<name>.csv``: parts with a header each, which follow ``order`` when taken by name."""
-        path = self.path(f"{name}.csv")
+        path = self._target(f"{name}.csv")
         flat = _flattened(rows.orderBy(*order) if order else rows)
         # A lone null would be an empty line, which readers skip.
         lone_null = {"nullValue": '""'} if len(flat.columns) == 1 else {}
@@ -46,7 +49,7 @@ class OutputFolder:
 
     def write_report(self, name: str, report: DataFrame) -> DataFrame:
         """Write a one-row, possibly nested report as ``<name>.json``, nulls included."""
-        path = self.path(f"{name}.json")
+        path = self._target(f"{name}.json")
         report.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
         return self.spark.read.schema(report.schema).json(path)
 
@@ -54,16 +57,23 @@ class OutputFolder:
         """The ``fields``, given as DDL, of an earlier report; None if there is no such report."""
         path = self.path(f"{name}.json")
         if not files.exists(self.spark, path):
+            log.warning("There is no report at %s.", path)
             return None
         return self.spark.read.schema(fields).json(path, multiLine=True)
 
     def read_csv(self, name: str, columns: Sequence[str]) -> DataFrame | None:
         """The ``columns`` of an earlier CSV result as text; None if it or one of them is missing."""
         path = self.path(f"{name}.csv")
-        if not any(entry.endswith(".csv") for entry in files.list_names(self.spark, path)):
-            return None
-        rows = self.spark.read.options(**READ_CSV).csv(path)
-        return rows.select(*columns) if set(columns) <= set(rows.columns) else None
+        if any(entry.endswith(".csv") for entry in files.list_names(self.spark, path)):
+            rows = self.spark.read.options(**READ_CSV).csv(path)
+            if set(columns) <= set(rows.columns):
+                return rows.select(*columns)
+        log.warning("There is no result with the columns %s at %s.", ", ".join(columns), path)
+        return None
+
+    def _target(self, name: str) -> str:
+        log.info("Writing %s", self.path(name))
+        return self.path(name)
 
 
 def _flattened(rows: DataFrame) -> DataFrame:

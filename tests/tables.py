@@ -138,7 +138,9 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> str:
     """Add one more file to a table that is a folder, and return the data folder."""
     parts = folder / f"{name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), parts / f"{len(list(parts.iterdir()))}.parquet")
+    # A running stream must never see a file that is half written.
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), parts / "_arriving")
+    (parts / "_arriving").rename(parts / f"{len(list(parts.iterdir()))}.parquet")
     return str(folder)
 
 

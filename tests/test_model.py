@@ -188,6 +188,13 @@ def test_a_learner_that_cannot_split_comes_last(analysis, model):
     assert {row.flights for row in league} == {training.rows.count()}
 
 
+def test_a_forest_that_saw_no_positive_predicts_none(analysis, model):
+    calm = derive(analysis.features.where(model.scorer.split.is_training), **{LABEL: "0"})
+    folds, forest = analysis.training.cross_validation.folds[:2], alternatives.ForestSettings(trees=2, depth=1)
+    predicted = CrossValidation.fit(TrainingSet.of(calm), folds, forest).predict(calm)
+    assert only_row(predicted.selectExpr(f"max({CV_PROBABILITY}) AS highest")) == {"highest": 0}
+
+
 def test_lateness_is_predicted_better_than_by_chance(spark):
     predicted = modelling.late_departure_model(spark, shared_tables("sf0.1")).toPandas()
     known = predicted[(predicted[SPLIT] == "test") & predicted["left_late"].notna()]
