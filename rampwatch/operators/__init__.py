@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and write no outputs."""
+"""Transformations from DataFrames to DataFrames. They know no paths and write no outputs.
+
+Most only build a plan. Those that sort into slices or read their input several times compute it
+into a checkpoint when they are called.
+"""

@@ -5,7 +5,7 @@
 * :func:`master_features` adds the daily percentile of the index, which needs a finished table.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,30 @@ from rampwatch.operators.rules import DEFAULT_RULES, DifficultyRules, apply_rule
 from rampwatch.operators.schedule import add_schedule_positions
 from rampwatch.schema import DAY, INDEX
 from rampwatch.session import checkpoint, concurrently
-from rampwatch.sources.feeds import Feeds
+
+
+@dataclass(frozen=True)
+class Feeds:
+    """The five inputs of the feature table."""
+
+    flights: DataFrame
+    bookings: DataFrame
+    remarks: DataFrame
+    bags: DataFrame
+    airports: DataFrame
+
+    def where_day(self, condition: str) -> "Feeds":
+        """Only the days that meet ``condition``, filtered at every scan.
+
+        No feature looks across days, so this equals filtering the finished feature table, but
+        Spark cannot push such a filter through the null-safe joins by itself.
+        """
+        return replace(
+            self,
+            flights=self.flights.where(condition),
+            bookings=self.bookings.where(condition),
+            bags=self.bags.where(condition),
+        )
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from rampwatch.model.training import Training, model_report, train_model
 from rampwatch.operators import charts, evaluation, exploration, insights, validation
 from rampwatch.operators.costs import DEFAULT_COSTS, CostAssumptions, cost_benefit
 from rampwatch.operators.export import export_rows
-from rampwatch.operators.features import Rollups, add_index_percentile, model_features_and_rollups
+from rampwatch.operators.features import Feeds, Rollups, add_index_percentile, model_features_and_rollups
 from rampwatch.operators.frames import concatenate, summarise
 from rampwatch.operators.scoring import rank_within_days
 from rampwatch.plans.costs import COST_REPORT
@@ -26,7 +26,7 @@ from rampwatch.schema import BLENDED, DELAY, SPLIT
 from rampwatch.session import checkpoint, concurrently
 from rampwatch.sources import catalog
 from rampwatch.sources.dialects import READ_CSV
-from rampwatch.sources.feeds import Feeds
+from rampwatch.sources.feeds import read_csv_feeds
 from rampwatch.sources.outputs import OutputFolder
 
 MODEL_FOLDER = "model"
@@ -205,7 +205,7 @@ def run_analysis(
     midway, replaces them all. Inputs and SQL files are checked before any costly work starts.
     """
     queries, outputs = catalog.read_queries(spark, sql_dir), OutputFolder.at(spark, output_dir)
-    analysis = Analysis.of(Feeds.from_csv(spark, input_dir, csv_options), outputs, settings)
+    analysis = Analysis.of(read_csv_feeds(spark, input_dir, csv_options), outputs, settings)
     analysis.write_scores()
     scored, threshold = analysis.scored, analysis.training.model.threshold
     importances = explanations.feature_importance(scored, analysis.explainer.features)

@@ -8,7 +8,7 @@ from rampwatch.operators.flights import describe_flights
 from rampwatch.operators.rules import add_rule_boost
 from rampwatch.schema import BOOST, BUFFER, DELAY, DEPARTURE, FLIGHT_KEY, FLIGHT_TIMES, INDEX, LABEL, POINTS
 from rampwatch.session import checkpoint
-from rampwatch.sources.feeds import Feeds, read_table
+from rampwatch.sources.feeds import read_feeds, read_table
 from rampwatch.sources.outputs import OutputFolder
 
 MASTER_TABLE = "master_features"
@@ -22,7 +22,7 @@ def read_described(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights of a data folder with their loads, assessed by the rules."""
-    return labelled_flights(Feeds.from_parquet(spark, data_dir))
+    return labelled_flights(read_feeds(spark, data_dir))
 
 
 def prepare_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def write_features(master: DataFrame, rollups: Rollups, outputs: OutputFolder) -
 
 def build_flight_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the master feature table and the booking summary; return the master's headline columns."""
-    features, rollups = model_features_and_rollups(Feeds.from_parquet(spark, data_dir))
+    features, rollups = model_features_and_rollups(read_feeds(spark, data_dir))
     return write_features(add_index_percentile(features), rollups, OutputFolder.at(spark, output_dir)).select(
         *FLIGHT_KEY,
         DEPARTURE,

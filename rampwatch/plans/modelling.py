@@ -24,7 +24,7 @@ from rampwatch.operators.splits import Fold, TemporalSplit
 from rampwatch.plans.features import read_labelled
 from rampwatch.schema import BUFFER, DELAY, FLIGHT_KEY, INDEX, LABEL, PROBABILITY, RAW_PROBABILITY, SPLIT
 from rampwatch.session import checkpoint
-from rampwatch.sources.feeds import Feeds
+from rampwatch.sources.feeds import read_feeds
 from rampwatch.sources.outputs import OutputFolder
 
 IMPORTANCE_RESULT = "feature_importances"
@@ -33,7 +33,7 @@ DEPENDENCE_ROWS = 2000
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The computed feature rows of a data folder, with every input of the model."""
-    return model_features(Feeds.from_parquet(spark, data_dir))
+    return model_features(read_feeds(spark, data_dir))
 
 
 def _fitted(flights: DataFrame, split: TemporalSplit, settings: BoostingSettings) -> Classifier:

@@ -12,7 +12,7 @@ from rampwatch.operators.ordering import largest_first, rank_features
 from rampwatch.operators.splits import TemporalSplit
 from rampwatch.plans.features import read_labelled
 from rampwatch.schema import BLENDED, BOOST, CLASS, DEPARTURE, FLIGHT_KEY, INDEX, LABEL, PREDICTION, PROBABILITY
-from rampwatch.sources.feeds import Feeds
+from rampwatch.sources.feeds import read_feeds
 from rampwatch.sources.outputs import OutputFolder
 
 DELTAS_RESULT = "driver_deltas"
@@ -25,13 +25,13 @@ def read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_scored_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training days of :func:`read_scored`. The other days are not even rolled up."""
-    feeds = Feeds.from_parquet(spark, data_dir)
+    feeds = read_feeds(spark, data_dir)
     return scoring.score_by_index(labelled_flights(feeds.where_day(TemporalSplit.of(feeds.flights).is_training)))
 
 
 def read_scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout of :func:`read_scored`. The other days are not even rolled up."""
-    feeds = Feeds.from_parquet(spark, data_dir)
+    feeds = read_feeds(spark, data_dir)
     return scoring.score_by_index(labelled_flights(feeds.where_day(TemporalSplit.of(feeds.flights).is_holdout)))
 
 

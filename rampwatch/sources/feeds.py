@@ -1,12 +1,12 @@
 """The five input feeds, read from Parquet tables or CSV files and checked against their layouts."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegralType
 
+from rampwatch.operators.features import Feeds
 from rampwatch.operators.frames import derive
 from rampwatch.schema import FEED_SCHEMAS, FLIGHT_TIMES, FORECAST
 from rampwatch.session import concurrently
@@ -54,36 +54,16 @@ def read_csv_feed(spark: SparkSession, input_dir: str, feed: str, options: Mappi
     return conform(spark.read.options(**options).csv(files.child(input_dir, f"{feed}.csv")), feed)
 
 
-@dataclass(frozen=True)
-class Feeds:
-    """The inputs of the feature table, in the order of ``FEED_SCHEMAS``."""
-
-    flights: DataFrame
-    bookings: DataFrame
-    remarks: DataFrame
-    bags: DataFrame
-    airports: DataFrame
-
-    @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str) -> "Feeds":
-        """Open the five Parquet tables of a folder."""
-        return cls(*concurrently(spark, *(partial(read_table, spark, data_dir, feed) for feed in FEED_SCHEMAS)))
-
-    @classmethod
-    def from_csv(cls, spark: SparkSession, input_dir: str, options: Mapping[str, str] = READ_CSV) -> "Feeds":
-        """Open the five CSV feeds of a folder."""
-        readers = (partial(read_csv_feed, spark, input_dir, feed, options) for feed in FEED_SCHEMAS)
-        return cls(*concurrently(spark, *readers))
-
-    def where_day(self, condition: str) -> "Feeds":
-        """Only the days that meet ``condition``, filtered at every scan.
-
-        No feature looks across days, so this equals filtering the finished feature table, but
-        Spark cannot push such a filter through the null-safe joins by itself.
-        """
-        return replace(
-            self,
-            flights=self.flights.where(condition),
-            bookings=self.bookings.where(condition),
-            bags=self.bags.where(condition),
-        )
+def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
+    """Open the five Parquet tables of a folder."""
+    return _open_all(spark, partial(read_table, spark, data_dir))
+
+
+def read_csv_feeds(spark: SparkSession, input_dir: str, options: Mapping[str, str] = READ_CSV) -> Feeds:
+    """Open the five CSV feeds of a folder."""
+    return _open_all(spark, partial(read_csv_feed, spark, input_dir, options=options))
+
+
+def _open_all(spark: SparkSession, read: Callable[[str], DataFrame]) -> Feeds:
+    names = ("flight_level", "pnr_flight_level", "pnr_remarks", "bag_level", "airports")
+    return Feeds(*concurrently(spark, *(partial(read, name) for name in names)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rampwatch.model.training import DifficultyModel
-from rampwatch.operators.features import labelled_flights, model_features
+from rampwatch.operators.features import Feeds, labelled_flights, model_features
 from rampwatch.operators.flights import describe_flights
 from rampwatch.operators.frames import distinct_days
 from rampwatch.operators.scoring import rank_within_days
@@ -14,7 +14,6 @@ from rampwatch.operators.updates import latest_versions, open_alerts, station_de
 from rampwatch.schema import BLENDED, BOOST, CLASS, DEPARTURE, FLIGHT_KEY, LABEL, PREDICTION, PROBABILITY
 from rampwatch.session import checkpoint
 from rampwatch.sources.day_tables import Days, DayTable
-from rampwatch.sources.feeds import Feeds
 from rampwatch.sources.flight_store import FlightStore
 from rampwatch.sources.outputs import OutputFolder
 from rampwatch.streaming.plumbing import for_each_batch

@@ -56,3 +56,16 @@ def student_t_two_sided(t: float, degrees: float) -> float:
     scale = math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2) - math.log(degrees * math.pi) / 2
     density = np.exp(scale - (degrees + 1) / 2 * np.log1p(x * x / degrees))
     return float(2 * np.mean(density * x * x / abs(t)))
+
+
+def ridge_logistic(inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
+    """The coefficients that minimise mean log loss plus half the penalised squares, by Newton's method."""
+    design = np.column_stack([np.ones(len(inputs)), inputs])
+    ridge = np.diag([0.0] + [penalty] * inputs.shape[1])
+    weights = np.zeros(design.shape[1])
+    for _ in range(50):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        slope = design.T @ (chances - labels) / len(labels) + ridge @ weights
+        curvature = (design.T * chances * (1 - chances)) @ design / len(labels) + ridge
+        weights -= np.linalg.solve(curvature, slope)
+    return weights[1:]

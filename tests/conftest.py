@@ -1,14 +1,16 @@
 """The Spark session and the data folders that the tests share."""
 
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from rampwatch.model.classifier import QUICK_SETTINGS
+from rampwatch.operators.features import Feeds
 from rampwatch.plans.analysis import Analysis
 from rampwatch.session import build_session
-from rampwatch.sources.feeds import Feeds
+from rampwatch.sources.feeds import read_feeds
 from rampwatch.sources.outputs import OutputFolder
 from tests.odd_rows import odd_tables
 from tests.support import shared_tables
@@ -60,17 +62,26 @@ def outputs(spark, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "out"))
 
 
+def with_odd_rows(scale: str, folder: Path) -> str:
+    tables = {name: read_rows(shared_tables(scale), name) + rows for name, rows in odd_tables().items()}
+    return write_tables(folder, **tables)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """The smallest shared tables with odd rows added to every one."""
-    tables = {name: read_rows(shared_tables("sf0.001"), name) + rows for name, rows in odd_tables().items()}
-    return write_tables(tmp_path_factory.mktemp("odd"), **tables)
+    return with_odd_rows("sf0.001", tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    """Shared tables that are large enough to learn from, with the same odd rows added."""
+    return with_odd_rows("sf0.01", tmp_path_factory.mktemp("learnable"))
 
 
 @pytest.fixture(scope="session")
-def learnable_feeds(spark) -> Feeds:
-    """Shared tables that are large enough to learn from."""
-    return Feeds.from_parquet(spark, shared_tables("sf0.01"))
+def learnable_feeds(spark, learnable_dir) -> Feeds:
+    return read_feeds(spark, learnable_dir)
 
 
 @pytest.fixture(scope="session")

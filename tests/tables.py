@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rampwatch.operators.features import Feeds
 from rampwatch.schema import (
     ACTUAL_ARRIVAL,
     ACTUAL_DEPARTURE,
@@ -21,7 +22,6 @@ from rampwatch.schema import (
     GROUND_TIME,
     ORIGIN,
 )
-from rampwatch.sources.feeds import Feeds
 
 FIRST_DAY = date(2024, 3, 1)
 

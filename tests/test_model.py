@@ -177,6 +177,24 @@ def test_logistic_weights_are_shares_with_constants_at_zero(analysis, model):
     assert weights["weight_share"].sum() == pytest.approx(1)
     assert weights.sort_values("position")["weight_share"].is_monotonic_decreasing
     assert weights.set_index("feature")["coefficient"][["is_weekend", "load_factor"]].tolist() == [0, 0]
+
+
+def test_logistic_weights_are_the_optimum_even_with_extreme_values(analysis, model):
+    split = model.scorer.split
+    parts = analysis.features.where(split.is_training), analysis.features.where(split.is_holdout)
+    weights = alternatives.logistic_weights(*parts).toPandas().set_index("feature").loc[list(MODEL_FEATURES)]
+
+    training, holdout = (part.select(LABEL, *MODEL_FEATURES).toPandas().astype(float) for part in parts)
+    labels, holdout_labels, means = training.pop(LABEL), holdout.pop(LABEL), training.mean()
+    scaled, scaled_holdout = (((rows - means) / training.fillna(means).std()).fillna(0) for rows in (training, holdout))
+    optimum = brute_force.ridge_logistic(scaled.to_numpy(), labels.to_numpy(), alternatives.LOGISTIC_PENALTY)
+    assert weights["coefficient"].tolist() == pytest.approx(optimum, abs=0.01)
+    area = brute_force.roc_auc(holdout_labels, scaled_holdout @ weights["coefficient"])
+    assert weights["holdout_roc_auc"].tolist() == pytest.approx([area] * 61)
+
+
+def test_the_logistic_model_separates_flights_that_it_has_not_seen(spark):
+    weights = modelling.logistic_weights(spark, shared_tables("sf0.01")).toPandas()
     assert weights["holdout_roc_auc"].min() >= 0.75
 
 

@@ -53,7 +53,7 @@ def test_windows_run_within_a_slice_or_over_one_row_per_slice(spark, odd_dir, fi
     assert all(re.search(r"windowspecdefinition\((_part#|[^)]*_slice#\d+ ASC)", window) for window in windows)
 
 
-@pytest.mark.parametrize(("max_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+@pytest.mark.parametrize(("max_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "ShuffledHashJoin")])
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, final_plan, no_automatic_broadcast, max_bytes, strategy):
     joined = join_on(spark.range(1000), broadcast_if_small(spark.range(100), max_bytes), ["id"])
     assert strategy in final_plan(joined) and joined.count() == 100

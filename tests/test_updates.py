@@ -13,7 +13,7 @@ from rampwatch.schema import BLENDED, DAY, FLIGHT_KEY
 from rampwatch.sources.day_tables import DayTable
 from rampwatch.sources.feeds import read_table
 from rampwatch.sources.flight_store import FlightStore
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, shared_tables
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import day, flight, frame, read_rows, table, update, write_tables
 
 COLUMNS = f"{DAY} date, name string, amount int"
@@ -83,9 +83,9 @@ def test_a_refresh_rewrites_changed_days_only(spark, outputs, tmp_path):
     assert set(untouched.iterdir()) == files_before
 
 
-def test_new_flights_score_as_they_would_in_a_full_rebuild(spark, learnable_feeds, analysis):
+def test_new_flights_score_as_they_would_in_a_full_rebuild(spark, learnable_dir, learnable_feeds, analysis):
     feeds, model = learnable_feeds, analysis.training.model
-    messages = read_table(spark, shared_tables("sf0.01"), "flight_updates")
+    messages = read_table(spark, learnable_dir, "flight_updates")
     merged = replace(feeds, flights=apply_updates(as_unrevised(feeds.flights), messages))
     rebuilt = without_match(model.score(model_features(merged, analysis.rollups.loads())), feeds.flights, FLIGHT_KEY)
     scored = rows_of(updates.score_new_flights(feeds, messages, model).select(*FLIGHT_KEY, BLENDED))
