@@ -47,6 +47,7 @@ def _weekly_maps(sliced_tallies: DataFrame) -> DataFrame:
 
     One fit serves all weeks. They are laid end to end, each lifted above the one before, so nothing
     is ever pooled across a week's end. The fit only finds the steps; their levels come from the counts.
+    Levels are different fractions, so n flights make at most about n ** (2 / 3) steps, and usually far fewer.
     """
     chained = derive(sliced_tallies, place=f"CAST({SEQUENCE} AS DOUBLE)")
     pooled = _fit(chained, "place", "unix_date(week_start) + positives / flights").transform(chained)

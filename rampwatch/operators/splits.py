@@ -68,7 +68,7 @@ class Fold:
 
 
 def flights_per_day(flights: DataFrame) -> dict[date | None, int]:
-    """The number of rows on each day that occurs."""
+    """The number of rows on each day that occurs. The calendar bounds its size."""
     return dict(summarise(flights, [DAY], flights="count(*)").collect())
 
 

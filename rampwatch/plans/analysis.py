@@ -174,7 +174,7 @@ def write_validation(scored: DataFrame, importances: DataFrame, threshold: float
         return checkpoint(sections[name]()).selectExpr("struct(*)").scalar().alias(name)
 
     columns = concurrently(outputs.spark, *(partial(nested, name) for name in sections))
-    return outputs.write_report(VALIDATION_REPORT, outputs.spark.range(1).select(*columns))
+    return outputs.write_report(VALIDATION_REPORT, outputs.spark.range(1, numPartitions=1).select(*columns))
 
 
 def run_queries(queries: Mapping[str, str], outputs: OutputFolder) -> dict[str, DataFrame]:

@@ -50,7 +50,7 @@ class OutputFolder:
     def write_report(self, name: str, report: DataFrame) -> DataFrame:
         """Write a one-row, possibly nested report as ``<name>.json``, nulls included."""
         path = self._target(f"{name}.json")
-        report.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
+        report.write.mode("overwrite").json(path, ignoreNullFields=False)
         return self.spark.read.schema(report.schema).json(path)
 
     def read_report(self, name: str, fields: str) -> DataFrame | None:

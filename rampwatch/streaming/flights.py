@@ -1,19 +1,20 @@
 """Keep delays, alerts and scores current while flight records are revised."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rampwatch.functions.times import on_days
 from rampwatch.model.training import DifficultyModel
-from rampwatch.operators.features import Feeds, labelled_flights, model_features
+from rampwatch.operators.features import Feeds, Rollups, labelled_flights, model_features
 from rampwatch.operators.flights import describe_flights
 from rampwatch.operators.frames import distinct_days
 from rampwatch.operators.scoring import rank_within_days
 from rampwatch.operators.updates import latest_versions, open_alerts, station_delays
-from rampwatch.schema import BLENDED, BOOST, CLASS, DEPARTURE, FLIGHT_KEY, LABEL, PREDICTION, PROBABILITY
-from rampwatch.session import checkpoint
-from rampwatch.sources.day_tables import Days, DayTable
+from rampwatch.schema import BLENDED, BOOST, CLASS, DAY, DEPARTURE, FLIGHT_KEY, LABEL, PREDICTION, PROBABILITY
+from rampwatch.sources.day_tables import BatchLog, Days, DayTable
 from rampwatch.sources.flight_store import FlightStore
 from rampwatch.sources.outputs import OutputFolder
 from rampwatch.streaming.plumbing import for_each_batch
@@ -23,6 +24,25 @@ ALERT_TABLE = "open_alerts"
 SCORE_TABLE = "current_scores"
 
 
+class StandingFeeds:
+    """The feeds that stand still while flights are revised. Each day is rolled up once, when first needed."""
+
+    def __init__(self, feeds: Feeds, outputs: OutputFolder, stream: str) -> None:
+        self.feeds = feeds
+        self._table = DayTable(outputs.spark, outputs.path(f"journals/{stream}_loads"))
+        self._days_done: set[date | None] = set()
+
+    def loads(self, days: Days) -> DataFrame:
+        """The loads of all flights on ``days``."""
+        missing = set(days) - self._days_done
+        if missing or not self._days_done:
+            # The first write also discards what an earlier run stored, as the feeds may have changed since.
+            write = self._table.replace_days if self._days_done else self._table.create
+            write(Rollups.of(self.feeds.where_day(on_days(DAY, missing))).loads())
+            self._days_done |= missing
+        return self._table.read(days)
+
+
 def _own_store(outputs: OutputFolder, name: str) -> FlightStore:
     """A flight store for one stream alone, so that several streams can share an output folder."""
     return FlightStore(DayTable(outputs.spark, outputs.path(f"journals/{name}")))
@@ -39,7 +59,7 @@ def keep_daily_delays(updates: DataFrame, outputs: OutputFolder) -> DataStreamWr
     return for_each_batch(updates, outputs, DELAY_TABLE, handle)
 
 
-def keep_flight_alerts(updates: DataFrame, feeds: Feeds, loads: DayTable, outputs: OutputFolder) -> DataStreamWriter:
+def keep_flight_alerts(updates: DataFrame, standing: StandingFeeds, outputs: OutputFolder) -> DataStreamWriter:
     """Maintain the open alerts: one row per flight whose latest record is difficult by the rules.
 
     A label needs no other flight, so Spark's state store keeps one record per flight and passes on
@@ -47,10 +67,11 @@ def keep_flight_alerts(updates: DataFrame, feeds: Feeds, loads: DayTable, output
     """
     table = DayTable(outputs.spark, outputs.path(ALERT_TABLE))
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        revised = checkpoint(batch)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Once stored, the batch is computed only once and is joined with adaptive execution on.
+        revised = BatchLog(outputs.spark, outputs.path(f"journals/{ALERT_TABLE}")).record(batch, batch_id)
         days = distinct_days(revised)
-        assessed = labelled_flights(replace(feeds, flights=revised), loads.read(days))
+        assessed = labelled_flights(replace(standing.feeds, flights=revised), standing.loads(days))
         table.upsert(open_alerts(assessed), revised, FLIGHT_KEY, days)
 
     return for_each_batch(latest_versions(updates), outputs, ALERT_TABLE, handle)
@@ -63,19 +84,19 @@ def ranked_scores(features: DataFrame, model: DifficultyModel) -> DataFrame:
 
 
 def keep_model_scores(
-    updates: DataFrame, feeds: Feeds, loads: DayTable, model: DifficultyModel, outputs: OutputFolder
+    updates: DataFrame, standing: StandingFeeds, model: DifficultyModel, outputs: OutputFolder
 ) -> DataStreamWriter:
-    """Maintain every flight's score and daily rank, starting from the schedule in ``feeds``.
+    """Maintain every flight's score and daily rank, starting from the original schedule.
 
     One revision moves the waves and ranks of its whole day, so each touched day is scored anew.
     """
     store, table = _own_store(outputs, SCORE_TABLE), DayTable(outputs.spark, outputs.path(SCORE_TABLE))
 
-    def rescore(days: Days | None) -> None:
-        features = model_features(replace(feeds, flights=store.table.read(days)), loads.read(days))
+    def rescore(days: Days) -> None:
+        features = model_features(replace(standing.feeds, flights=store.table.read(days)), standing.loads(days))
         table.replace_days(ranked_scores(features, model))
 
-    store.start_from(feeds.flights)
+    store.start_from(standing.feeds.flights)
     if not table.exists():
-        rescore(None)
+        rescore(distinct_days(store.table.read()))
     return for_each_batch(updates, outputs, SCORE_TABLE, lambda batch, _batch_id: rescore(store.merge(batch)))
