@@ -21,7 +21,7 @@ from rampwatch.operators import evaluation
 from rampwatch.operators.frames import summarise, unpivot
 from rampwatch.operators.rules import LATE_MINUTES, MAX_BOOST
 from rampwatch.operators.scoring import blend_with_rules, raise_alerts
-from rampwatch.operators.splits import TemporalSplit, deal_folds, flights_per_day
+from rampwatch.operators.splits import TemporalSplit, split_and_folds
 from rampwatch.schema import BLENDED, DELAY, LABEL, PROBABILITY, RAW_PROBABILITY, SPLIT
 from rampwatch.session import concurrently
 from rampwatch.sources import files
@@ -136,15 +136,13 @@ def train_model(
     The threshold comes from out-of-fold scores, so no holdout row affects it. Calibration does use
     the holdout, which flatters the calibrated holdout metrics; ``calibration_flights`` avoids that.
     """
-    spark, day_sizes = flights.sparkSession, flights_per_day(flights)
-    split = TemporalSplit.halving(day_sizes)
-    folds = deal_folds(day_sizes, split)
+    split, folds = split_and_folds(flights)
     log.info("Training on %d flights up to %s", sum(fold.flights for fold in folds), split.cutoff)
     training = TrainingSet.of(flights.where(split.is_training), features)
     unseen = flights.where(split.is_holdout) if calibration_flights is None else calibration_flights
 
     scorer, cross_validation = concurrently(
-        spark,
+        flights.sparkSession,
         lambda: Scorer.calibrate(Classifier.fit(training, settings), split, unseen),
         lambda: CrossValidation.fit(training, folds, settings),
     )

@@ -17,12 +17,13 @@ def summarise_bags(bag_rows: DataFrame) -> DataFrame:
     """Bag counts and transfer ratios per flight.
 
     ``total_bags`` counts tags while the types count scans, so rescans can lift a ratio above 1.
-    Spark counts different tags by grouping on flight and tag first, which spreads a hot flight.
+    Grouping on flight and tag first collapses rescans and spreads a hot flight over the cluster.
     """
     scans = {name: f"count_if(bag_type = {text(kind)})" for name, kind in BAG_TYPES.items()}
+    tags = summarise(bag_rows, [*FLIGHT_KEY, TAG], **scans)
     transfers = "transfer_bags + hot_transfer_bags"
     return derive(
-        summarise(bag_rows, FLIGHT_KEY, total_bags=f"count(DISTINCT {TAG})", **scans),
+        summarise(tags, FLIGHT_KEY, total_bags=f"count({TAG})", **{name: f"sum({name})" for name in BAG_TYPES}),
         all_transfer_bags=transfers,
         transfer_ratio=ratio(transfers, "total_bags", 0),
         hot_transfer_ratio=ratio("hot_transfer_bags", transfers, 0),

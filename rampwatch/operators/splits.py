@@ -67,11 +67,6 @@ class Fold:
         return on_days(DAY, self.days)
 
 
-def flights_per_day(flights: DataFrame) -> dict[date | None, int]:
-    """The number of rows on each day that occurs. The calendar bounds its size."""
-    return dict(summarise(flights, [DAY], flights="count(*)").collect())
-
-
 def deal_folds(day_sizes: Mapping[date | None, int], split: TemporalSplit, max_folds: int = MAX_FOLDS) -> list[Fold]:
     """Deal the training days into folds of about equal size: the busiest day next, to the lightest fold."""
     training = [(size, day) for day, size in day_sizes.items() if day is not None and day <= split.cutoff]
@@ -87,6 +82,13 @@ def deal_folds(day_sizes: Mapping[date | None, int], split: TemporalSplit, max_f
     return folds
 
 
+def split_and_folds(flights: DataFrame, max_folds: int = MAX_FOLDS) -> tuple[TemporalSplit, list[Fold]]:
+    """Halve the days of ``flights`` and deal the earlier half into folds. Too few days are an error."""
+    day_sizes = dict(summarise(flights, [DAY], flights="count(*)").collect())
+    split = TemporalSplit.halving(day_sizes)
+    return split, deal_folds(day_sizes, split, max_folds)
+
+
 def mark_folds(training: DataFrame, folds: list[Fold]) -> DataFrame:
     """Add each training row's ``fold`` and that fold's size, ``fold_flights``."""
     return derive(

@@ -17,6 +17,7 @@ from rampwatch.operators.export import export_rows
 from rampwatch.operators.features import Feeds, Rollups, add_index_percentile, model_features_and_rollups
 from rampwatch.operators.frames import concatenate, summarise
 from rampwatch.operators.scoring import rank_within_days
+from rampwatch.operators.splits import split_and_folds
 from rampwatch.plans.costs import COST_REPORT
 from rampwatch.plans.features import write_features
 from rampwatch.plans.modelling import IMPORTANCE_RESULT, sample_dependence, write_importances
@@ -53,6 +54,8 @@ class Analysis:
     @classmethod
     def of(cls, feeds: Feeds, outputs: OutputFolder, settings: BoostingSettings = BoostingSettings()) -> "Analysis":
         """Start a run by computing the features, after which no step reads a feed again."""
+        # Too few days to train must show before the large feeds are read.
+        split_and_folds(feeds.flights)
         return cls(*model_features_and_rollups(feeds), outputs, settings)
 
     @cached_property

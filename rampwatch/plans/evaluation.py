@@ -51,10 +51,8 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_folds(spark: SparkSession, data_dir: str, max_folds: int = splits.MAX_FOLDS) -> DataFrame:
     """The cross-validation fold of each training day, and how evenly the folds come out."""
     flights = attach_countries(read_table(spark, data_dir, "flight_level"), read_table(spark, data_dir, "airports"))
-    day_sizes = splits.flights_per_day(flights)
-    split = TemporalSplit.halving(day_sizes)
-    days = summarise(flights.where(split.is_training), [DAY], flights="count(*)")
-    return splits.mark_folds(days, splits.deal_folds(day_sizes, split, max_folds))
+    split, folds = splits.split_and_folds(flights, max_folds)
+    return splits.mark_folds(summarise(flights.where(split.is_training), [DAY], flights="count(*)"), folds)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,8 @@ def _fitted(flights: DataFrame, split: TemporalSplit, settings: BoostingSettings
 
 
 def _in_folds(flights: DataFrame) -> tuple[DataFrame, list[Fold]]:
-    day_sizes = splits.flights_per_day(flights)
-    split = TemporalSplit.halving(day_sizes)
-    return flights.where(split.is_training), splits.deal_folds(day_sizes, split)
+    split, folds = splits.split_and_folds(flights)
+    return flights.where(split.is_training), folds
 
 
 def _explained(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> DataFrame:

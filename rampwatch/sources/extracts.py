@@ -24,6 +24,7 @@ QUARANTINE_TABLE = "quarantine"
 _FEED = "substring_index(file_name, '/', 1)"
 _IS_REJECTED = "verdict NOT IN ('header', 'skipped', 'accepted')"
 
+# It names ``fields`` only once, since a filter on the verdict would split the line for every mention.
 _VERDICT = """
     CASE
         WHEN line_no = header_no THEN 'header'
