@@ -35,6 +35,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in _JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith(("_", "read_"))
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -1,5 +1,6 @@
 """The whole analysis from CSV files, and the other commands."""
 
+import inspect
 from pathlib import Path
 
 import pytest
@@ -82,3 +83,8 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     cli.main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == cli.find_jobs().keys() and "hardest" in listed["hardest_flights_per_day"]
+
+
+def test_every_listed_job_needs_only_a_session_and_a_data_folder():
+    for job in cli.find_jobs().values():
+        inspect.signature(job).bind("session", "folder")
