@@ -62,3 +62,9 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
         stream.write(content.encode("utf-8"))
     finally:
         stream.close()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named working folder that the caller has just made itself."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -24,7 +24,7 @@ class FlightStore:
     def start_from(self, flights: DataFrame) -> None:
         """Store the original schedule, unless an earlier run has."""
         if not self.table.exists():
-            self.table.create(as_unrevised(flights))
+            self.table.replace_days(as_unrevised(flights))
 
     def merge(self, updates: DataFrame) -> Days:
         """Merge a delivery and return its days. The day is part of the key, so no other day is read."""
@@ -32,5 +32,5 @@ class FlightStore:
         if self.table.exists():
             self.table.rewrite_days(days, lambda stored: apply_updates(stored, updates))
         else:
-            self.table.create(latest_versions(updates))
+            self.table.replace_days(latest_versions(updates))
         return days

@@ -14,6 +14,7 @@ from rampwatch.operators.frames import distinct_days
 from rampwatch.operators.scoring import rank_within_days
 from rampwatch.operators.updates import latest_versions, open_alerts, station_delays
 from rampwatch.schema import BLENDED, BOOST, CLASS, DAY, DEPARTURE, FLIGHT_KEY, LABEL, PREDICTION, PROBABILITY
+from rampwatch.session import fresh_folder
 from rampwatch.sources.day_tables import BatchLog, Days, DayTable
 from rampwatch.sources.flight_store import FlightStore
 from rampwatch.sources.outputs import OutputFolder
@@ -27,18 +28,17 @@ SCORE_TABLE = "current_scores"
 class StandingFeeds:
     """The feeds that stand still while flights are revised. Each day is rolled up once, when first needed."""
 
-    def __init__(self, feeds: Feeds, outputs: OutputFolder, stream: str) -> None:
+    def __init__(self, feeds: Feeds) -> None:
+        spark = feeds.flights.sparkSession
         self.feeds = feeds
-        self._table = DayTable(outputs.spark, outputs.path(f"journals/{stream}_loads"))
+        self._table = DayTable(spark, fresh_folder(spark))
         self._days_done: set[date | None] = set()
 
     def loads(self, days: Days) -> DataFrame:
         """The loads of all flights on ``days``."""
         missing = set(days) - self._days_done
-        if missing or not self._days_done:
-            # The first write also discards what an earlier run stored, as the feeds may have changed since.
-            write = self._table.replace_days if self._days_done else self._table.create
-            write(Rollups.of(self.feeds.where_day(on_days(DAY, missing))).loads())
+        if missing or not self._table.exists():
+            self._table.replace_days(Rollups.of(self.feeds.where_day(on_days(DAY, missing))).loads())
             self._days_done |= missing
         return self._table.read(days)
 

@@ -21,7 +21,7 @@ COLUMNS = f"{DAY} date, name string, amount int"
 
 def test_an_upsert_can_change_add_and_empty_days(spark, tmp_path):
     stored = DayTable(spark, str(tmp_path / "table"))
-    stored.create(frame(spark, COLUMNS, [(day(0), "a", 1), (day(0), None, 2), (None, "b", 3), (day(5), "c", 4)]))
+    stored.replace_days(frame(spark, COLUMNS, [(day(0), "a", 1), (day(0), None, 2), (None, "b", 3), (day(5), "c", 4)]))
     replaced = frame(spark, COLUMNS, [(day(0), None, 0), (None, "b", 0)])
     added = frame(spark, COLUMNS, [(day(0), None, 7), (day(1), "d", 8)])
     stored.upsert(added, replaced, [DAY, "name"], [day(0), day(1), None])
@@ -30,6 +30,16 @@ def test_an_upsert_can_change_add_and_empty_days(spark, tmp_path):
     assert_same_rows(spark.read.parquet(stored.path).select(DAY, "name", "amount"), expected)
 
 
+def test_a_table_keeps_other_files_and_leaves_no_staged_copy(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "_notes.txt").write_text("mine")
+    stored, rows = DayTable(spark, str(tmp_path / "table")), frame(spark, COLUMNS, [(day(0), "a", 1)])
+    for _ in range(2):
+        stored.upsert(rows, rows, [DAY, "name"], [day(0)])
+    assert (tmp_path / "table" / "_notes.txt").read_text() == "mine"
+    assert not list((tmp_path / "table.staging").iterdir())
+
+
 def test_a_table_that_was_never_completed_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         DayTable(spark, str(tmp_path)).read()
@@ -53,10 +63,11 @@ def test_deliveries_can_come_in_any_order_and_twice(spark, odd_dir, outputs):
 
 def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, odd_dir, outputs, monkeypatch):
     def lose_a_day_and_stop(stored: DayTable, staged) -> None:
-        changed = max(Path(f"{stored.path}.staging").glob(f"{DAY}=2024-03-1*")).name
+        changed = max(Path(f"{stored.path}.staging").glob(f"*/{DAY}=2024-03-1*")).name
         staged.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{stored.path}/{changed}")
         raise InterruptedError
 
+    FlightStore.within(outputs).start_from(read_table(spark, odd_dir, "flight_level"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DayTable, "replace_days", lose_a_day_and_stop)
         updates.upsert_flight_updates(spark, odd_dir, outputs.root)
