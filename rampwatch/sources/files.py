@@ -56,15 +56,32 @@ def read_marker(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Write a small UTF-8 file."""
+    write_bytes(spark, path, content.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(content.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a uniquely named working folder that the caller has just made itself."""
     system, location = _locate(spark, folder)
     system.delete(location, True)
+
+
+def remove_own_folder_at_exit(spark: SparkSession, folder: str) -> None:
+    """As :func:`remove_own_folder`, but only when the application ends, since lazy results still read it."""
+    system, location = _locate(spark, folder)
+    system.deleteOnExit(location)
