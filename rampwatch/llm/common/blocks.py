@@ -36,6 +36,7 @@ class Blocks:
     """One stored row per block: its number ``block``, its documents' ``ids``, its content and its questions."""
 
     table: DataFrame
+    buckets: int
 
     @classmethod
     def of(
@@ -67,7 +68,7 @@ class Blocks:
         texts = documents.select(identity.alias("id"), readable_text())
         fields = f"questions array<struct<bucket: long, parcel: binary>>, {content_fields}, block long"
         schema = StructType([StructField("ids", ArrayType(texts.schema["id"].dataType)), *StructType.fromDDL(fields)])
-        return cls(scratch.store_bucketed(texts.mapInArrow(describe_blocks, schema), "block"))
+        return cls(scratch.store_bucketed(texts.mapInArrow(describe_blocks, schema), "block"), buckets)
 
     def ask(self, answer: Callable[[list[bytes]], list[bytes]]) -> DataFrame:
         """Give ``answer`` all parcels of a bucket; it returns one for each. Columns: block, bucket, parcel."""

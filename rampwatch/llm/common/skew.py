@@ -1,4 +1,4 @@
-"""Joins and group totals in which no key, however frequent, lands in one task.
+"""Joins, group totals and samples in which no key, however frequent, lands in one task.
 
 Salts are hashes of row content, so a retried task deals its rows as the lost one did.
 """
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from rampwatch.operators.frames import broadcast_if_small, derive, summarise
 
+_SLOTS_PER_DRAW = 2
+
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]) -> DataFrame:
     """Give each row totals over its group, as a window would. Keys must not be null.
@@ -36,3 +38,15 @@ def split_join(
     dealt = derive(rows.join(hot, key, "left"), _part=f"pmod(xxhash64({spread_by}), coalesce(_parts, 1))")
     copied = derive(others.join(hot, key, "left"), _part="explode(sequence(0L, coalesce(_parts, 1) - 1))")
     return dealt.drop("_parts").join(copied.drop("_parts"), [key, "_part"], how).drop("_part")
+
+
+def draw_per_group(rows: DataFrame, group: str, value: str, count: int) -> DataFrame:
+    """At most ``count`` different values of each group, chosen by their hash and numbered by ``draw``.
+
+    Values first compete for a fixed number of slots, so the task that numbers a group gets few of them.
+    """
+    hashed = f"xxhash64({value})"
+    slotted = derive(rows, _slot=f"pmod({hashed}, {_SLOTS_PER_DRAW * count})")
+    winners = summarise(slotted, [group, "_slot"], **{value: f"min_by({value}, {hashed})"})
+    numbered = derive(winners, draw=f"row_number() OVER (PARTITION BY {group} ORDER BY _slot)")
+    return numbered.where(f"draw <= {count}").drop("_slot")

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rampwatch.llm.chunks import load_model
 from rampwatch.llm.decontamination import build_suffix_arrays, find_contamination
 from rampwatch.llm.encoding import decode_ids, encode_texts
+from rampwatch.llm.jaccard_join import similarity_classes
 from rampwatch.llm.language_id import LanguageDictionaries, identify_languages
+from rampwatch.llm.language_model import LanguageModel, score_texts
 from rampwatch.llm.quality import assess_quality
 from rampwatch.llm.sharding import assign_shards
 from rampwatch.llm.token_counts import count_tokens
+from rampwatch.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from rampwatch.operators.frames import derive, project
 from rampwatch.sources import files
 
@@ -50,6 +53,14 @@ def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of the six sevenths that are not held out."""
+    documents = derive(_texts(spark, data_dir), held_out=_EVERY_SEVENTH)
+    model = LanguageModel.fit(documents.where("NOT held_out"))
+    scored = derive(score_texts(documents, model), train_tokens=f"{model.train_tokens}L")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in passages of ten or more words from the benchmark."""
     index = build_suffix_arrays(_texts(spark, data_dir))
@@ -62,6 +73,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return digested.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "longest_match")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links at a Jaccard similarity of 0.75 on five-word shingles."""
+    return similarity_classes(_texts(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of the two thirds that are not held out."""
+    documents = derive(_texts(spark, data_dir), held_out=_EVERY_THIRD)
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {_EVERY_THIRD}")
+    return score_toxicity(documents, fit_toxicity(labelled_texts(documents, labels))).drop("text")
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by dictionaries made from the two thirds that are not held out."""
     documents = derive(read_table(spark, data_dir, "documents"), held_out=_EVERY_THIRD)
