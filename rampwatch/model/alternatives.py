@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rampwatch.functions.literals import array, double, record, text
 from rampwatch.functions.numeric import ratio
-from rampwatch.model.classifier import BoostingSettings, weigh_positives
+from rampwatch.model.classifier import BoostingSettings, fit_weighted
 from rampwatch.model.cross_validation import CrossValidation, Learner
 from rampwatch.model.matrix import MODEL_FEATURES, VECTOR, TrainingSet
 from rampwatch.operators import evaluation
@@ -48,7 +48,7 @@ class ForestSettings:
             maxBins=self.bins,
             seed=self.seed,
         )
-        return learner.fit(weigh_positives(rows, self.positive_weight))
+        return fit_weighted(learner, rows, self.positive_weight)
 
 
 def rivals_of(settings: BoostingSettings) -> dict[str, Learner]:

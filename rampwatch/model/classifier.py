@@ -1,19 +1,25 @@
 """Boosted decision trees with log loss."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import BoundedSemaphore
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from rampwatch.functions.literals import double
-from rampwatch.model.matrix import VECTOR, TrainingSet, add_vector
+from rampwatch.model.matrix import MODEL_FEATURES, ROWS_PER_TASK, VECTOR, TrainingSet, add_vector
 from rampwatch.operators.frames import derive
-from rampwatch.schema import RAW_PROBABILITY
+from rampwatch.schema import LABEL, RAW_PROBABILITY
 
 # MLlib's boosted trees sum to half the log-odds.
 LOG_ODDS_PER_UNIT = 2
 
+MAX_CONCURRENT_FITS = 6
+_FITTING = BoundedSemaphore(MAX_CONCURRENT_FITS)
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -26,6 +32,12 @@ class BoostingSettings:
     positive_weight: float = 2.0
     bins: int = 255
     seed: int = 42
+    # MLlib samples its split candidates task by task, so this is part of the model and not of the session.
+    rows_per_task: int = ROWS_PER_TASK
+
+    def lay_out(self, flights: DataFrame, features: Sequence[str] = MODEL_FEATURES, label: str = LABEL) -> TrainingSet:
+        """The flights as a training set for these settings."""
+        return TrainingSet.of(flights, features, label, self.rows_per_task)
 
     def fit(self, rows: DataFrame) -> GBTClassificationModel:
         """Fit to rows of a :class:`TrainingSet`."""
@@ -39,29 +51,30 @@ class BoostingSettings:
             maxBins=self.bins,
             seed=self.seed,
         )
-        return learner.fit(weigh_positives(rows, self.positive_weight))
+        return fit_weighted(learner, rows, self.positive_weight)
 
 
-# A short ensemble for interactive use. The label is a rule over a few features, so it learns most of it.
-QUICK_SETTINGS = BoostingSettings(trees=10)
+FULL_ENSEMBLE = BoostingSettings()
 
 
-def weigh_positives(rows: DataFrame, weight: float) -> DataFrame:
-    """Add the ``weight`` of each training row."""
-    return derive(rows, weight=f"IF(label = 1, {double(weight)}, 1D)")
+def fit_weighted(learner: Estimator, rows: DataFrame, positive_weight: float) -> Model:
+    """Fit with a ``weight`` for each row. Every fit caches its own copy of the rows, so only a few run at once."""
+    with _FITTING:
+        return learner.fit(derive(rows, weight=f"IF(label = 1, {double(positive_weight)}, 1D)"))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Fitted trees together with the features that they read."""
+    """Fitted trees together with the features that they read and the settings that grew them."""
 
     trees: GBTClassificationModel
     features: tuple[str, ...]
+    settings: BoostingSettings
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: BoostingSettings) -> "Classifier":
         """Grow the trees on all rows of ``training``."""
-        return cls(settings.fit(training.rows), training.features)
+        return cls(settings.fit(training.rows), training.features, settings)
 
     def predict(self, flights: DataFrame) -> DataFrame:
         """Add each flight's ``margin`` in log-odds, and the raw probability that it stands for."""

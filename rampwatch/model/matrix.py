@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rampwatch.functions.literals import array
 from rampwatch.functions.numeric import known
 from rampwatch.operators.frames import derive, project, summarise
+from rampwatch.operators.ordering import fingerprint
 from rampwatch.schema import DAY, LABEL
 from rampwatch.session import checkpoint
 
@@ -87,7 +88,7 @@ MISSING = -1e30
 
 VECTOR = "_vector"
 
-_MIN_ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = 20_000
 _COPIES_PER_CHUNK = 1000
 
 
@@ -109,21 +110,34 @@ class TrainingSet:
     features: tuple[str, ...]
 
     @classmethod
-    def of(cls, flights: DataFrame, features: Sequence[str] = MODEL_FEATURES, label: str = LABEL) -> "TrainingSet":
+    def of(
+        cls,
+        flights: DataFrame,
+        features: Sequence[str] = MODEL_FEATURES,
+        label: str = LABEL,
+        rows_per_task: int = ROWS_PER_TASK,
+    ) -> "TrainingSet":
         """Lay the flights with a known ``label`` out by their content.
 
         MLlib samples and sums partition by partition, so only a layout that ignores the order of
-        the input gives the same model every time. Copies of one row are spread in chunks.
+        the input and the session's settings gives the same model every time. Copies of one row are
+        spread in chunks; unless some row has more than one chunk, the vectors are shuffled just once.
         """
         examples = project(flights, DAY, label=label, vector=feature_values(features)).where("label IS NOT NULL")
-        size = examples.count()
-        if size == 0:
+        keyed = derive(examples, content=fingerprint(examples))
+        counted = summarise(keyed, ["content"], copies="count(*)")
+        size, most_copies = summarise(counted, size="sum(copies)", most="max(copies)").first()
+        if not size:
             raise ValueError(f"There is no training row with a known {label}.")
-        most_tasks = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = min(most_tasks, math.ceil(size / _MIN_ROWS_PER_TASK))
 
-        different = summarise(examples, examples.columns, copies="count(*)")
-        chunks = derive(different, chunk=f"explode(sequence(0, copies - 1, {_COPIES_PER_CHUNK}))")
-        spread = chunks.repartition(tasks, "vector", "chunk").sortWithinPartitions("vector", DAY, "label", "chunk")
-        restored = derive(spread, copy=f"explode(sequence(1, least(copies - chunk, {_COPIES_PER_CHUNK})))")
+        if most_copies > _COPIES_PER_CHUNK:
+            groups = summarise(keyed, keyed.columns, copies="count(*)")
+        else:
+            groups = derive(keyed, copies="1L")
+        chunks = derive(groups, chunk=f"explode(sequence(0, copies - 1, {_COPIES_PER_CHUNK}))")
+        spread = chunks.repartition(math.ceil(size / rows_per_task), "content", "chunk")
+        restored = derive(
+            spread.sortWithinPartitions("content", "chunk"),
+            copy=f"explode(sequence(1, least(copies - chunk, {_COPIES_PER_CHUNK})))",
+        )
         return cls(checkpoint(restored.select(DAY, "label", array_to_vector("vector").alias(VECTOR))), tuple(features))

@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -16,7 +16,7 @@ from rampwatch.functions.statistics import share
 from rampwatch.model.calibration import Calibration
 from rampwatch.model.classifier import BoostingSettings, Classifier
 from rampwatch.model.cross_validation import CV_PROBABILITY, CrossValidation
-from rampwatch.model.matrix import MODEL_FEATURES, TrainingSet
+from rampwatch.model.matrix import MODEL_FEATURES
 from rampwatch.operators import evaluation
 from rampwatch.operators.frames import summarise, unpivot
 from rampwatch.operators.rules import LATE_MINUTES, MAX_BOOST
@@ -57,7 +57,7 @@ class Scorer:
     def fit(cls, flights: DataFrame, settings: BoostingSettings) -> "Scorer":
         """Fit on the earlier half of the days and calibrate on the rest."""
         split = TemporalSplit.of(flights)
-        classifier = Classifier.fit(TrainingSet.of(flights.where(split.is_training)), settings)
+        classifier = Classifier.fit(settings.lay_out(flights.where(split.is_training)), settings)
         return cls.calibrate(classifier, split, flights.where(split.is_holdout))
 
     def score(self, flights: DataFrame) -> DataFrame:
@@ -90,6 +90,7 @@ class DifficultyModel:
             "threshold": self.threshold,
             "cutoff": self.scorer.split.cutoff.isoformat(),
             "features": self.scorer.classifier.features,
+            "settings": asdict(self.scorer.classifier.settings),
         }
         files.write_text(spark, files.child(folder, _MANIFEST), json.dumps(manifest, indent=2))
 
@@ -106,7 +107,7 @@ class DifficultyModel:
         )
         if manifest["parts"] != [trees.uid, calibration.uid]:
             raise ValueError(f"The model in {folder} was only partly replaced; save it again.")
-        classifier = Classifier(trees, tuple(manifest["features"]))
+        classifier = Classifier(trees, tuple(manifest["features"]), BoostingSettings(**manifest.get("settings", {})))
         split = TemporalSplit(date.fromisoformat(manifest["cutoff"]))
         return cls(Scorer(classifier, Calibration(calibration), split), manifest["threshold"])
 
@@ -138,7 +139,7 @@ def train_model(
     """
     split, folds = split_and_folds(flights)
     log.info("Training on %d flights up to %s", sum(fold.flights for fold in folds), split.cutoff)
-    training = TrainingSet.of(flights.where(split.is_training), features)
+    training = settings.lay_out(flights.where(split.is_training), features)
     unseen = flights.where(split.is_holdout) if calibration_flights is None else calibration_flights
 
     scorer, cross_validation = concurrently(

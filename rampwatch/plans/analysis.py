@@ -207,6 +207,7 @@ def run_analysis(
     Each output is written whole under a fixed name, so running again, also after a run that stopped
     midway, replaces them all. Inputs and SQL files are checked before any costly work starts.
     """
+    explanations.require_explainable(settings.depth)
     queries, outputs = catalog.read_queries(spark, sql_dir), OutputFolder.at(spark, output_dir)
     analysis = Analysis.of(read_csv_feeds(spark, input_dir, csv_options), outputs, settings)
     analysis.write_scores()

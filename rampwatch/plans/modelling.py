@@ -1,7 +1,6 @@
 """Jobs that fit, calibrate and explain models, one step at a time.
 
-They default to a short ensemble so that they answer quickly. Pass ``BoostingSettings()`` for the
-full one. The same data and settings give the same model in every job.
+The same data and settings give the same model in every job, however the session is configured.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rampwatch.functions.literals import double
 from rampwatch.model import alternatives, explanations
 from rampwatch.model.calibration import Calibration, weekly_recalibration
-from rampwatch.model.classifier import QUICK_SETTINGS, BoostingSettings, Classifier
+from rampwatch.model.classifier import FULL_ENSEMBLE, BoostingSettings, Classifier
 from rampwatch.model.cross_validation import CV_PROBABILITY, CrossValidation
 from rampwatch.model.explanations import Explainer
-from rampwatch.model.matrix import MODEL_FEATURES, PRE_DEPARTURE_FEATURES, TrainingSet
+from rampwatch.model.matrix import MODEL_FEATURES, PRE_DEPARTURE_FEATURES
 from rampwatch.model.training import Scorer
 from rampwatch.operators import splits
 from rampwatch.operators.features import model_features
@@ -37,7 +36,7 @@ def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted(flights: DataFrame, split: TemporalSplit, settings: BoostingSettings) -> Classifier:
-    return Classifier.fit(TrainingSet.of(flights.where(split.is_training)), settings)
+    return Classifier.fit(settings.lay_out(flights.where(split.is_training)), settings)
 
 
 def _in_folds(flights: DataFrame) -> tuple[DataFrame, list[Fold]]:
@@ -46,6 +45,7 @@ def _in_folds(flights: DataFrame) -> tuple[DataFrame, list[Fold]]:
 
 
 def _explained(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> DataFrame:
+    explanations.require_explainable(settings.depth)
     flights = read_features(spark, data_dir)
     classifier = _fitted(flights, TemporalSplit.of(flights), settings)
     return Explainer.of(classifier, flights).explain(classifier.predict(flights))
@@ -58,7 +58,7 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(TemporalSplit.of(flights).mark(flights), *FLIGHT_KEY, SPLIT, LABEL, **numbers)
 
 
-def fit_classifier(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def fit_classifier(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_ENSEMBLE) -> DataFrame:
     """Every flight's log-odds and raw probability from trees grown on the training days."""
     flights = read_features(spark, data_dir)
     split = TemporalSplit.of(flights)
@@ -66,10 +66,11 @@ def fit_classifier(spark: SparkSession, data_dir: str, settings: BoostingSetting
     return predicted.select(*FLIGHT_KEY, SPLIT, LABEL, "margin", RAW_PROBABILITY)
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_ENSEMBLE) -> DataFrame:
     """Honest scores for the training flights, on which a threshold can be tuned without the holdout."""
     training, folds = _in_folds(read_features(spark, data_dir))
-    scored = CrossValidation.fit(TrainingSet.of(training), folds, settings).predict(splits.mark_folds(training, folds))
+    models = CrossValidation.fit(settings.lay_out(training), folds, settings)
+    scored = models.predict(splits.mark_folds(training, folds))
     return scored.select(*FLIGHT_KEY, "fold", LABEL, CV_PROBABILITY)
 
 
@@ -79,7 +80,7 @@ def read_model_scored(spark: SparkSession, data_dir: str, settings: BoostingSett
     return Scorer.fit(flights, settings).score(flights)
 
 
-def calibrated_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def calibrated_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_ENSEMBLE) -> DataFrame:
     """Every flight's probability before and after calibration, which makes 0.7 mean seven in ten."""
     return read_model_scored(spark, data_dir, settings).select(*FLIGHT_KEY, SPLIT, LABEL, RAW_PROBABILITY, PROBABILITY)
 
@@ -104,29 +105,29 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return alternatives.logistic_weights(flights.where(split.is_training), flights.where(split.is_holdout))
 
 
-def late_departure_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def late_departure_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_ENSEMBLE) -> DataFrame:
     """Every flight's chance of leaving a quarter of an hour late, from what is known beforehand."""
     flights = derive(read_features(spark, data_dir), left_late=f"CAST({DELAY} >= {LATE_MINUTES} AS INT)")
     split = TemporalSplit.of(flights)
-    training = TrainingSet.of(flights.where(split.is_training), PRE_DEPARTURE_FEATURES, "left_late")
+    training = settings.lay_out(flights.where(split.is_training), PRE_DEPARTURE_FEATURES, "left_late")
     predicted = Classifier.fit(training, settings).predict(split.mark(flights))
     return project(predicted, *FLIGHT_KEY, SPLIT, "left_late", late_probability=RAW_PROBABILITY)
 
 
 def compare_model_settings(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_ENSEMBLE
 ) -> DataFrame:
     """A league table of learners on the same day folds. The holdout stays unseen, free to test the winner."""
     training, folds = _in_folds(read_features(spark, data_dir))
-    return alternatives.compare_learners(TrainingSet.of(training), folds, alternatives.rivals_of(settings))
+    return alternatives.compare_learners(settings.lay_out(training), folds, alternatives.rivals_of(settings))
 
 
-def feature_attributions(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def feature_attributions(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_ENSEMBLE) -> DataFrame:
     """Every flight's log-odds, split into a common base and one Shapley value per feature."""
     return _explained(spark, data_dir, settings).select(*FLIGHT_KEY, "margin", "base_value", "contributions")
 
 
-def top_drivers(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def top_drivers(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_ENSEMBLE) -> DataFrame:
     """The three features that weigh most on each flight's score, so that staff know what to prepare for."""
     named = explanations.add_top_drivers(_explained(spark, data_dir, settings), MODEL_FEATURES)
     return named.select(*FLIGHT_KEY, "driver_features", "driver_contributions", "top_difficulty_drivers")
@@ -139,14 +140,14 @@ def write_importances(explained: DataFrame, outputs: OutputFolder) -> DataFrame:
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = FULL_ENSEMBLE
 ) -> DataFrame:
     """Write and rank how much each feature moves the score of an average flight."""
     written = write_importances(_explained(spark, data_dir, settings), OutputFolder.at(spark, output_dir))
     return rank_features(written, "mean_abs_shap")
 
 
-def top_feature_weights(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def top_feature_weights(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_ENSEMBLE) -> DataFrame:
     """The ten leading features as shares of the model's whole reasoning."""
     importances = explanations.feature_importance(_explained(spark, data_dir, settings), MODEL_FEATURES)
     return explanations.top_weights(checkpoint(importances))
@@ -160,7 +161,8 @@ def sample_dependence(flights: DataFrame, explainer: Explainer, size: int = DEPE
     return project(explained, *FLIGHT_KEY, BUFFER, "transfer_bags_per_pax", buffer_contribution=contribution)
 
 
-def dependence_sample(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def dependence_sample(spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_ENSEMBLE) -> DataFrame:
     """Points for a scatter plot of how a short buffer weighs more when many bags connect."""
+    explanations.require_explainable(settings.depth)
     flights = read_features(spark, data_dir)
     return sample_dependence(flights, Explainer.of(_fitted(flights, TemporalSplit.of(flights), settings), flights))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rampwatch.model.classifier import QUICK_SETTINGS
+from rampwatch.model.classifier import BoostingSettings
 from rampwatch.operators.features import Feeds
 from rampwatch.plans.analysis import Analysis
 from rampwatch.session import build_session
@@ -87,4 +87,5 @@ def learnable_feeds(spark, learnable_dir) -> Feeds:
 @pytest.fixture(scope="session")
 def analysis(spark, learnable_feeds, tmp_path_factory) -> Analysis:
     """One analysis, so that the model is trained once for all tests."""
-    return Analysis.of(learnable_feeds, OutputFolder(spark, str(tmp_path_factory.mktemp("analysis"))), QUICK_SETTINGS)
+    outputs = OutputFolder(spark, str(tmp_path_factory.mktemp("analysis")))
+    return Analysis.of(learnable_feeds, outputs, BoostingSettings(trees=10))

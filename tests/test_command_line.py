@@ -88,3 +88,17 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 def test_every_listed_job_needs_only_a_session_and_a_data_folder():
     for job in cli.find_jobs().values():
         inspect.signature(job).bind("session", "folder")
+
+
+def test_every_job_that_trains_grows_the_full_ensemble_by_default():
+    parameters = [inspect.signature(job).parameters for job in (*cli.find_jobs().values(), run_analysis)]
+    assert [own["settings"].default.trees for own in parameters if "settings" in own] == [600] * 25
+
+
+@pytest.mark.parametrize("job", ["score_and_export_flights", "feature_importance", "dependence_sample"])
+def test_trees_too_deep_to_explain_are_refused_before_any_feed_is_read(spark, tmp_path, job):
+    absent, deep = str(tmp_path / "absent"), BoostingSettings(depth=11)
+    with pytest.raises(ValueError, match="cannot be explained"):
+        cli.find_jobs()[job](spark, absent, settings=deep)
+    with pytest.raises(ValueError, match="cannot be explained"):
+        run_analysis(spark, absent, absent, deep)

@@ -30,7 +30,7 @@ from rampwatch.schema import (
     SPLIT,
 )
 from tests import brute_force
-from tests.support import assert_same_rows, only_row, shared_tables
+from tests.support import assert_same_rows, only_row, rows_of, shared_tables
 from tests.tables import day, feeds, flight, read_rows, write_tables
 
 TINY = BoostingSettings(trees=2, depth=3, min_leaf_rows=5)
@@ -108,6 +108,17 @@ def test_the_order_of_the_input_does_not_change_the_model(analysis, model):
     assert_same_rows(refitted.predict(analysis.features).select("margin"), analysis.scored.select("margin"))
 
 
+def test_the_sessions_partition_setting_does_not_change_the_model(spark, configure):
+    noise = (f"xxhash64(id, {seed}) / {2.0**63} AS {name}" for seed, name in enumerate("xyz"))
+    rows = spark.range(120_000).selectExpr(f"DATE'2024-03-01' AS {DAY}", *noise)
+    labelled, margins = derive(rows, **{LABEL: "int(x * y + z / 9 > 0.2)"}), []
+    for partitions in ("2", "9"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        classifier = Classifier.fit(TINY.lay_out(labelled, ["x", "y"]), TINY)
+        margins.append(rows_of(classifier.predict(rows.where("z > 0.9")).select("x", "margin")))
+    assert_same_rows(*margins)
+
+
 def test_a_training_set_keeps_every_copy_and_spreads_them(spark):
     copies = spark.range(80_001).selectExpr(f"DATE'2024-03-01' AS {DAY}", f"1 AS {LABEL}", "double(NULL) AS x")
     rows = TrainingSet.of(copies, ["x"]).rows
@@ -214,7 +225,7 @@ def test_a_forest_that_saw_no_positive_predicts_none(analysis, model):
 
 
 def test_lateness_is_predicted_better_than_by_chance(spark):
-    predicted = modelling.late_departure_model(spark, shared_tables("sf0.1")).toPandas()
+    predicted = modelling.late_departure_model(spark, shared_tables("sf0.1"), BoostingSettings(trees=10)).toPandas()
     known = predicted[(predicted[SPLIT] == "test") & predicted["left_late"].notna()]
     assert predicted["late_probability"].between(0, 1).all()
     assert brute_force.roc_auc(known["left_late"], known["late_probability"]) >= 0.6
