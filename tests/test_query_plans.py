@@ -6,6 +6,7 @@ import pytest
 
 from rampwatch.operators import bags, workload
 from rampwatch.operators.frames import broadcast_if_small, join_on
+from rampwatch.operators.sampling import sample_rows
 from rampwatch.plans import costs, evaluation, features, scoring
 from rampwatch.schema import DAY, DESTINATION, ORIGIN
 
@@ -75,3 +76,9 @@ def test_a_hot_flight_key_is_split_in_the_join_with_its_loads(spark, final_plan,
     )
     joined = workload.attach_loads(rows, workload.combine_loads(bags.summarise_bags(rows)))
     assert "skew=true" in final_plan(joined.selectExpr(f"max({bags.TAG})", "sum(total_bags)"))
+
+
+def test_a_sample_shuffles_only_the_rows_that_it_has_drawn(spark, final_plan, no_automatic_broadcast):
+    plan = final_plan(sample_rows(spark.range(5000).selectExpr("array(id, id) AS vector"), 10, seed=1))
+    after_drawing, _, before_drawing = plan.partition("BroadcastHashJoin")
+    assert "partitioning(vector" in after_drawing and "partitioning(vector" not in before_drawing
