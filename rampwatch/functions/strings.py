@@ -6,7 +6,7 @@ from rampwatch.functions.literals import text
 from rampwatch.functions.times import DATE_PATTERN
 
 # The characters with Unicode's White_Space property.
-_WHITE_SPACE = (
+WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
@@ -17,7 +17,7 @@ _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 def strip(value: str) -> str:
     """Remove outer Unicode white space. By itself, Spark's ``trim`` would leave tabs and no-break spaces."""
-    return f"btrim({value}, {text(_WHITE_SPACE)})"
+    return f"btrim({value}, {text(WHITE_SPACE)})"
 
 
 def is_well_quoted(line: str) -> str:

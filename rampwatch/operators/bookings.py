@@ -17,6 +17,19 @@ LEAD_TIME = "booking_lead_time_days"
 SHORT_LEAD_DAYS = 3
 ULTRA_SHORT_LEAD_DAYS = 1
 
+# Aggregates over the collapsed bookings of a flight.
+BOOKING_TOTALS = {
+    "total_pax": "coalesce(sum(total_pax), 0)",
+    "total_pnr": "count(record_locator)",
+    "pnrs_with_children": "count_if(has_child)",
+    "pnrs_with_strollers": "count_if(has_stroller)",
+    "pnrs_basic_economy": "count_if(has_basic_economy)",
+    "lap_child_count": "coalesce(sum(lap_child_count), 0)",
+    "pnr_short_lead_count": "count_if(late_booking_flag)",
+    "pnr_ultra_short_lead_count": "count_if(ultra_late_booking_flag)",
+    "avg_booking_lead_time_days": f"avg({LEAD_TIME})",
+}
+
 
 def collapse_bookings(booking_rows: DataFrame) -> DataFrame:
     """One row per booking and flight. Where its rows disagree, each column takes its largest value."""
@@ -42,19 +55,16 @@ def summarise_bookings(booking_rows: DataFrame) -> DataFrame:
 
     Rows without a locator form one booking that adds to everything but ``total_pnr``.
     """
-    counts = summarise(
-        collapse_bookings(booking_rows),
-        FLIGHT_KEY,
-        total_pax="coalesce(sum(total_pax), 0)",
-        total_pnr="count(record_locator)",
-        pnrs_with_children="count_if(has_child)",
-        pnrs_with_strollers="count_if(has_stroller)",
-        pnrs_basic_economy="count_if(has_basic_economy)",
-        lap_child_count="coalesce(sum(lap_child_count), 0)",
-        pnr_short_lead_count="count_if(late_booking_flag)",
-        pnr_ultra_short_lead_count="count_if(ultra_late_booking_flag)",
-        avg_booking_lead_time_days=f"avg({LEAD_TIME})",
-    )
+    return roll_up_bookings(collapse_bookings(booking_rows))
+
+
+def roll_up_bookings(collapsed: DataFrame) -> DataFrame:
+    """As :func:`summarise_bookings`, for rows that are already one per booking and flight."""
+    return add_booking_shares(summarise(collapsed, FLIGHT_KEY, **BOOKING_TOTALS))
+
+
+def add_booking_shares(counts: DataFrame) -> DataFrame:
+    """Relate a flight's :data:`BOOKING_TOTALS` to its number of bookings."""
     return derive(
         counts,
         avg_pnr_size=ratio("total_pax", "total_pnr"),

@@ -5,6 +5,7 @@
 * :func:`master_features` adds the daily percentile of the index, which needs a finished table.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,7 +17,7 @@ from rampwatch.operators.frames import join_on
 from rampwatch.operators.ordering import average_ranks
 from rampwatch.operators.rules import DEFAULT_RULES, DifficultyRules, apply_rules
 from rampwatch.operators.schedule import add_schedule_positions
-from rampwatch.schema import DAY, INDEX
+from rampwatch.schema import DAY, FLIGHT_KEY, INDEX
 from rampwatch.session import checkpoint, concurrently
 
 
@@ -46,25 +47,30 @@ class Feeds:
 
 @dataclass(frozen=True)
 class Rollups:
-    """The three large feeds, each reduced to one row per flight key."""
+    """The three large feeds, reduced to one row per flight key."""
 
-    bookings: DataFrame
-    requests: DataFrame
+    passengers: DataFrame  # bookings and their service requests
     bags: DataFrame
 
     @classmethod
-    def of(cls, feeds: Feeds) -> "Rollups":
-        """Plan the three roll-ups; nothing runs yet."""
-        attached = service_requests.attach_to_flights(service_requests.tally_remarks(feeds.remarks), feeds.bookings)
-        return cls(
-            bookings=bookings.summarise_bookings(feeds.bookings),
-            requests=service_requests.summarise_requests(service_requests.count_request_types(attached)),
-            bags=bags.summarise_bags(feeds.bags),
+    def of(cls, feeds: Feeds, request_types: Sequence[str] = ()) -> "Rollups":
+        """Plan the roll-ups, with a column for each of ``request_types`` beyond the usual; nothing runs yet."""
+        paired = service_requests.beside_their_requests(bookings.collapse_bookings(feeds.bookings), feeds.remarks)
+        by_type = summarise(
+            paired, [*FLIGHT_KEY, "is_request", "ssr_type"], **bookings.BOOKING_TOTALS, **service_requests.TYPE_COUNTS
         )
+        booked = {name: f"max({name}) FILTER (WHERE NOT is_request)" for name in bookings.BOOKING_TOTALS}
+        totals = summarise(by_type, FLIGHT_KEY, **booked, **service_requests.request_totals(request_types))
+        return cls(totals, bags.summarise_bags(feeds.bags))
+
+    @property
+    def bookings(self) -> DataFrame:
+        """The booking summary of each flight."""
+        return bookings.add_booking_shares(self.passengers.select(*FLIGHT_KEY, *bookings.BOOKING_TOTALS))
 
     def loads(self) -> DataFrame:
-        """All three side by side."""
-        return workload.combine_loads(self.bookings, self.requests, self.bags)
+        """All roll-ups side by side."""
+        return workload.combine_loads(bookings.add_booking_shares(self.passengers), self.bags)
 
 
 def assess_flights(
@@ -101,13 +107,15 @@ def model_features(feeds: Feeds, loads: DataFrame | None = None, rules: Difficul
     return checkpoint(assess_flights(positioned, computed_loads, feeds.airports, rules))
 
 
-def model_features_and_rollups(feeds: Feeds, rules: DifficultyRules = DEFAULT_RULES) -> tuple[DataFrame, Rollups]:
+def model_features_and_rollups(
+    feeds: Feeds, rules: DifficultyRules = DEFAULT_RULES, request_types: Sequence[str] = ()
+) -> tuple[DataFrame, Rollups]:
     """As :func:`model_features`, for jobs that also publish the roll-ups and must not compute them twice."""
-    planned = Rollups.of(feeds)
+    planned = Rollups.of(feeds, request_types)
     positioned, *computed = concurrently(
         feeds.flights.sparkSession,
         partial(_positioned, feeds.flights),
-        *(partial(checkpoint, part) for part in (planned.bookings, planned.requests, planned.bags)),
+        *(partial(checkpoint, part) for part in (planned.passengers, planned.bags)),
     )
     rollups = Rollups(*computed)
     return checkpoint(assess_flights(positioned, rollups.loads(), feeds.airports, rules)), rollups

@@ -7,12 +7,14 @@ that booking holds that number.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rampwatch.functions.literals import text
+from rampwatch.functions.logic import holds
 from rampwatch.functions.statistics import sum_if
-from rampwatch.functions.strings import strip
+from rampwatch.functions.strings import WHITE_SPACE, strip
 from rampwatch.operators.bookings import BOOKING_KEY
-from rampwatch.operators.frames import join_on, project, summarise, with_match
+from rampwatch.operators.frames import derive, join_on, project, summarise, with_match
 from rampwatch.schema import DAY, FLIGHT_KEY
 
 REMARK_KEY = ("record_locator", "flight_number")
@@ -20,6 +22,9 @@ REMARK_KEY = ("record_locator", "flight_number")
 # The request types that get a column of their own.
 REQUEST_TYPES = ("airport wheelchair", "manual wheelchair", "electric wheelchair", "unaccompanied minor")
 
+# Aggregates over the bookings of a flight that request one type.
+TYPE_COUNTS = {"bookings": "count(record_locator)", "requests": sum_if("record_locator IS NOT NULL", "remarks")}
+
 
 def clean_remarks(remarks: DataFrame) -> DataFrame:
     """Reduce each request to its ``ssr_type``: lower case, without outer white space."""
@@ -39,24 +44,44 @@ def booked_flights(booking_rows: DataFrame) -> DataFrame:
 def attach_to_flights(requests: DataFrame, booking_rows: DataFrame) -> DataFrame:
     """One row per cleaned or tallied remark and flight that it matches.
 
-    Few bookings have a remark, so the others are dropped before the pairs are made distinct.
+    Few bookings have a remark. If the remarks are few enough to broadcast, Spark drops the others
+    before it makes the pairs distinct; otherwise only distinct pairs are shuffled.
+    """
+    return join_on(with_match(booked_flights(booking_rows), requests, REMARK_KEY), requests, REMARK_KEY)
+
+
+def beside_their_requests(collapsed: DataFrame, remarks: DataFrame) -> DataFrame:
+    """Each collapsed booking once as it is, and once more, with ``is_request``, for each type that it requests.
+
+    One join thus feeds both the booking and the request totals, and the bookings are read once.
     """
-    return join_on(booked_flights(with_match(booking_rows, requests, REMARK_KEY)), requests, REMARK_KEY)
+    by_type = [*REMARK_KEY, "ssr_type"]
+    measures = "grouping(ssr_type) = 0 AS is_request", "IF(grouping(ssr_type) = 0, count(*), NULL) AS remarks"
+    tallies = clean_remarks(remarks).groupingSets([by_type, REMARK_KEY], *by_type).agg(*map(F.expr, measures))
+    paired = derive(join_on(collapsed, tallies, REMARK_KEY, "left"), is_request=holds("is_request"))
+    return paired.where(f"NOT is_request OR {DAY} IS NOT NULL")
 
 
 def count_request_types(attached_tallies: DataFrame) -> DataFrame:
     """Bookings and requests per flight and type, from one row per flight, booking and type."""
-    return summarise(
-        attached_tallies,
-        [*FLIGHT_KEY, "ssr_type"],
-        bookings="count(record_locator)",
-        requests=sum_if("record_locator IS NOT NULL", "remarks"),
-    )
-
-
-def summarise_requests(type_counts: DataFrame, types: Sequence[str] = REQUEST_TYPES) -> DataFrame:
-    """Request totals per flight, and one ``ssr_<type>`` count of bookings for each of ``types``."""
-    by_type = {f"ssr_{name.replace(' ', '_')}": sum_if(f"ssr_type = {text(name)}", "bookings") for name in types}
-    return summarise(
-        type_counts, FLIGHT_KEY, total_ssr_requests="sum(requests)", unique_ssr_types="count(ssr_type)", **by_type
-    )
+    return summarise(attached_tallies, [*FLIGHT_KEY, "ssr_type"], **TYPE_COUNTS)
+
+
+def request_totals(extra_types: Sequence[str] = ()) -> dict[str, str]:
+    """Aggregates over a flight's type counts: two totals, and the bookings of each listed type as ``ssr_<type>``.
+
+    The four usual types always have their column. Further ones are cleaned like the remarks, and
+    listing one twice adds nothing. Free text never becomes a column unless it is listed.
+    """
+    columns: dict[str, str] = {}
+    for name in (*REQUEST_TYPES, *(listed.strip(WHITE_SPACE).lower() for listed in extra_types)):
+        column = f"ssr_{name.replace(' ', '_')}"
+        if columns.setdefault(column, name) != name or column in ("ssr_per_pnr", "ssr_type"):
+            raise ValueError(f"The request type {name!r} cannot have the column {column}, which is taken.")
+    by_type = {column: sum_if(f"ssr_type = {text(name)}", "bookings") for column, name in columns.items()}
+    return {"total_ssr_requests": "sum(requests)", "unique_ssr_types": "count(ssr_type)", **by_type}
+
+
+def summarise_requests(type_counts: DataFrame, extra_types: Sequence[str] = ()) -> DataFrame:
+    """The :func:`request_totals` of each flight that has a request."""
+    return summarise(type_counts, FLIGHT_KEY, **request_totals(extra_types))

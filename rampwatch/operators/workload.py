@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rampwatch.functions.literals import double, text
+from rampwatch.functions.literals import double, quoted, text
 from rampwatch.functions.logic import flag
 from rampwatch.functions.numeric import ratio
 from rampwatch.operators.frames import concatenate, derive, join_on, project, summarise
@@ -27,14 +27,14 @@ def combine_loads(*summaries: DataFrame) -> DataFrame:
     can be hot, with a single join to go through instead of one per summary.
     """
     stacked = concatenate(summaries)
-    measures = {name: f"max({name})" for name in stacked.columns if name not in FLIGHT_KEY}
+    measures = {name: f"max({quoted(name)})" for name in stacked.columns if name not in FLIGHT_KEY}
     return summarise(stacked, FLIGHT_KEY, **measures)
 
 
 def attach_loads(flights: DataFrame, loads: DataFrame) -> DataFrame:
     """Give every flight row its loads. Without any, counts and bag ratios are 0 and shares unknown."""
     counts = [name for name, kind in loads.dtypes if kind == "bigint" and name not in FLIGHT_KEY]
-    zeroed = {name: f"coalesce({name}, 0)" for name in (*counts, "transfer_ratio", "hot_transfer_ratio")}
+    zeroed = {name: f"coalesce({quoted(name)}, 0)" for name in (*counts, "transfer_ratio", "hot_transfer_ratio")}
     return derive(join_on(flights, loads, FLIGHT_KEY, "left"), **zeroed)
 
 

@@ -40,10 +40,16 @@ def test_scans_read_only_the_columns_that_a_job_needs(spark, odd_dir, final_plan
     assert "minimum_turn_minutes" in schemas and not re.search("datetime|is_stroller_user|lap_child_count", schemas)
 
 
+def test_bookings_are_read_once_and_collapsed_before_any_shuffle(spark, odd_dir, final_plan, no_automatic_broadcast):
+    for job in (features.difficulty_labels, features.link_remarks):
+        above_scan, _ = re.split(r"FileScan [^\n]*pnr_flight_level", final_plan(job(spark, odd_dir)))
+        assert "Aggregate" in above_scan.rpartition("Exchange")[2]
+
+
 def test_holdout_jobs_push_the_day_filter_into_every_dated_scan(spark, odd_dir, final_plan):
     scans = [line for line in final_plan(costs.flight_costs(spark, odd_dir)).splitlines() if "FileScan" in line]
     dated = [scan for scan in scans if f"{DAY}:date" in scan]
-    assert len(dated) == 4 and all(f"GreaterThan({DAY}" in scan for scan in dated)
+    assert len(dated) == 3 and all(f"GreaterThan({DAY}" in scan for scan in dated)
 
 
 @pytest.mark.parametrize(
