@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 from rampwatch.operators import bags, bookings, service_requests, workload
 from rampwatch.operators.flights import describe_flights, parse_times
-from rampwatch.operators.frames import join_on
-from rampwatch.operators.ordering import average_ranks
+from rampwatch.operators.ordering import rank_largest_first
 from rampwatch.operators.rules import DEFAULT_RULES, DifficultyRules, apply_rules
 from rampwatch.operators.schedule import add_schedule_positions
 from rampwatch.schema import DAY, FLIGHT_KEY, INDEX
@@ -123,8 +122,7 @@ def model_features_and_rollups(
 
 def add_index_percentile(features: DataFrame) -> DataFrame:
     """The index's percentile within the day. This reads ``features`` twice, so pass computed rows."""
-    ranks = average_ranks(features.where(f"{DAY} IS NOT NULL"), INDEX, "difficulty_index_rank", [DAY])
-    return join_on(features, ranks, [DAY, INDEX], "left")
+    return rank_largest_first(features, INDEX, f"IF({INDEX} IS NULL, NULL, {DAY})", "difficulty_index_rank")
 
 
 def master_features(feeds: Feeds, loads: DataFrame | None = None, rules: DifficultyRules = DEFAULT_RULES) -> DataFrame:

@@ -34,7 +34,10 @@ def fingerprint(rows: DataFrame) -> str:
 
 def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows that all differ in ``order``, and freeze each row's slice and its place in that slice."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return _frozen(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def _frozen(ordered: DataFrame) -> DataFrame:
     return checkpoint(derive(ordered, **{SLICE: "spark_partition_id()", SEQUENCE: "monotonically_increasing_id()"}))
 
 
@@ -44,9 +47,12 @@ def sort_tied_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> Dat
     Ties are settled by content, and copies are numbered so that they too can span slices. Sorting
     each partition before numbering gives a retried task the same numbers, which a random salt would not.
     """
+    return sort_into_slices(*_told_apart(rows, order)).drop("_content", "_copy")
+
+
+def _told_apart(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, list[Column | str]]:
     presorted = derive(rows, _content=fingerprint(rows)).sortWithinPartitions("_content", *order)
-    numbered = derive(presorted, _copy="monotonically_increasing_id()")
-    return sort_into_slices(numbered, [*order, "_content", "_copy"]).drop("_content", "_copy")
+    return derive(presorted, _copy="monotonically_increasing_id()"), [*order, "_content", "_copy"]
 
 
 def _across_slices(amount: str, group: Sequence[str]) -> tuple[str, str]:
@@ -66,11 +72,45 @@ def number_within(sliced: DataFrame, group: str, position: str, size: str) -> Da
     ``group`` must lead the sort order. The table of offsets then has no more rows than there are
     slices and groups together, and as long as it can be broadcast the rows are not shuffled again.
     """
+    placed = join_on(sliced, broadcast_if_small(_offsets(sliced, group, size)), [SLICE, group])
+    return derive(placed, **{position: f"{SEQUENCE} + _offset"}).drop("_offset")
+
+
+def _offsets(sliced: DataFrame, group: str, size: str) -> DataFrame:
     before, total = _across_slices("_rows", [group])
     runs = summarise(sliced, [SLICE, group], _rows="count(*)", _start=f"min({SEQUENCE})")
-    offsets = project(runs, SLICE, group, _offset=f"{before} + 1 - _start", **{size: total})
-    placed = join_on(sliced, broadcast_if_small(offsets), [SLICE, group])
-    return derive(placed, **{position: f"{SEQUENCE} + _offset"}).drop("_offset")
+    return project(runs, SLICE, group, _offset=f"{before} + 1 - _start", **{size: total})
+
+
+def rank_largest_first(
+    rows: DataFrame, value: str, day: str, percentile: str, rank: str | None = None, tie_breakers: Sequence[str] = ()
+) -> DataFrame:
+    """Sort by ``day``, a formula, and by falling ``value``. The result stays in that order, with these added:
+
+    ``rank`` counts from 1 within the day. ``percentile`` is the ascending rank over the day's size,
+    and equal values share their mean. Both are null where the day is null, and those rows come last.
+
+    The rows are shuffled once. Each slice is numbered twice, once with its ties reversed, and a row's
+    two numbers add up to twice the mean. Only ties that span slices need correcting, at most one per
+    slice, so the slices and the calendar bound both tables that are broadcast.
+    """
+    leading = [*ascending("_day"), F.desc(value)]
+    distinct, order = _told_apart(derive(rows, _day=day), [*leading, *ascending(*tie_breakers)])
+    backwards = [*leading, *map(F.desc_nulls_first, [*tie_breakers, "_content", "_copy"])]
+    mirrored = distinct.repartitionByRange(*order).sortWithinPartitions(*backwards)
+    sliced = _frozen(derive(mirrored, _mirror="monotonically_increasing_id()").sortWithinPartitions(*order))
+
+    placed = join_on(sliced, F.broadcast(_offsets(sliced, "_day", "_size")), [SLICE, "_day"])
+    position = f"({SEQUENCE} + _offset)"
+    middle = f"IF(min({SLICE}) < max({SLICE}), (min({position}) + max({position})) / 2, NULL)"
+    spanning = summarise(placed, ["_day", value], _middle=middle).where("_middle IS NOT NULL")
+    mean_rank = f"coalesce(_middle, {position} + (_mirror - {SEQUENCE}) / 2)"
+    added = ({rank: position} if rank else {}) | {percentile: f"(_size + 1 - {mean_rank}) / _size"}
+    return project(
+        join_on(placed, F.broadcast(spanning), ["_day", value], "left"),
+        *(name for name in rows.columns if name not in added),
+        **{name: f"IF(_day IS NULL, NULL, {formula})" for name, formula in added.items()},
+    )
 
 
 def running_totals(sliced: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -119,12 +159,6 @@ def quantiles(rows: DataFrame, value: str, fractions: Mapping[str, Fraction], gr
     return summarise(distribution(rows, value, group), group, **measures)
 
 
-def average_ranks(rows: DataFrame, value: str, name: str, group: Sequence[str] = ()) -> DataFrame:
-    """Each different ``value`` with its ascending rank over the group's size; ties share their mean rank."""
-    rank = "(weight_through - (weight - 1) / 2) / weight_total"
-    return project(distribution(rows, value, group), *group, **{value: "value", name: rank})
-
-
 def rank_features(features: DataFrame, value: str) -> DataFrame:
     """Number a table with one row per ``feature`` from 1: ``value`` descending, nulls last, ties by name.
 

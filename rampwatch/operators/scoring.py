@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rampwatch.functions.literals import double
 from rampwatch.functions.logic import first_match, flag
 from rampwatch.functions.numeric import unit
-from rampwatch.operators.frames import derive, join_on, summarise
-from rampwatch.operators.ordering import SEQUENCE, SLICE, ascending, number_within, sort_tied_into_slices
+from rampwatch.operators.frames import derive
+from rampwatch.operators.ordering import ascending, rank_largest_first
 from rampwatch.operators.rules import add_rule_boost, is_on_watch
 from rampwatch.schema import BLENDED, BOOST, DAY, DEPARTURE, DESTINATION, INDEX, LABEL, ORIGIN, PROBABILITY
 
@@ -41,18 +41,9 @@ def score_by_index(flights: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 def rank_within_days(scored: DataFrame, score: str = BLENDED) -> DataFrame:
     """Add ``daily_rank``, highest score first, and ``difficulty_percentile``. Both are null without a day.
 
-    One sort gives both: equal scores hold consecutive ranks, so the first and last of those ranks
-    fix the percentile that they share.
+    The rows come out day by day in the order of their rank, so they can be written without another sort.
     """
-    sliced = sort_tied_into_slices(scored, [*ascending(DAY), F.desc(score), *ascending(*_TIE_BREAKERS, DEPARTURE)])
-    numbered = number_within(sliced, DAY, "daily_rank", "_day_size")
-    percentiles = summarise(
-        numbered.where(f"{DAY} IS NOT NULL"),
-        [DAY, score],
-        difficulty_percentile="(max(_day_size) + 1 - (min(daily_rank) + max(daily_rank)) / 2) / max(_day_size)",
-    )
-    ranked = derive(numbered, daily_rank=f"IF({DAY} IS NULL, NULL, daily_rank)")
-    return join_on(ranked.drop("_tie", "_day_size", SLICE, SEQUENCE), percentiles, [DAY, score], "left")
+    return rank_largest_first(scored, score, DAY, "difficulty_percentile", "daily_rank", [*_TIE_BREAKERS, DEPARTURE])
 
 
 def hardest_per_day(flights: DataFrame, count: int = 10) -> DataFrame:

@@ -7,21 +7,21 @@ from pyspark.sql import DataFrame
 from rampwatch.functions.literals import double, text
 from rampwatch.functions.numeric import ratio
 from rampwatch.functions.statistics import mean_if, pearson, sample_variance, student_t_two_sided, zero_if_negligible
-from rampwatch.operators.frames import derive, join_on, summarise
-from rampwatch.operators.ordering import average_ranks, quantiles
+from rampwatch.operators.frames import derive, summarise
+from rampwatch.operators.ordering import quantiles, rank_largest_first
 from rampwatch.schema import BLENDED, CLASS, DELAY
-from rampwatch.session import checkpoint, concurrently
+from rampwatch.session import checkpoint
 
 TOP_DECILE = Fraction(9, 10)
 
+# A constant in place of the day ranks all rows together.
+_ALL_DAYS = "true"
+
 
 def correlations(rows: DataFrame, x: str, y: str) -> DataFrame:
     """One row: Pearson's and Spearman's correlation over the ``flights`` that have both values."""
     pairs = checkpoint(rows.select(x, y)).where(f"{x} IS NOT NULL AND {y} IS NOT NULL")
-    x_ranks, y_ranks = concurrently(
-        rows.sparkSession, lambda: average_ranks(pairs, x, "_x_rank"), lambda: average_ranks(pairs, y, "_y_rank")
-    )
-    ranked = join_on(join_on(pairs, x_ranks, [x]), y_ranks, [y])
+    ranked = rank_largest_first(rank_largest_first(pairs, x, _ALL_DAYS, "_x_rank"), y, _ALL_DAYS, "_y_rank")
     return summarise(ranked, flights="count(*)", pearson=pearson(x, y), spearman=pearson("_x_rank", "_y_rank"))
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from rampwatch.operators import ordering
 from rampwatch.operators.sampling import sample_rows
+from rampwatch.operators.validation import correlations
 from tests import brute_force
 from tests.support import assert_same_rows, only_row, rows_of
 from tests.tables import frame
@@ -63,12 +64,25 @@ def test_a_quantile_of_nothing_is_null(rows):
 
 
 def test_ties_share_their_mean_rank(rows):
-    expected = {
+    expected = [
         (group, value, float(rank) / len(values))
         for group, values in GROUPS.items()
         for value, rank in zip(values, brute_force.mean_ranks(values))
-    }
-    assert_same_rows(ordering.average_ranks(rows, "amount", "rank", ["team"]), expected)
+    ]
+    expected += [(group, None, None) for group, value in ROWS if value is None]
+    ranked = ordering.rank_largest_first(rows, "amount", "IF(amount IS NULL, NULL, coalesce(team, ''))", "share")
+    assert_same_rows(ranked, expected)
+
+
+def test_a_value_that_nine_rows_in_ten_share_is_ranked_across_slices(spark):
+    tied = spark.range(3000).selectExpr("id", "IF(id % 10 = 0, id % 70 - 30, 0) AS amount", "id % 11 AS other")
+    ranked = ordering.rank_largest_first(tied, "amount", "true", "share", "place", ["id"])
+    table = ranked.selectExpr("*", "spark_partition_id() AS part").toPandas()
+    assert table["place"].tolist() == list(range(1, 3001)) and table["part"].value_counts().max() < 1200
+    assert table["id"].tolist() == table.sort_values(["amount", "id"], ascending=[False, True])["id"].tolist()
+    assert table["share"].tolist() == pytest.approx(table["amount"].rank(pct=True).tolist())
+    spearman = table["amount"].rank().corr(table["other"].rank())
+    assert only_row(correlations(tied, "amount", "other"))["spearman"] == pytest.approx(spearman)
 
 
 def test_features_are_ranked_by_signed_value_then_name(spark):

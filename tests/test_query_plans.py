@@ -5,6 +5,7 @@ import re
 import pytest
 
 from rampwatch.operators import bags, workload
+from rampwatch.operators.export import export_rows
 from rampwatch.operators.frames import broadcast_if_small, join_on
 from rampwatch.operators.sampling import sample_rows
 from rampwatch.plans import costs, evaluation, features, scoring
@@ -60,6 +61,11 @@ def test_windows_run_within_a_slice_or_over_one_row_per_slice(spark, odd_dir, fi
     assert all(re.search(r"windowspecdefinition\((_part#|[^)]*_slice#\d+ ASC)", window) for window in windows)
 
 
+def test_ranked_rows_reach_the_export_without_another_shuffle(spark, odd_dir, final_plan, no_automatic_broadcast):
+    after_the_sort = final_plan(export_rows(scoring.daily_ranking(spark, odd_dir))).partition("Scan ExistingRDD")[0]
+    assert not re.search("Exchange|Sort", after_the_sort)
+
+
 @pytest.mark.parametrize(("max_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "ShuffledHashJoin")])
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, final_plan, no_automatic_broadcast, max_bytes, strategy):
     joined = join_on(spark.range(1000), broadcast_if_small(spark.range(100), max_bytes), ["id"])
