@@ -21,6 +21,7 @@ from rampwatch.plans import (
     updates,
 )
 from rampwatch.plans.analysis import run_analysis
+from rampwatch.schema import FEED_SCHEMAS
 from rampwatch.session import build_session
 from rampwatch.sources.extracts import read_lines
 from rampwatch.sources.outputs import OutputFolder
@@ -59,6 +60,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--trees", type=int, default=BoostingSettings.trees, help="size of the ensemble, if any")
     run.set_defaults(action=_run_job)
 
+    load = commands.add_parser("load", help="store one CSV feed as its typed table")
+    load.add_argument("feed", choices=FEED_SCHEMAS)
+    load.add_argument("input_dir", help="folder with <feed>.csv")
+    load.add_argument("data_dir", help="folder to write <feed>.parquet to")
+    load.set_defaults(action=_load_feed)
+
     lines = commands.add_parser("import-lines", help="store raw CSV files as the extract_lines table")
     lines.add_argument("landing_dir", help="folder with one subfolder of CSV files per feed")
     lines.add_argument("data_dir", help="folder to write extract_lines.parquet to")
@@ -80,6 +87,10 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     OutputFolder(spark, options.output_dir).write_table(f"results/{options.job}", result).show()
 
 
+def _load_feed(spark: SparkSession, options: argparse.Namespace) -> None:
+    ingest.load_csv_feed(spark, options.input_dir, options.feed, options.data_dir)
+
+
 def _import_lines(spark: SparkSession, options: argparse.Namespace) -> None:
     OutputFolder(spark, options.data_dir).write_table("extract_lines", read_lines(spark, options.landing_dir))
 

@@ -26,7 +26,6 @@ from rampwatch.plans.statistics import STATISTICS_REPORT
 from rampwatch.schema import BLENDED, DELAY, SPLIT
 from rampwatch.session import checkpoint, concurrently
 from rampwatch.sources import catalog
-from rampwatch.sources.dialects import READ_CSV
 from rampwatch.sources.feeds import read_csv_feeds
 from rampwatch.sources.outputs import OutputFolder
 
@@ -200,7 +199,6 @@ def run_analysis(
     output_dir: str,
     settings: BoostingSettings = BoostingSettings(),
     sql_dir: str | None = None,
-    csv_options: Mapping[str, str] = READ_CSV,
 ) -> DataFrame:
     """Turn the five CSV feeds of ``input_dir`` into every output, and return ``flight_features``.
 
@@ -209,7 +207,7 @@ def run_analysis(
     """
     explanations.require_explainable(settings.depth)
     queries, outputs = catalog.read_queries(spark, sql_dir), OutputFolder.at(spark, output_dir)
-    analysis = Analysis.of(read_csv_feeds(spark, input_dir, csv_options), outputs, settings)
+    analysis = Analysis.of(read_csv_feeds(spark, input_dir), outputs, settings)
     analysis.write_scores()
     scored, threshold = analysis.scored, analysis.training.model.threshold
     importances = explanations.feature_importance(scored, analysis.explainer.features)

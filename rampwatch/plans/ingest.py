@@ -1,5 +1,6 @@
 """Jobs that load raw CSV lines into the feed tables, and check the feeds before they are scored."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from rampwatch.operators.frames import project
 from rampwatch.schema import FEED_SCHEMAS, FORECAST
 from rampwatch.session import concurrently
 from rampwatch.sources import extracts
-from rampwatch.sources.feeds import read_table
+from rampwatch.sources.feeds import read_csv_feed, read_table
 from rampwatch.sources.outputs import OutputFolder
 
+log = logging.getLogger(__name__)
+
 
 def _checked_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     lines = extracts.feed_lines(read_table(spark, data_dir, "extract_lines"), *feeds)
@@ -44,6 +47,15 @@ def load_flight_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(flights, "file_name", "line_no", *FEED_SCHEMAS[feed].names, has_forecast_column=has_forecast)
 
 
+def load_csv_feed(spark: SparkSession, input_dir: str, feed: str, output_dir: str | None = None) -> DataFrame:
+    """Write the CSV files of one feed as its typed table, record for record, and return that table."""
+    typed = read_csv_feed(spark, input_dir, feed)
+    records = typed.select(*(name for name in FEED_SCHEMAS[feed].names if name in typed.columns))
+    # Counting checks every record, so a broken delivery fails before the earlier table is touched.
+    log.info("Loading %d records of %s", records.count(), feed)
+    return OutputFolder.at(spark, output_dir).write_table(feed, records)
+
+
 def feed_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether the feeds are complete enough to trust that day's scores."""
     tables = ("flight_level", "pnr_flight_level", "bag_level", "airports")

@@ -1,4 +1,4 @@
-"""The CSV options of the library: standard quoting, a header, and no trimming."""
+"""The CSV options of results: standard quoting, a header, and no trimming."""
 
 _STANDARD = {
     "header": "true",
@@ -10,10 +10,6 @@ _STANDARD = {
 # Null is written as nothing and empty text as a pair of quotes.
 WRITE_CSV = {**_STANDARD, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# For files from other systems: one record per line, so Spark can split large files, and an empty
-# field is missing whether or not it is quoted. Files of one feed with different headers are refused.
-READ_CSV = {**_STANDARD, "enforceSchema": "false"}
-
-# For files written with WRITE_CSV: line breaks inside text survive, and so does empty text, because
-# the marker for null is moved to a noncharacter that only unquoted empty fields are mapped to.
-READ_CSV_EXACTLY = {**READ_CSV, "multiLine": "true", "lineSep": "\n", "nullValue": "\uffff"}
+# Reads back what WRITE_CSV wrote, each part in one task, as one task wrote it. Empty text survives
+# because the marker for null is moved to a noncharacter that only unquoted empty fields are mapped to.
+READ_BACK_CSV = {**_STANDARD, "enforceSchema": "false", "multiLine": "true", "lineSep": "\n", "nullValue": "\uffff"}

@@ -1,6 +1,6 @@
 """The five input feeds, read from Parquet tables or CSV files and checked against their layouts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from rampwatch.operators.frames import derive
 from rampwatch.schema import FEED_SCHEMAS, FLIGHT_TIMES, FORECAST
 from rampwatch.session import concurrently
 from rampwatch.sources import files
-from rampwatch.sources.dialects import READ_CSV
+from rampwatch.sources.csv_records import read_csv_records
 
 
 def conform(rows: DataFrame, feed: str) -> DataFrame:
@@ -20,9 +20,7 @@ def conform(rows: DataFrame, feed: str) -> DataFrame:
     Extra columns pass through, and times stay as they are until they are parsed.
     """
     present = {field.name: field.dataType for field in rows.schema}
-    missing = [name for name in FEED_SCHEMAS[feed].names if name not in present and name != FORECAST]
-    if missing:
-        raise ValueError(f"The {feed} feed lacks the needed column(s): {', '.join(missing)}.")
+    _require_columns(present, feed)
     casts = {
         field.name: _converted(field.name, field.dataType)
         for field in FEED_SCHEMAS[feed]
@@ -31,6 +29,12 @@ def conform(rows: DataFrame, feed: str) -> DataFrame:
     return derive(rows, **casts) if casts else rows
 
 
+def _require_columns(present: Collection[str], feed: str) -> None:
+    missing = [name for name in FEED_SCHEMAS[feed].names if name not in present and name != FORECAST]
+    if missing:
+        raise ValueError(f"The {feed} feed lacks the needed column(s): {', '.join(missing)}.")
+
+
 def _converted(column: str, kind: DataType) -> str:
     cast = f"try_cast({column} AS {kind.simpleString()})"
     if not isinstance(kind, IntegralType):
@@ -46,12 +50,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(rows, name) if name in FEED_SCHEMAS else rows
 
 
-def read_csv_feed(spark: SparkSession, input_dir: str, feed: str, options: Mapping[str, str] = READ_CSV) -> DataFrame:
-    """The feed in ``<input_dir>/<feed>.csv``, one file or a folder of files with the same header.
+def read_csv_feed(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
+    """The feed in ``<input_dir>/<feed>.csv``, one file or a folder of files that each have a header.
 
     No type is guessed from the data, so tags keep leading zeros and the country NA stays a country.
+    Quoted text may hold line breaks, and a broken record stops the job instead of becoming a row.
     """
-    return conform(spark.read.options(**options).csv(files.child(input_dir, f"{feed}.csv")), feed)
+    records, in_every_file = read_csv_records(spark, files.child(input_dir, f"{feed}.csv"))
+    _require_columns(in_every_file, feed)
+    return conform(records, feed)
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
@@ -59,9 +66,9 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return _open_all(spark, partial(read_table, spark, data_dir))
 
 
-def read_csv_feeds(spark: SparkSession, input_dir: str, options: Mapping[str, str] = READ_CSV) -> Feeds:
+def read_csv_feeds(spark: SparkSession, input_dir: str) -> Feeds:
     """Open the five CSV feeds of a folder."""
-    return _open_all(spark, partial(read_csv_feed, spark, input_dir, options=options))
+    return _open_all(spark, partial(read_csv_feed, spark, input_dir))
 
 
 def _open_all(spark: SparkSession, read: Callable[[str], DataFrame]) -> Feeds:

@@ -11,7 +11,7 @@ from rampwatch.functions.literals import quoted
 from rampwatch.operators.frames import derive
 from rampwatch.session import fresh_folder
 from rampwatch.sources import files
-from rampwatch.sources.dialects import READ_CSV, READ_CSV_EXACTLY, WRITE_CSV
+from rampwatch.sources.dialects import READ_BACK_CSV, WRITE_CSV
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ class OutputFolder:
         # A lone null would be an empty line, which readers skip.
         lone_null = {"nullValue": '""'} if len(flat.columns) == 1 else {}
         flat.write.mode("overwrite").options(**WRITE_CSV, **lone_null).csv(path)
-        return self.spark.read.schema(flat.schema).options(**READ_CSV_EXACTLY).csv(path)
+        return self.spark.read.schema(flat.schema).options(**READ_BACK_CSV).csv(path)
 
     def write_report(self, name: str, report: DataFrame) -> DataFrame:
         """Write a one-row, possibly nested report as ``<name>.json``, nulls included."""
@@ -65,7 +65,7 @@ class OutputFolder:
         """The ``columns`` of an earlier CSV result as text; None if it or one of them is missing."""
         path = self.path(f"{name}.csv")
         if any(entry.endswith(".csv") for entry in files.list_names(self.spark, path)):
-            rows = self.spark.read.options(**READ_CSV).csv(path)
+            rows = self.spark.read.options(**READ_BACK_CSV).csv(path)
             if set(columns) <= set(rows.columns):
                 return rows.select(*columns)
         log.warning("There is no result with the columns %s at %s.", ", ".join(columns), path)

@@ -10,10 +10,10 @@ from rampwatch.model.classifier import BoostingSettings
 from rampwatch.plans import features_sql
 from rampwatch.plans.analysis import run_analysis
 from rampwatch.schema import DAY, FEED_SCHEMAS, FORECAST
-from rampwatch.sources.dialects import READ_CSV_EXACTLY
 from rampwatch.sources.feeds import read_table
 from rampwatch.sources.outputs import OutputFolder
 from tests.support import assert_same_rows, read_csv_parts, read_json_report, run_sql, shared_tables
+from tests.tables import flight, table
 
 OUTPUTS = {
     "booking_features.parquet",
@@ -45,7 +45,7 @@ def as_csv(spark, data_dir: str, folder: Path, change_flights=lambda flights: fl
 def test_a_second_analysis_replaces_every_output_of_the_first(spark, odd_dir, tmp_path):
     out = tmp_path / "out"
     delivery = as_csv(spark, odd_dir, tmp_path / "first")
-    published = run_analysis(spark, delivery, str(out), BoostingSettings(trees=2), csv_options=READ_CSV_EXACTLY)
+    published = run_analysis(spark, delivery, str(out), BoostingSettings(trees=2))
     columns, feature_rows = run_sql(features_sql.BUILD_FLIGHT_FEATURES, odd_dir)
     assert_same_rows(published.select(*columns), feature_rows)
     first_parts = set(out.rglob("part-*"))
@@ -69,6 +69,19 @@ def test_too_few_days_fail_before_anything_is_written(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_line_breaks_and_empty_text_survive_and_a_cut_line_never_becomes_a_flight(spark, tmp_path):
+    flights = table(spark, "flight_level", [flight(fleet_type='B737\n"leased"'), flight(number=2, carrier="")])
+    delivery = as_csv(spark, shared_tables("sf0.001"), tmp_path / "feeds", lambda _: flights)
+    cli.main(["load", "flight_level", delivery, str(tmp_path / "data")])
+    assert_same_rows(read_table(spark, str(tmp_path / "data"), "flight_level"), flights)
+
+    # A line that is cut short on purpose.
+    Path(delivery, "flight_level.csv", "late.csv").write_text(",".join(flights.columns) + "\nTT,3,2024-03-0")
+    with pytest.raises(Exception, match="late.csv has a record with the wrong number of fields"):
+        cli.main(["analyse", delivery, str(tmp_path / "out")])
+    assert not (tmp_path / "out").exists()
+
+
 def test_raw_files_can_be_imported_and_run_through_a_job(spark, tmp_path, capsys):
     (tmp_path / "landing" / "airports").mkdir(parents=True)
     (tmp_path / "landing" / "airports" / "1.csv").write_text("airport_iata_code,iso_country_code\nAAA,US\nBBB\n")
