@@ -19,7 +19,7 @@ from rampwatch.operators.frames import concatenate, summarise
 from rampwatch.operators.scoring import rank_within_days
 from rampwatch.operators.splits import split_and_folds
 from rampwatch.plans.costs import COST_REPORT
-from rampwatch.plans.features import write_features
+from rampwatch.plans.features import publish_tables, write_features
 from rampwatch.plans.modelling import IMPORTANCE_RESULT, sample_dependence, write_importances
 from rampwatch.plans.scoring import write_driver_deltas
 from rampwatch.plans.statistics import STATISTICS_REPORT
@@ -128,12 +128,7 @@ class Analysis:
 
     def publish(self) -> dict[str, DataFrame]:
         """Create or replace the three tables that SQL files run against, and return them by name."""
-        tables = {
-            "flight_features": self.training.cross_validation.predict(self.ranked),
-            "pnr_features": self.rollups.bookings,
-            "bag_features": self.rollups.bags,
-        }
-        return {name: catalog.publish_table(self.outputs, name, rows) for name, rows in tables.items()}
+        return publish_tables(self.training.cross_validation.predict(self.ranked), self.rollups, self.outputs)
 
 
 def chart_data(scored: DataFrame, outputs: OutputFolder) -> DataFrame:
@@ -179,11 +174,6 @@ def write_validation(scored: DataFrame, importances: DataFrame, threshold: float
     return outputs.write_report(VALIDATION_REPORT, outputs.spark.range(1, numPartitions=1).select(*columns))
 
 
-def run_queries(queries: Mapping[str, str], outputs: OutputFolder) -> dict[str, DataFrame]:
-    """Run SQL texts in turn, as a later one may use what an earlier one defines, and write each result."""
-    return {stem: outputs.write_csv(f"sql/{stem}", outputs.spark.sql(query)) for stem, query in queries.items()}
-
-
 def row_counts(tables: Mapping[str, DataFrame], results: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows each published table and each SQL result holds, in the order they were written."""
     entries = [("table", *entry) for entry in tables.items()] + [("result", *entry) for entry in results.items()]
@@ -203,10 +193,11 @@ def run_analysis(
     """Turn the five CSV feeds of ``input_dir`` into every output, and return ``flight_features``.
 
     Each output is written whole under a fixed name, so running again, also after a run that stopped
-    midway, replaces them all. Inputs and SQL files are checked before any costly work starts.
+    midway, replaces them all. Settings, headers and the syntax of SQL files are checked before any
+    costly work starts.
     """
     explanations.require_explainable(settings.depth)
-    queries, outputs = catalog.read_queries(spark, sql_dir), OutputFolder.at(spark, output_dir)
+    scripts, outputs = catalog.read_scripts(spark, sql_dir), OutputFolder.at(spark, output_dir)
     analysis = Analysis.of(read_csv_feeds(spark, input_dir), outputs, settings)
     analysis.write_scores()
     scored, threshold = analysis.scored, analysis.training.model.threshold
@@ -220,5 +211,5 @@ def run_analysis(
         lambda: write_recommendations(scored, outputs),
         lambda: write_validation(scored, importances, threshold, outputs),
     )
-    run_queries(queries, outputs)
+    catalog.run_scripts(scripts, outputs)
     return tables["flight_features"]

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rampwatch.functions.literals import array, quoted, text
 from rampwatch.operators import bags, bookings, schedule, service_requests
 from rampwatch.operators.features import Rollups, add_index_percentile, labelled_flights, model_features_and_rollups
 from rampwatch.operators.flights import describe_flights
+from rampwatch.operators.frames import concatenate, project
 from rampwatch.operators.rules import add_rule_boost
 from rampwatch.schema import BOOST, BUFFER, DELAY, DEPARTURE, FLIGHT_KEY, FLIGHT_TIMES, INDEX, LABEL, POINTS
 from rampwatch.session import checkpoint
+from rampwatch.sources import catalog
 from rampwatch.sources.feeds import read_feeds, read_table
 from rampwatch.sources.outputs import OutputFolder
 
@@ -221,3 +224,26 @@ def build_flight_features(spark: SparkSession, data_dir: str, output_dir: str |
         "difficulty_trigger_reason",
         "delay_severity",
     )
+
+
+def publish_tables(flights: DataFrame, rollups: Rollups, outputs: OutputFolder) -> dict[str, DataFrame]:
+    """Create or replace the three tables that SQL files run against, and return them by name."""
+    tables = {"flight_features": flights, "pnr_features": rollups.bookings, "bag_features": rollups.bags}
+    return {name: catalog.publish_table(outputs, name, rows) for name, rows in tables.items()}
+
+
+def run_sql_scripts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sql_dir: str | None = None
+) -> DataFrame:
+    """Run a folder of SQL scripts on the feature tables, without training; return each result's rows as text.
+
+    Without ``sql_dir``, three bundled scripts list the passengers and stations of the difficult flights.
+    """
+    scripts, outputs = catalog.read_scripts(spark, sql_dir, "sql/hard_flights"), OutputFolder.at(spark, output_dir)
+    features, rollups = model_features_and_rollups(read_feeds(spark, data_dir))
+    publish_tables(add_index_percentile(features), rollups, outputs)
+    listings = (
+        project(rows, name=text(stem), cells=array(f"CAST({quoted(name)} AS STRING)" for name in rows.columns))
+        for stem, rows in catalog.run_scripts(scripts, outputs).items()
+    )
+    return concatenate([project(spark.range(0), name="''", cells="array('')"), *listings])
