@@ -2,12 +2,15 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rampwatch.model.classifier import BoostingSettings
+from rampwatch.operators.costs import CostAssumptions
+from rampwatch.operators.rules import DifficultyRules
 from rampwatch.plans import (
     costs,
     evaluation,
@@ -51,6 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("output_dir", help="folder for the results")
     analyse.add_argument("--trees", type=int, default=BoostingSettings.trees, help="size of the ensemble")
     analyse.add_argument("--sql-dir", help="folder of SQL files to run instead of the bundled ones")
+    analyse.add_argument("--rules", type=json.loads, default={}, help='changed limits, as in {"difficult_points": 4}')
+    analyse.add_argument("--costs", type=json.loads, default={}, help='changed assumptions, as in {"peak_flights": 90}')
+    analyse.add_argument("--request-types", nargs="+", default=(), metavar="TYPE", help="further types to count")
     analyse.set_defaults(action=_analyse)
 
     run = commands.add_parser("run", help="run one job, store its result and show the first rows")
@@ -58,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder with <table>.parquet for each table that the job reads")
     run.add_argument("output_dir", help="folder for the result and for whatever the job writes")
     run.add_argument("--trees", type=int, default=BoostingSettings.trees, help="size of the ensemble, if any")
+    run.add_argument("--sql-dir", help="folder of SQL files, for the jobs that run any")
+    run.add_argument("--request-types", nargs="+", metavar="TYPE", help="types for extend_request_types to count")
     run.set_defaults(action=_run_job)
 
     load = commands.add_parser("load", help="store one CSV feed as its typed table")
@@ -76,13 +84,27 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_analysis(spark, options.input_dir, options.output_dir, BoostingSettings(trees=options.trees), options.sql_dir)
+    run_analysis(
+        spark,
+        options.input_dir,
+        options.output_dir,
+        BoostingSettings(trees=options.trees),
+        options.sql_dir,
+        CostAssumptions(**options.costs),
+        DifficultyRules.from_json(options.rules),
+        options.request_types,
+    )
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = find_jobs()[options.job]
-    offered = {"output_dir": options.output_dir, "settings": BoostingSettings(trees=options.trees)}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    offered = {
+        "output_dir": options.output_dir,
+        "settings": BoostingSettings(trees=options.trees),
+        "sql_dir": options.sql_dir,
+        "request_types": options.request_types,
+    }
+    taken = {name: value for name, value in offered.items() if value and name in inspect.signature(job).parameters}
     result = job(spark, options.data_dir, **taken)
     OutputFolder(spark, options.output_dir).write_table(f"results/{options.job}", result).show()
 

@@ -19,7 +19,7 @@ from rampwatch.model.cross_validation import CV_PROBABILITY, CrossValidation
 from rampwatch.model.matrix import MODEL_FEATURES
 from rampwatch.operators import evaluation
 from rampwatch.operators.frames import summarise, unpivot
-from rampwatch.operators.rules import LATE_MINUTES, MAX_BOOST
+from rampwatch.operators.rules import DEFAULT_RULES, LATE_MINUTES, MAX_BOOST, DifficultyRules
 from rampwatch.operators.scoring import blend_with_rules, raise_alerts
 from rampwatch.operators.splits import TemporalSplit, split_and_folds
 from rampwatch.schema import BLENDED, DELAY, LABEL, PROBABILITY, RAW_PROBABILITY, SPLIT
@@ -47,23 +47,27 @@ class Scorer:
     classifier: Classifier
     calibration: Calibration
     split: TemporalSplit
+    # The rules that labelled its training flights. Flights to be scored must be built by them too.
+    rules: DifficultyRules
 
     @classmethod
-    def calibrate(cls, classifier: Classifier, split: TemporalSplit, flights: DataFrame) -> "Scorer":
+    def calibrate(
+        cls, classifier: Classifier, split: TemporalSplit, flights: DataFrame, rules: DifficultyRules
+    ) -> "Scorer":
         """Calibrate ``classifier`` on ``flights``, which it should not have been fitted on."""
-        return cls(classifier, Calibration.fit(classifier.predict(flights), "margin"), split)
+        return cls(classifier, Calibration.fit(classifier.predict(flights), "margin"), split, rules)
 
     @classmethod
-    def fit(cls, flights: DataFrame, settings: BoostingSettings) -> "Scorer":
+    def fit(cls, flights: DataFrame, settings: BoostingSettings, rules: DifficultyRules = DEFAULT_RULES) -> "Scorer":
         """Fit on the earlier half of the days and calibrate on the rest."""
         split = TemporalSplit.of(flights)
         classifier = Classifier.fit(settings.lay_out(flights.where(split.is_training)), settings)
-        return cls.calibrate(classifier, split, flights.where(split.is_holdout))
+        return cls.calibrate(classifier, split, flights.where(split.is_holdout), rules)
 
     def score(self, flights: DataFrame) -> DataFrame:
         """Add the split, the raw, calibrated and blended probability, and the class."""
         predicted = self.classifier.predict(self.split.mark(flights))
-        return blend_with_rules(self.calibration.apply(predicted, "margin", PROBABILITY))
+        return blend_with_rules(self.calibration.apply(predicted, "margin", PROBABILITY), rules=self.rules)
 
 
 @dataclass(frozen=True)
@@ -91,6 +95,7 @@ class DifficultyModel:
             "cutoff": self.scorer.split.cutoff.isoformat(),
             "features": self.scorer.classifier.features,
             "settings": asdict(self.scorer.classifier.settings),
+            "rules": asdict(self.scorer.rules),
         }
         files.write_text(spark, files.child(folder, _MANIFEST), json.dumps(manifest, indent=2))
 
@@ -109,7 +114,8 @@ class DifficultyModel:
             raise ValueError(f"The model in {folder} was only partly replaced; save it again.")
         classifier = Classifier(trees, tuple(manifest["features"]), BoostingSettings(**manifest.get("settings", {})))
         split = TemporalSplit(date.fromisoformat(manifest["cutoff"]))
-        return cls(Scorer(classifier, Calibration(calibration), split), manifest["threshold"])
+        rules = DifficultyRules.from_json(manifest.get("rules", {}))
+        return cls(Scorer(classifier, Calibration(calibration), split, rules), manifest["threshold"])
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -131,8 +137,9 @@ def train_model(
     settings: BoostingSettings = BoostingSettings(),
     features: Sequence[str] = MODEL_FEATURES,
     calibration_flights: DataFrame | None = None,
+    rules: DifficultyRules = DEFAULT_RULES,
 ) -> Training:
-    """Train on the earlier half of the days of computed feature rows.
+    """Train on the earlier half of the days of computed feature rows, which ``rules`` have labelled.
 
     The threshold comes from out-of-fold scores, so no holdout row affects it. Calibration does use
     the holdout, which flatters the calibrated holdout metrics; ``calibration_flights`` avoids that.
@@ -144,7 +151,7 @@ def train_model(
 
     scorer, cross_validation = concurrently(
         flights.sparkSession,
-        lambda: Scorer.calibrate(Classifier.fit(training, settings), split, unseen),
+        lambda: Scorer.calibrate(Classifier.fit(training, settings), split, unseen, rules),
         lambda: CrossValidation.fit(training, folds, settings),
     )
     tuning = tune_threshold(cross_validation.predict_vectors(training.rows, CV_PROBABILITY), CV_PROBABILITY, "label")

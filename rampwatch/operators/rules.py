@@ -1,6 +1,8 @@
 """The hand-written side of difficulty: an index, a point system, a label, and reasons in words."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -52,6 +54,11 @@ class DifficultyRules:
     difficult_points: int = 5
     delay_risk_minutes: int = 25
 
+    @classmethod
+    def from_json(cls, fields: Mapping[str, Any]) -> "DifficultyRules":
+        """The default rules with these changes, in which bands are lists."""
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()})
+
 
 DEFAULT_RULES = DifficultyRules()
 

@@ -9,7 +9,7 @@ from rampwatch.functions.statistics import sum_if
 from rampwatch.operators.flights import add_turn_margins
 from rampwatch.operators.frames import derive, join_on, project, summarise
 from rampwatch.operators.ordering import MEDIAN, distribution, quantile
-from rampwatch.operators.rules import apply_rules
+from rampwatch.operators.rules import DEFAULT_RULES, DifficultyRules, apply_rules
 from rampwatch.schema import BLENDED, GROUND_TIME, LABEL, ORIGIN
 
 EXTRA_MINUTES = 15
@@ -24,17 +24,19 @@ GROUND_TIME_SCENARIOS = {
 }
 
 
-def with_ground_time(features: DataFrame, ground_time: str) -> DataFrame:
-    """Set the scheduled ground time, and derive anew everything that depends on it."""
-    return derive(features, **{GROUND_TIME: ground_time}).transform(add_turn_margins).transform(apply_rules)
+def with_ground_time(features: DataFrame, ground_time: str, rules: DifficultyRules) -> DataFrame:
+    """Set the scheduled ground time, and derive what depends on it anew by the ``rules`` that built the features."""
+    return derive(features, **{GROUND_TIME: ground_time}).transform(add_turn_margins).transform(apply_rules, rules)
 
 
-def label_changes(features: DataFrame, extra_minutes: int = EXTRA_MINUTES) -> DataFrame:
+def label_changes(
+    features: DataFrame, extra_minutes: int = EXTRA_MINUTES, rules: DifficultyRules = DEFAULT_RULES
+) -> DataFrame:
     """Per station: how many labels ``extra_minutes`` on the ground would lift, and how many add.
 
     More time can add one, by moving a very short buffer into the band that earns points.
     """
-    relabelled = with_ground_time(derive(features, _was=LABEL), f"{GROUND_TIME} + {extra_minutes}L")
+    relabelled = with_ground_time(derive(features, _was=LABEL), f"{GROUND_TIME} + {extra_minutes}L", rules)
     return summarise(
         relabelled,
         [ORIGIN],
@@ -51,6 +53,7 @@ def score_shifts(
     score: Callable[[DataFrame], DataFrame],
     threshold: float,
     scenarios: Mapping[str, str] = GROUND_TIME_SCENARIOS,
+    rules: DifficultyRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Per scenario: how the median blended score and the alert rate of the changed flights move.
 
@@ -59,7 +62,7 @@ def score_shifts(
     proposals = array(record(scenario=text(name), _proposed=formula) for name, formula in scenarios.items())
     changed = features.selectExpr("*", f"inline({proposals})").where(f"_proposed != {GROUND_TIME}")
     versions = derive(changed, phase="explode(array('before', 'after'))")
-    rescored = score(with_ground_time(versions, f"IF(phase = 'after', _proposed, {GROUND_TIME})"))
+    rescored = score(with_ground_time(versions, f"IF(phase = 'after', _proposed, {GROUND_TIME})", rules))
     phases = summarise(
         distribution(rescored, BLENDED, ["scenario", "phase"]),
         ["scenario", "phase"],

@@ -8,7 +8,7 @@ from rampwatch.functions.logic import first_match, flag
 from rampwatch.functions.numeric import unit
 from rampwatch.operators.frames import derive
 from rampwatch.operators.ordering import ascending, rank_largest_first
-from rampwatch.operators.rules import add_rule_boost, is_on_watch
+from rampwatch.operators.rules import DEFAULT_RULES, DifficultyRules, add_rule_boost, is_on_watch
 from rampwatch.schema import BLENDED, BOOST, DAY, DEPARTURE, DESTINATION, INDEX, LABEL, ORIGIN, PROBABILITY
 
 DEFAULT_THRESHOLD = 0.25
@@ -17,13 +17,16 @@ MEDIUM_SCORE = 0.5
 _TIE_BREAKERS = ("company_id", "flight_number", ORIGIN, DESTINATION)
 
 
-def blend_with_rules(flights: DataFrame, probability: str = PROBABILITY) -> DataFrame:
+def blend_with_rules(
+    flights: DataFrame, probability: str = PROBABILITY, rules: DifficultyRules = DEFAULT_RULES
+) -> DataFrame:
     """Add the rule boost to a probability, and class each flight.
 
     The rules alone decide what is Difficult. A high score or a few points make any other flight Medium.
     """
     blended = derive(add_rule_boost(flights), **{BLENDED: unit(f"{probability} + {BOOST}")})
-    classes = [(f"{LABEL} = 1", "'Difficult'"), (f"{BLENDED} >= {double(MEDIUM_SCORE)} OR {is_on_watch()}", "'Medium'")]
+    is_medium = f"{BLENDED} >= {double(MEDIUM_SCORE)} OR {is_on_watch(rules)}"
+    classes = [(f"{LABEL} = 1", "'Difficult'"), (is_medium, "'Medium'")]
     return derive(blended, difficulty_class=first_match(classes, "'Easy'"))
 
 
@@ -32,10 +35,12 @@ def raise_alerts(scored: DataFrame, threshold: float, score: str = BLENDED) -> D
     return derive(scored, difficulty_prediction=flag(f"{score} >= {double(threshold)}"))
 
 
-def score_by_index(flights: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def score_by_index(
+    flights: DataFrame, threshold: float = DEFAULT_THRESHOLD, rules: DifficultyRules = DEFAULT_RULES
+) -> DataFrame:
     """Score without a model: the hand-weighted index takes the probability's place, unknown as 0."""
     indexed = derive(flights, **{PROBABILITY: f"coalesce({INDEX}, 0D)"})
-    return raise_alerts(blend_with_rules(indexed), threshold)
+    return raise_alerts(blend_with_rules(indexed, rules=rules), threshold)
 
 
 def rank_within_days(scored: DataFrame, score: str = BLENDED) -> DataFrame:

@@ -1,6 +1,6 @@
 """One run of the whole analysis: from the five feeds to ranked, explained flights and every report."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -16,6 +16,7 @@ from rampwatch.operators.costs import DEFAULT_COSTS, CostAssumptions, cost_benef
 from rampwatch.operators.export import export_rows
 from rampwatch.operators.features import Feeds, Rollups, add_index_percentile, model_features_and_rollups
 from rampwatch.operators.frames import concatenate, summarise
+from rampwatch.operators.rules import DEFAULT_RULES, DifficultyRules
 from rampwatch.operators.scoring import rank_within_days
 from rampwatch.operators.splits import split_and_folds
 from rampwatch.plans.costs import COST_REPORT
@@ -49,13 +50,22 @@ class Analysis:
     outputs: OutputFolder
     settings: BoostingSettings = BoostingSettings()
     assumptions: CostAssumptions = DEFAULT_COSTS
+    rules: DifficultyRules = DEFAULT_RULES
 
     @classmethod
-    def of(cls, feeds: Feeds, outputs: OutputFolder, settings: BoostingSettings = BoostingSettings()) -> "Analysis":
+    def of(
+        cls,
+        feeds: Feeds,
+        outputs: OutputFolder,
+        settings: BoostingSettings = BoostingSettings(),
+        assumptions: CostAssumptions = DEFAULT_COSTS,
+        rules: DifficultyRules = DEFAULT_RULES,
+        request_types: Sequence[str] = (),
+    ) -> "Analysis":
         """Start a run by computing the features, after which no step reads a feed again."""
         # Too few days to train must show before the large feeds are read.
         split_and_folds(feeds.flights)
-        return cls(*model_features_and_rollups(feeds), outputs, settings)
+        return cls(*model_features_and_rollups(feeds, rules, request_types), outputs, settings, assumptions, rules)
 
     @cached_property
     def master(self) -> DataFrame:
@@ -65,7 +75,7 @@ class Analysis:
     @cached_property
     def training(self) -> Training:
         """The run's one trained model."""
-        return train_model(self.features, self.settings)
+        return train_model(self.features, self.settings, rules=self.rules)
 
     @cached_property
     def explainer(self) -> Explainer:
@@ -189,16 +199,22 @@ def run_analysis(
     output_dir: str,
     settings: BoostingSettings = BoostingSettings(),
     sql_dir: str | None = None,
+    assumptions: CostAssumptions = DEFAULT_COSTS,
+    rules: DifficultyRules = DEFAULT_RULES,
+    request_types: Sequence[str] = (),
 ) -> DataFrame:
     """Turn the five CSV feeds of ``input_dir`` into every output, and return ``flight_features``.
 
+    ``assumptions`` price the alerts, ``rules`` label and class the flights and are saved with the model,
+    and each of ``request_types`` gets a feature column beside the four that the model uses.
+
     Each output is written whole under a fixed name, so running again, also after a run that stopped
     midway, replaces them all. Settings, headers and the syntax of SQL files are checked before any
     costly work starts.
     """
     explanations.require_explainable(settings.depth)
     scripts, outputs = catalog.read_scripts(spark, sql_dir), OutputFolder.at(spark, output_dir)
-    analysis = Analysis.of(read_csv_feeds(spark, input_dir), outputs, settings)
+    analysis = Analysis.of(read_csv_feeds(spark, input_dir), outputs, settings, assumptions, rules, request_types)
     analysis.write_scores()
     scored, threshold = analysis.scored, analysis.training.model.threshold
     importances = explanations.feature_importance(scored, analysis.explainer.features)

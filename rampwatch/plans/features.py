@@ -1,13 +1,15 @@
 """Jobs that turn the feeds into per-flight features, from single steps to the master table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rampwatch.functions.literals import array, quoted, text
-from rampwatch.operators import bags, bookings, schedule, service_requests
+from rampwatch.operators import bags, bookings, gaps, schedule, service_requests
 from rampwatch.operators.features import Rollups, add_index_percentile, labelled_flights, model_features_and_rollups
 from rampwatch.operators.flights import describe_flights
 from rampwatch.operators.frames import concatenate, project
-from rampwatch.operators.rules import add_rule_boost
+from rampwatch.operators.rules import DEFAULT_RULES, DifficultyRules, add_rule_boost
 from rampwatch.schema import BOOST, BUFFER, DELAY, DEPARTURE, FLIGHT_KEY, FLIGHT_TIMES, INDEX, LABEL, POINTS
 from rampwatch.session import checkpoint
 from rampwatch.sources import catalog
@@ -17,6 +19,9 @@ from rampwatch.sources.outputs import OutputFolder
 MASTER_TABLE = "master_features"
 BOOKING_TABLE = "booking_features"
 
+# The requests that a medical desk follows.
+MEDICAL_REQUESTS = ("Service Animal", "oxygen concentrator", "stretcher", "Airport Wheelchair")
+
 
 def read_described(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights of a data folder with the features of their own record."""
@@ -226,6 +231,29 @@ def build_flight_features(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def extend_request_types(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    request_types: Sequence[str] = MEDICAL_REQUESTS,
+) -> DataFrame:
+    """Write the master feature table with a column for each further request type; return its request counts."""
+    counts = service_requests.request_totals(request_types)
+    features, _ = model_features_and_rollups(read_feeds(spark, data_dir), request_types=request_types)
+    master = OutputFolder.at(spark, output_dir).write_table(MASTER_TABLE, add_index_percentile(features))
+    return project(master, *FLIGHT_KEY, *counts, LABEL)
+
+
+def fill_missing_feeds(spark: SparkSession, data_dir: str, rules: DifficultyRules = DEFAULT_RULES) -> DataFrame:
+    """Which labels would change if flights without bag or booking records were like their route's earlier ones."""
+    inputs = (BUFFER, "transfer_ratio", "ssr_per_pnr", "pnr_pressure_index", "is_international", "is_wide_body", LABEL)
+    flights = labelled_flights(read_feeds(spark, data_dir), rules=rules)
+    filled = gaps.fill_from_history(checkpoint(flights.select(*FLIGHT_KEY, *gaps.HISTORY_COUNTS, *inputs)), rules)
+    return filled.select(
+        *FLIGHT_KEY, "bags_filled", "transfer_ratio", "requests_filled", "ssr_per_pnr", POINTS, LABEL, "label_before"
+    )
+
+
 def publish_tables(flights: DataFrame, rollups: Rollups, outputs: OutputFolder) -> dict[str, DataFrame]:
     """Create or replace the three tables that SQL files run against, and return them by name."""
     tables = {"flight_features": flights, "pnr_features": rollups.bookings, "bag_features": rollups.bags}

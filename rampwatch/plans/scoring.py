@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rampwatch.operators import insights, scenarios, scoring
 from rampwatch.operators.features import labelled_flights
 from rampwatch.operators.ordering import largest_first, rank_features
+from rampwatch.operators.rules import DEFAULT_RULES, DifficultyRules
 from rampwatch.operators.splits import TemporalSplit
 from rampwatch.plans.features import read_labelled
 from rampwatch.schema import BLENDED, BOOST, CLASS, DEPARTURE, FLIGHT_KEY, INDEX, LABEL, PREDICTION, PROBABILITY
@@ -74,6 +75,11 @@ def daily_class_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.daily_class_volume(read_scored(spark, data_dir))
 
 
-def turn_buffer_what_if(spark: SparkSession, data_dir: str, extra_minutes: int = scenarios.EXTRA_MINUTES) -> DataFrame:
+def turn_buffer_what_if(
+    spark: SparkSession,
+    data_dir: str,
+    extra_minutes: int = scenarios.EXTRA_MINUTES,
+    rules: DifficultyRules = DEFAULT_RULES,
+) -> DataFrame:
     """The stations at which longer scheduled turns would remove the most difficult flights."""
-    return scenarios.label_changes(read_labelled(spark, data_dir), extra_minutes)
+    return scenarios.label_changes(labelled_flights(read_feeds(spark, data_dir), rules=rules), extra_minutes, rules)

@@ -93,7 +93,8 @@ def keep_model_scores(
     store, table = _own_store(outputs, SCORE_TABLE), DayTable(outputs.spark, outputs.path(SCORE_TABLE))
 
     def rescore(days: Days) -> None:
-        features = model_features(replace(standing.feeds, flights=store.table.read(days)), standing.loads(days))
+        current = replace(standing.feeds, flights=store.table.read(days))
+        features = model_features(current, standing.loads(days), model.scorer.rules)
         table.replace_days(ranked_scores(features, model))
 
     store.start_from(standing.feeds.flights)

@@ -7,6 +7,8 @@ import pytest
 
 from rampwatch import cli
 from rampwatch.model.classifier import BoostingSettings
+from rampwatch.model.training import DifficultyModel
+from rampwatch.operators.rules import DifficultyRules
 from rampwatch.plans import features_sql
 from rampwatch.plans.analysis import run_analysis
 from rampwatch.schema import DAY, FEED_SCHEMAS, FORECAST
@@ -52,7 +54,8 @@ def test_a_second_analysis_replaces_every_output_of_the_first(spark, odd_dir, tm
 
     smaller = shared_tables("sf0.001")
     delivery = as_csv(spark, smaller, tmp_path / "second", lambda flights: flights.drop(FORECAST))
-    cli.main(["analyse", delivery, str(out), "--trees", "2"])
+    policy = ["--rules", '{"watch_points": 1}', "--costs", '{"peak_flights": 9}', "--request-types", "Service Animal"]
+    cli.main(["analyse", delivery, str(out), "--trees", "2", *policy])
     size = len(run_sql(features_sql.DIFFICULTY_LABELS, smaller)[1])
     assert {path.name for path in out.iterdir()} == OUTPUTS
     assert not first_parts & set(out.rglob("part-*"))
@@ -60,6 +63,9 @@ def test_a_second_analysis_replaces_every_output_of_the_first(spark, odd_dir, tm
     assert {path.stem for path in (out / "sql").iterdir()} == {"daily_delay_summary", "destination_transfer_mix"}
     assumptions = read_json_report(out / "cost_benefit.json")["assumptions"]
     assert assumptions["delay_risk_minutes_source"] == "positive_departure_delay"
+    assert assumptions["flights_per_day"]["peak"] == 9 and "ssr_service_animal" in spark.table("flight_features").columns
+    assert spark.table("flight_features").where("difficulty_points > 0 AND difficulty_class = 'Easy'").isEmpty()
+    assert DifficultyModel.load(spark, str(out / "model")).scorer.rules == DifficultyRules(watch_points=1)
 
 
 def test_too_few_days_fail_before_anything_is_written(spark, tmp_path):
