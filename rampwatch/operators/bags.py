@@ -19,8 +19,17 @@ def summarise_bags(bag_rows: DataFrame) -> DataFrame:
     ``total_bags`` counts tags while the types count scans, so rescans can lift a ratio above 1.
     Grouping on flight and tag first collapses rescans and spreads a hot flight over the cluster.
     """
+    return roll_up_bags(count_scans(bag_rows))
+
+
+def count_scans(bag_rows: DataFrame) -> DataFrame:
+    """One row per flight and tag, with its scans of each type."""
     scans = {name: f"count_if(bag_type = {text(kind)})" for name, kind in BAG_TYPES.items()}
-    tags = summarise(bag_rows, [*FLIGHT_KEY, TAG], **scans)
+    return summarise(bag_rows, [*FLIGHT_KEY, TAG], **scans)
+
+
+def roll_up_bags(tags: DataFrame) -> DataFrame:
+    """As :func:`summarise_bags`, from the rows of :func:`count_scans`."""
     transfers = "transfer_bags + hot_transfer_bags"
     return derive(
         summarise(tags, FLIGHT_KEY, total_bags=f"count({TAG})", **{name: f"sum({name})" for name in BAG_TYPES}),

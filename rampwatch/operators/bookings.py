@@ -17,6 +17,16 @@ LEAD_TIME = "booking_lead_time_days"
 SHORT_LEAD_DAYS = 3
 ULTRA_SHORT_LEAD_DAYS = 1
 
+# Aggregates over the versions of one booking on one flight.
+LARGEST_VALUES = {
+    "total_pax": "max(total_pax)",
+    "lap_child_count": "max(lap_child_count)",
+    LEAD_TIME: f"max(datediff({DAY}, pnr_creation_date))",
+    "has_child": ever("is_child IN ('Y', 'y')"),
+    "has_stroller": ever("is_stroller_user IN ('Y', 'y')"),
+    "has_basic_economy": ever("basic_economy_ind = 1"),
+}
+
 # Aggregates over the collapsed bookings of a flight.
 BOOKING_TOTALS = {
     "total_pax": "coalesce(sum(total_pax), 0)",
@@ -31,18 +41,17 @@ BOOKING_TOTALS = {
 }
 
 
-def collapse_bookings(booking_rows: DataFrame) -> DataFrame:
+def merge_versions(booking_rows: DataFrame) -> DataFrame:
     """One row per booking and flight. Where its rows disagree, each column takes its largest value."""
-    merged = summarise(
-        booking_rows,
-        BOOKING_KEY,
-        total_pax="max(total_pax)",
-        lap_child_count="max(lap_child_count)",
-        booking_lead_time_days=f"max(datediff({DAY}, pnr_creation_date))",
-        has_child=ever("is_child IN ('Y', 'y')"),
-        has_stroller=ever("is_stroller_user IN ('Y', 'y')"),
-        has_basic_economy=ever("basic_economy_ind = 1"),
-    )
+    return summarise(booking_rows, BOOKING_KEY, **LARGEST_VALUES)
+
+
+def collapse_bookings(booking_rows: DataFrame) -> DataFrame:
+    """The rows of :func:`merge_versions`, marked if they were booked late."""
+    return _flag_late(merge_versions(booking_rows))
+
+
+def _flag_late(merged: DataFrame) -> DataFrame:
     return derive(
         merged,
         late_booking_flag=holds(f"{LEAD_TIME} < {SHORT_LEAD_DAYS}"),
@@ -55,12 +64,12 @@ def summarise_bookings(booking_rows: DataFrame) -> DataFrame:
 
     Rows without a locator form one booking that adds to everything but ``total_pnr``.
     """
-    return roll_up_bookings(collapse_bookings(booking_rows))
+    return roll_up_bookings(merge_versions(booking_rows))
 
 
-def roll_up_bookings(collapsed: DataFrame) -> DataFrame:
-    """As :func:`summarise_bookings`, for rows that are already one per booking and flight."""
-    return add_booking_shares(summarise(collapsed, FLIGHT_KEY, **BOOKING_TOTALS))
+def roll_up_bookings(merged: DataFrame) -> DataFrame:
+    """As :func:`summarise_bookings`, from the rows of :func:`merge_versions`."""
+    return add_booking_shares(summarise(_flag_late(merged), FLIGHT_KEY, **BOOKING_TOTALS))
 
 
 def add_booking_shares(counts: DataFrame) -> DataFrame:

@@ -24,6 +24,13 @@ QUARANTINE_TABLE = "quarantine"
 _FEED = "substring_index(file_name, '/', 1)"
 _IS_REJECTED = "verdict NOT IN ('header', 'skipped', 'accepted')"
 
+# Aggregates over the checked lines of a file.
+LINE_COUNTS = {
+    "loaded_rows": "count_if(verdict = 'accepted')",
+    "rejected_lines": f"count_if({_IS_REJECTED})",
+    "skipped_lines": "count_if(verdict = 'skipped')",
+}
+
 # It names ``fields`` only once, since a filter on the verdict would split the line for every mention.
 _VERDICT = """
     CASE
@@ -59,13 +66,13 @@ def feed_lines(lines: DataFrame, *feeds: str) -> DataFrame:
     return lines.where(" OR ".join(wanted))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame, **measures: str) -> DataFrame:
     """One row per file: its feed, the number and ``width`` of its first line, and its ``layout``.
 
     The layout holds, for each column of the feed, its place in this file from 1, or 0 if absent.
-    The width is null if the header cannot be read.
+    The width is null if the header cannot be read. ``measures`` are further aggregates over its lines.
     """
-    first = summarise(lines, ["file_name"], header_no="min(line_no)", header="min_by(line_text, line_no)")
+    first = summarise(lines, ["file_name"], header_no="min(line_no)", header="min_by(line_text, line_no)", **measures)
     named = derive(first, feed=_FEED, names=f"transform({csv_fields('header')}, field -> {unquote('field')})")
     columns = lookup("feed", {feed: array(map(text, schema.names)) for feed, schema in FEED_SCHEMAS.items()})
     return project(
@@ -73,6 +80,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         "file_name",
         "feed",
         "header_no",
+        *measures,
         width=f"IF(header != '' AND {is_well_quoted('header')}, size(names), NULL)",
         layout=f"transform({columns}, name -> CAST(array_position(names, name) AS INT))",
     )
@@ -93,17 +101,6 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return rejected.select("file_name", "line_no", "feed", "reason", "line_text")
 
 
-def load_log(checked: DataFrame) -> DataFrame:
-    """Per file: how many of the lines after its header were loaded, rejected and skipped."""
-    return summarise(
-        checked,
-        ["file_name", "feed"],
-        loaded_rows="count_if(verdict = 'accepted')",
-        rejected_lines=f"count_if({_IS_REJECTED})",
-        skipped_lines="count_if(verdict = 'skipped')",
-    )
-
-
 def has_column(feed: str, column: str) -> str:
     """Whether the file of a checked line of ``feed`` names ``column`` in its header."""
     return f"layout[{FEED_SCHEMAS[feed].names.index(column)}] > 0"

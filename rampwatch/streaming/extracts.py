@@ -4,9 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from rampwatch.operators.frames import join_on
+from rampwatch.operators.frames import derive, join_on, project, summarise, without_match
 from rampwatch.schema import FEED_SCHEMAS
 from rampwatch.session import concurrently
 from rampwatch.sources import extracts
@@ -16,27 +15,35 @@ from rampwatch.streaming.plumbing import for_each_batch
 
 LOAD_LOG = "load_log"
 
-_LOGGED_FILES = StructType().add("file_name", "string")
-
 
 def keep_feed_tables(lines: DataFrame, outputs: OutputFolder) -> DataStreamWriter:
     """Append each arriving file to its typed feed table, the quarantine and the load log.
 
-    All lines of a file must arrive together. A file whose name is already in the log is ignored,
-    so neither a restart nor a second delivery loads it twice.
+    The same lines under a logged name are ignored, so neither a restart nor a second delivery loads a
+    file twice. Other lines under such a name, as when a file is split over two batches, come without
+    their header. They are quarantined with the reason ``late_line`` and logged as rejected.
     """
 
     def table(name: str) -> BatchLog:
         return BatchLog(outputs.spark, outputs.path(f"{name}.parquet"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loaded = table(LOAD_LOG).before(batch_id, _LOGGED_FILES)
-        checked = extracts.check_lines(batch, join_on(extracts.file_headers(batch), loaded, ["file_name"], "left_anti"))
+        logged = table(LOAD_LOG).before(batch_id, "file_name string, digest long")
+        headers = extracts.file_headers(batch, digest="bit_xor(xxhash64(line_no, line_text))")
+        known = project(logged, "file_name", is_late="true").distinct()
+        arrivals = join_on(without_match(headers, logged, ["file_name", "digest"]), known, ["file_name"], "left")
+        checked = derive(extracts.check_lines(batch, arrivals), verdict="IF(is_late, 'late_line', verdict)")
         entries = {
             **{feed: extracts.typed_table(checked, feed) for feed in FEED_SCHEMAS},
             extracts.QUARANTINE_TABLE: extracts.rejected_lines(checked),
-            LOAD_LOG: extracts.load_log(checked),
+            LOAD_LOG: summarise(checked, ["file_name", "feed", "digest"], **extracts.LINE_COUNTS),
         }
         concurrently(outputs.spark, *(partial(table(name).record, rows, batch_id) for name, rows in entries.items()))
 
     return for_each_batch(extracts.feed_lines(lines), outputs, LOAD_LOG, handle)
+
+
+def read_load_log(outputs: OutputFolder) -> DataFrame:
+    """Per file: how many of the lines after its header were loaded, rejected and skipped."""
+    entries = outputs.spark.read.parquet(outputs.path(f"{LOAD_LOG}.parquet"))
+    return summarise(entries, ["file_name", "feed"], **{name: f"sum({name})" for name in extracts.LINE_COUNTS})

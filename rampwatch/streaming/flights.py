@@ -10,12 +10,12 @@ from rampwatch.functions.times import on_days
 from rampwatch.model.training import DifficultyModel
 from rampwatch.operators.features import Feeds, Rollups, labelled_flights, model_features
 from rampwatch.operators.flights import describe_flights
-from rampwatch.operators.frames import distinct_days
+from rampwatch.operators.frames import distinct_days, with_match
 from rampwatch.operators.scoring import rank_within_days
-from rampwatch.operators.updates import latest_versions, open_alerts, station_delays
+from rampwatch.operators.updates import open_alerts, station_delays
 from rampwatch.schema import BLENDED, BOOST, CLASS, DAY, DEPARTURE, FLIGHT_KEY, LABEL, PREDICTION, PROBABILITY
 from rampwatch.session import fresh_folder
-from rampwatch.sources.day_tables import BatchLog, Days, DayTable
+from rampwatch.sources.day_tables import Days, DayTable
 from rampwatch.sources.flight_store import FlightStore
 from rampwatch.sources.outputs import OutputFolder
 from rampwatch.streaming.plumbing import for_each_batch
@@ -54,7 +54,7 @@ def keep_daily_delays(updates: DataFrame, outputs: OutputFolder) -> DataStreamWr
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         days = store.merge(batch)
-        table.replace_days(station_delays(describe_flights(store.table.read(days))))
+        table.publish_days(station_delays(describe_flights(store.table.read(days))), days)
 
     return for_each_batch(updates, outputs, DELAY_TABLE, handle)
 
@@ -62,19 +62,17 @@ def keep_daily_delays(updates: DataFrame, outputs: OutputFolder) -> DataStreamWr
 def keep_flight_alerts(updates: DataFrame, standing: StandingFeeds, outputs: OutputFolder) -> DataStreamWriter:
     """Maintain the open alerts: one row per flight whose latest record is difficult by the rules.
 
-    A label needs no other flight, so Spark's state store keeps one record per flight and passes on
-    only those that a batch touches.
+    A label needs no other flight, so only the flights that a batch touches are assessed again.
     """
-    table = DayTable(outputs.spark, outputs.path(ALERT_TABLE))
+    store, table = _own_store(outputs, ALERT_TABLE), DayTable(outputs.spark, outputs.path(ALERT_TABLE))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Once stored, the batch is computed only once and is joined with adaptive execution on.
-        revised = BatchLog(outputs.spark, outputs.path(f"journals/{ALERT_TABLE}")).record(batch, batch_id)
-        days = distinct_days(revised)
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        days = store.merge(batch)
+        revised = with_match(store.table.read(days), batch, FLIGHT_KEY)
         assessed = labelled_flights(replace(standing.feeds, flights=revised), standing.loads(days))
-        table.upsert(open_alerts(assessed), revised, FLIGHT_KEY, days)
+        table.upsert(open_alerts(assessed), batch, FLIGHT_KEY, days)
 
-    return for_each_batch(latest_versions(updates), outputs, ALERT_TABLE, handle)
+    return for_each_batch(updates, outputs, ALERT_TABLE, handle)
 
 
 def ranked_scores(features: DataFrame, model: DifficultyModel) -> DataFrame:
@@ -95,7 +93,7 @@ def keep_model_scores(
     def rescore(days: Days) -> None:
         current = replace(standing.feeds, flights=store.table.read(days))
         features = model_features(current, standing.loads(days), model.scorer.rules)
-        table.replace_days(ranked_scores(features, model))
+        table.publish_days(ranked_scores(features, model), days)
 
     store.start_from(standing.feeds.flights)
     if not table.exists():

@@ -61,7 +61,7 @@ def test_deliveries_can_come_in_any_order_and_twice(spark, odd_dir, outputs):
     assert_matches_sql(store.table.read(), updates_sql.UPSERT_FLIGHT_UPDATES, odd_dir)
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, odd_dir, outputs, monkeypatch):
+def test_a_stop_in_the_middle_of_a_swap_loses_and_hides_nothing(spark, odd_dir, outputs, monkeypatch):
     def lose_a_day_and_stop(stored: DayTable, staged) -> None:
         changed = max(Path(f"{stored.path}.staging").glob(f"*/{DAY}=2024-03-1*")).name
         staged.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{stored.path}/{changed}")
@@ -71,6 +71,7 @@ def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, odd_dir, outputs, m
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DayTable, "replace_days", lose_a_day_and_stop)
         updates.upsert_flight_updates(spark, odd_dir, outputs.root)
+    assert_matches_sql(FlightStore.within(outputs).table.read(), updates_sql.UPSERT_FLIGHT_UPDATES, odd_dir)
     rerun = updates.upsert_flight_updates(spark, odd_dir, outputs.root)
     assert_matches_sql(rerun, updates_sql.UPSERT_FLIGHT_UPDATES, odd_dir)
 
