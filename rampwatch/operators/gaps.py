@@ -18,7 +18,8 @@ def route_history(features: DataFrame) -> DataFrame:
     """
     flights = features.where(f"{DAY} IS NOT NULL").select(*FLIGHT_KEY, *HISTORY_COUNTS).distinct()
     daily = summarise(flights, ROUTE_DAY, **{name: f"sum({name})" for name in HISTORY_COUNTS})
-    before = f"OVER (PARTITION BY {ORIGIN}, {DESTINATION} ORDER BY {DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    route = f"PARTITION BY {ORIGIN}, {DESTINATION} ORDER BY {DAY}"
+    before = f"OVER ({route} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return project(
         derive(daily, **{name: f"sum({name}) {before}" for name in HISTORY_COUNTS}),
         *ROUTE_DAY,

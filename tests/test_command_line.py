@@ -63,7 +63,8 @@ def test_a_second_analysis_replaces_every_output_of_the_first(spark, odd_dir, tm
     assert {path.stem for path in (out / "sql").iterdir()} == {"daily_delay_summary", "destination_transfer_mix"}
     assumptions = read_json_report(out / "cost_benefit.json")["assumptions"]
     assert assumptions["delay_risk_minutes_source"] == "positive_departure_delay"
-    assert assumptions["flights_per_day"]["peak"] == 9 and "ssr_service_animal" in spark.table("flight_features").columns
+    assert assumptions["flights_per_day"]["peak"] == 9
+    assert "ssr_service_animal" in spark.table("flight_features").columns
     assert spark.table("flight_features").where("difficulty_points > 0 AND difficulty_class = 'Easy'").isEmpty()
     assert DifficultyModel.load(spark, str(out / "model")).scorer.rules == DifficultyRules(watch_points=1)
 

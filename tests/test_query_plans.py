@@ -93,4 +93,4 @@ def test_a_hot_flight_key_is_split_in_the_join_with_its_loads(spark, final_plan,
 def test_a_sample_shuffles_only_the_rows_that_it_has_drawn(spark, final_plan, no_automatic_broadcast):
     plan = final_plan(sample_rows(spark.range(5000).selectExpr("array(id, id) AS vector"), 10, seed=1))
     after_drawing, _, before_drawing = plan.partition("BroadcastHashJoin")
-    assert "partitioning(vector" in after_drawing and "partitioning(vector" not in before_drawing
+    assert re.search("Exchange .*vector", after_drawing) and not re.search("Exchange .*vector", before_drawing)
