@@ -56,7 +56,8 @@ def unpack(parcels: Sequence[bytes], dtype: type, column_count: int = 1) -> tupl
     bounds = bounds_of(counts)
 
     columns = np.zeros((column_count, bounds[-1]), dtype=dtype)
-    columns[:, ranges(bounds[plain], counts[plain])] = np.frombuffer(b"".join(copied), dtype).reshape(-1, column_count).T
+    plain_records = np.frombuffer(b"".join(copied), dtype).reshape(-1, column_count)
+    columns[:, ranges(bounds[plain], counts[plain])] = plain_records.T
     decompressor = zstandard.ZstdDecompressor()
     for index in compressed:
         body = memoryview(parcels[index])[_COUNT_BYTES:]

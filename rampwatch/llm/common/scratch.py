@@ -40,7 +40,8 @@ class Scratch:
         name, settings = unused_name(), self.spark.conf
         limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
         writer = rows.write.bucketBy(min(int(settings.get(limit)) for limit in limits), key)
-        writer.saveAsTable(name, "parquet", path=files.absolute(self.spark, files.child(self.folder, name)), **_WIDE_ROWS)
+        path = files.absolute(self.spark, files.child(self.folder, name))
+        writer.saveAsTable(name, "parquet", path=path, **_WIDE_ROWS)
         files.remove_own_folder_at_exit(self.spark, self.folder)
         # Only the catalog can declare buckets. The DataFrame remembers them, so the entry can go at once.
         stored = self.spark.table(name)

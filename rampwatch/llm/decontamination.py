@@ -26,7 +26,7 @@ from rampwatch.llm.common.scratch import Scratch
 from rampwatch.llm.common.words import ALPHANUMERIC, Words
 from rampwatch.llm.common.workers import MEGABYTE, in_blocks, portions, readable_text, ship_library
 from rampwatch.llm.suffix_array import SuffixArray
-from rampwatch.operators.frames import concatenate, derive, project, summarise
+from rampwatch.operators.frames import concatenate, derive, summarise
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 * MEGABYTE
@@ -91,9 +91,13 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
 def _contamination(index: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
     fields = "document {document}, n_words long, matches array<struct<start: long, length: long, item_id: {item}>>"
     found = _search(index, benchmark, block_bytes, partial(_matches_in_shard, window=window), fields)
-    merged = summarise(found, ["document", "n_words"], matches="sort_array(array_distinct(flatten(collect_set(matches))))")
-    counted = project(merged, "document", "n_words", "matches", n_hit=_WORDS_IN_MATCHES)
-    return derive(counted, item_ids="sort_array(array_compact(array_distinct(matches.item_id)))", contaminated="n_hit > 0")
+    of_all_blocks = "sort_array(array_distinct(flatten(collect_set(matches))))"
+    return derive(
+        summarise(found, ["document", "n_words"], matches=of_all_blocks),
+        n_hit=_WORDS_IN_MATCHES,
+        item_ids="sort_array(array_compact(array_distinct(matches.item_id)))",
+        contaminated="size(matches) > 0",
+    )
 
 
 @dataclass(frozen=True)

@@ -13,24 +13,20 @@ is checked exactly by one matrix product, and reports at most one row per set.
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rampwatch.llm.common.arrays import owners
 from rampwatch.llm.common.components import component_roots
 from rampwatch.llm.common.identity import listed_in, not_listed_in
 from rampwatch.llm.common.scratch import Scratch
-from rampwatch.llm.common.skew import split_join
+from rampwatch.llm.common.skew import split_join, with_group_totals
 from rampwatch.llm.common.workers import MEGABYTE
 from rampwatch.llm.shingle_sets import ShingleSets
-from rampwatch.operators.frames import broadcast_if_small, derive, project, summarise
+from rampwatch.llm.tiles import all_links, spanning_links
+from rampwatch.operators.frames import broadcast_if_small, concatenate, derive, project, summarise
 from rampwatch.session import checkpoint, concurrently
 
 SUBSET_SIZE = 2
@@ -38,7 +34,7 @@ SUBSET_SIZE = 2
 _CELL_SHINGLES = 1 << 16
 _LIST_PART_CELLS = 256
 _CLASS_PART_ROWS = 256
-_MATRIX_ENTRIES = 1 << 22
+_NO_FAMILY = "0L"
 
 
 @dataclass(frozen=True)
@@ -49,6 +45,8 @@ class JoinSettings:
     threshold: Fraction = Fraction(3, 4)
     block_bytes: int = 8 * MEGABYTE
     cell_sets: int = 256
+    # With more cells than this, a group is worth connecting before its pairs are listed.
+    crowd_cells: int = 32
     # The first size class that counts as large; chosen by cost unless given.
     boundary: int | None = None
 
@@ -63,82 +61,110 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
 
     A null or wordless text has no shingles and no links. Repeated rows are linked with each other. Rows
     that share only their id are separate documents, and a null id counts as larger than any other.
+
+    Exact copies cost nothing more, but counting the links among n different near copies of one text
+    takes n * n / 2 comparisons, spread over tasks. :func:`drop_near_duplicates` avoids those.
     """
-    return _classify(documents, settings).selectExpr(
-        "document.doc_id", "n_shingles", "root.doc_id AS component_id", "n_links", "node.doc_id AS class_id"
-    )
+    with Scratch(documents.sparkSession) as scratch:
+        sets, cells = _cells(documents, settings, scratch)
+        found = scratch.store(spanning_links(cells, _candidates(cells, settings, scratch), settings.threshold))
+        links = summarise(found, ["node"], links="sum(links)")
+        classes = sets.classes.join(component_roots(found), "node", "left").join(links, "node", "left")
+        results = project(
+            _to_members(sets, classes),
+            doc_id="document.doc_id",
+            n_shingles="n_shingles",
+            component_id="coalesce(root, node, document).doc_id",
+            n_links="coalesce(copies - 1, 0) + coalesce(links, 0)",
+            class_id="coalesce(node, document).doc_id",
+        )
+        return checkpoint(results)
 
 
 def linked_classes(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Every link between different sets, once: ``class_id``, the larger ``other_class_id``, and ``jaccard``."""
     with Scratch(documents.sparkSession) as scratch:
-        sets, tiles = _candidate_tiles(documents, settings, scratch)
-        node = dict(sets.classes.dtypes)["node"]
-        pairs = tiles.mapInArrow(partial(_list_links, settings.threshold), f"node {node}, other {node}, jaccard double")
+        _, cells = _cells(documents, settings, scratch)
+        links = all_links(cells, _candidates(cells, settings, scratch), settings.threshold)
         ends = "least(node, other).doc_id AS class_id", "greatest(node, other).doc_id AS other_class_id"
-        return checkpoint(pairs.selectExpr(*ends, "jaccard"))
+        return checkpoint(links.selectExpr(*ends, "jaccard"))
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row of each component of :func:`similarity_classes`: the one with the smallest id, once."""
-    linked = _classify(documents, settings).where("n_links > 0")
-    rows = summarise(linked, ["document"], leads="bool_and(document = root)", repeats="count(*)")
-    single = not_listed_in(documents, rows.where("NOT leads OR repeats > 1").select("document"))
-    repeated = listed_in(documents, rows.where("leads AND repeats > 1").select("document"))
-    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
-
+    """One row of each component of :func:`similarity_classes`: the one with the smallest id, once.
 
-def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
+    No link has to be counted here. So the sets of a very large group are first tried against one of
+    its cells, and those found to be connected are never compared with each other.
+    """
     with Scratch(documents.sparkSession) as scratch:
-        sets, tiles = _candidate_tiles(documents, settings, scratch)
-        node = dict(sets.classes.dtypes)["node"]
-        schema = f"node {node}, other {node}, links long"
-        found = scratch.store(tiles.mapInArrow(partial(_span_links, settings.threshold), schema))
-        roots, links = component_roots(found), summarise(found, ["node"], links="sum(links)")
-        classes = sets.classes.join(roots, "node", "left").join(links, "node", "left")
-        members = split_join(sets.members, classes, "signature", "block, place", _CLASS_PART_ROWS, "left")
-        results = {
-            "root": "coalesce(root, node, document)",
-            "node": "coalesce(node, document)",
-            "n_links": "coalesce(copies - 1, 0) + coalesce(links, 0)",
-        }
-        return checkpoint(derive(members, **results).select("document", "n_shingles", *results))
-
-
-def _candidate_tiles(documents: DataFrame, settings: JoinSettings, scratch: Scratch) -> tuple[ShingleSets, DataFrame]:
-    """The sets, and a *tile* for each pair of cells that may hold a link: the members of both."""
+        sets, cells = _cells(documents, settings, scratch)
+        known = []
+        if cells.where(f"cell.part >= {settings.crowd_cells}").count():
+            known.append(_connect_crowds(cells, settings, scratch))
+            cells = scratch.store(_bundle(_with_families(sets.linkable, known[0], settings), settings))
+        pairs = _candidates(cells, settings, scratch, has_families=bool(known))
+        roots = component_roots(concatenate([spanning_links(cells, pairs, settings.threshold), *known]))
+        members = _to_members(sets, sets.classes.join(roots, "node", "left")).where("n_shingles > 0")
+        rows = summarise(members, ["document"], leads="bool_and(document = coalesce(root, node))", repeats="count(*)")
+        affected = scratch.store(rows.where("NOT leads OR repeats > 1"))
+        repeated = listed_in(documents, affected.where("leads").select("document"))
+        return not_listed_in(documents, affected.select("document")).union(repeated.dropDuplicates(["doc_id", "text"]))
+
+
+def _cells(documents: DataFrame, settings: JoinSettings, scratch: Scratch) -> tuple[ShingleSets, DataFrame]:
     if not 0 < settings.threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     sets = ShingleSets.of(documents, settings.shingle_words, settings.threshold, scratch, settings.block_bytes)
-    cells = scratch.store(_bundle(sets.linkable, settings))
+    return sets, scratch.store(_bundle(derive(sets.linkable, family=_NO_FAMILY), settings))
+
+
+def _to_members(sets: ShingleSets, classes: DataFrame) -> DataFrame:
+    return split_join(sets.members, classes, "signature", "block, place", _CLASS_PART_ROWS, "left")
+
+
+def _bundle(linkable: DataFrame, settings: JoinSettings) -> DataFrame:
+    """One row per cell. Size classes are so wide that only equal or neighbouring ones can link."""
+    growth, group = float(1 / settings.threshold) + 0.01, ["size_class", "family", "anchor"]
+    keyed = derive(linkable, size_class=f"floor(log({growth}D, size))", anchor="array_min(shingles)")
+    parts = f"ceil(greatest(count(*) / {settings.cell_sets}, sum(size(shingles)) / {_CELL_SHINGLES}))"
+    crowded = summarise(keyed, group, parts=parts).where("parts > 1")
+    dealt = derive(
+        keyed.join(broadcast_if_small(crowded), group, "left"),
+        cell=f"struct({', '.join(group)}, pmod(xxhash64(node), coalesce(parts, 1)) AS part)",
+    )
+    return summarise(dealt, ["cell"], members="sort_array(collect_list(struct(node, copies, size, shingles)))")
+
+
+def _candidates(cells: DataFrame, settings: JoinSettings, scratch: Scratch, has_families: bool = False) -> DataFrame:
+    """The pairs of cells that may hold a link: by subsets among the small, by inverted lists for the large."""
     prefixes = _prefixes(cells, settings.threshold)
     lists = scratch.store(_entries(project(prefixes, "cell", key="explode(prefix)")))
     boundary = choose_boundary(*_costs(prefixes, lists)) if settings.boundary is None else settings.boundary
 
     def among_small() -> DataFrame:
         subsets = scratch.store(_entries(_subsets(prefixes.where(f"cell.size_class < {boundary}"))))
-        return _meet(subsets, subsets, 1)
+        return _meet(subsets, subsets, 1, has_families)
 
     def with_large() -> DataFrame:
         large, partners = (lists.where(f"cell.size_class >= {least}") for least in (boundary, boundary - 1))
-        return _meet(large, partners, SUBSET_SIZE)
+        return _meet(large, partners, SUBSET_SIZE, has_families)
 
-    light, heavy = concurrently(documents.sparkSession, among_small, with_large)
-    tiles = light.union(heavy).join(cells, "cell").join(cells.toDF("other", "other_members"), "other")
-    return sets, project(tiles, "members", "other_members", is_diagonal="cell = other")
+    return concatenate(concurrently(cells.sparkSession, among_small, with_large))
 
 
-def _bundle(linkable: DataFrame, settings: JoinSettings) -> DataFrame:
-    """One row per cell. Size classes are so wide that only equal or neighbouring ones can link."""
-    growth = float(1 / settings.threshold) + 0.01
-    keyed = derive(linkable, size_class=f"floor(log({growth}D, size))", anchor="array_min(shingles)")
-    parts = f"ceil(greatest(count(*) / {settings.cell_sets}, sum(size(shingles)) / {_CELL_SHINGLES}))"
-    crowded = summarise(keyed, ["size_class", "anchor"], parts=parts).where("parts > 1")
-    dealt = derive(
-        keyed.join(broadcast_if_small(crowded), ["size_class", "anchor"], "left"),
-        cell="struct(size_class, anchor, pmod(xxhash64(node), coalesce(parts, 1)) AS part)",
-    )
-    return summarise(dealt, ["cell"], members="sort_array(collect_list(struct(node, copies, size, shingles)))")
+def _connect_crowds(cells: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
+    """Each ``node`` with the least ``other`` that it reaches by way of the first cells of the groups."""
+    first = F.col("cell").withField("part", F.lit(0).cast("long"))
+    spokes = cells.where("cell.part > 0").select("cell", first.alias("other"))
+    pairs = _candidates(cells.where("cell.part = 0"), settings, scratch).union(spokes)
+    return component_roots(spanning_links(cells, pairs, settings.threshold)).toDF("node", "other")
+
+
+def _with_families(linkable: DataFrame, known: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Give the sets of each known component that fills a cell a ``family`` number of their own."""
+    sized = with_group_totals(known, ["other"], "node", sets=("sum", "1"))
+    families = project(sized.where(f"sets >= {settings.cell_sets}"), "node", family="xxhash64(other)")
+    return derive(linkable.join(families, "node", "left"), family=f"coalesce(family, {_NO_FAMILY})")
 
 
 def _prefixes(cells: DataFrame, threshold: Fraction) -> DataFrame:
@@ -179,74 +205,13 @@ def choose_boundary(as_small: Counter, as_large: Counter) -> int:
     return min(classes, key=lambda first: math.fsum((as_small if own < first else as_large)[own] for own in classes))
 
 
-def _meet(probes: DataFrame, entries: DataFrame, hits: int) -> DataFrame:
+def _meet(probes: DataFrame, entries: DataFrame, hits: int, has_families: bool) -> DataFrame:
     """The pairs of ``cell`` and ``other``, which is not after it, that have at least ``hits`` keys in common."""
+    if has_families:
+        # Each list is cut up by family, and a probe never opens the part of its own.
+        parts = probes.join(project(entries, "key", wanted="cell.family").distinct(), "key")
+        probes = derive(parts.where(f"wanted != cell.family OR wanted = {_NO_FAMILY}"), key="xxhash64(key, wanted)")
+        entries = derive(entries, key="xxhash64(key, cell.family)")
     met = split_join(probes, project(entries, "key", other="cell"), "key", "cell", _LIST_PART_CELLS)
     possible = met.where("IF(cell = other, holders > 1, cell > other AND cell.size_class - other.size_class <= 1)")
     return summarise(possible, ["cell", "other"], hits="count(*)").where(F.col("hits") >= hits).drop("hits")
-
-
-class _Tiles:
-    """A batch of tiles. The members of all its cells are numbered in one sequence."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        cells = pa.concat_arrays([batch["members"], batch["other_members"]])
-        self.nodes, copies, sizes, shingles = cells.values.flatten()
-        self.copies, self.sizes = copies.to_numpy(), sizes.to_numpy()
-        self._cell_bounds = cells.offsets.to_numpy()
-        self._shingles, self._set_bounds = shingles.values.to_numpy(), shingles.offsets.to_numpy()
-        self._is_diagonal = batch["is_diagonal"].to_pylist()
-
-    def links(self, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each tile with links: the two members of each, and their similarity."""
-        for tile, is_diagonal in enumerate(self._is_diagonal):
-            other = tile if is_diagonal else tile + len(self._is_diagonal)
-            left, right = (np.arange(*self._cell_bounds[cell : cell + 2]) for cell in (tile, other))
-            shared = self._intersections(left, right)
-            unions = self.sizes[left, None] + self.sizes[right] - shared
-            linked = shared * threshold.denominator >= unions * threshold.numerator
-            rows, columns = np.nonzero(np.triu(linked, 1) if is_diagonal else linked)
-            if len(rows):
-                yield left[rows], right[columns], shared[rows, columns] / unions[rows, columns]
-
-    def _intersections(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        bounds = [self._set_bounds[members[0] : members[-1] + 2] for members in (left, right)]
-        common = np.intersect1d(*(self._shingles[own[0] : own[-1]] for own in bounds))
-        shared, step = np.zeros((len(left), len(right)), dtype=np.int64), _MATRIX_ENTRIES // max(len(left), len(right))
-        for start in range(0, len(common), step):
-            first, second = (self._incidence(own, common[start : start + step]) for own in bounds)
-            shared += (first @ second.T).astype(np.int64)
-        return shared
-
-    def _incidence(self, bounds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        shingles = self._shingles[bounds[0] : bounds[-1]]
-        columns = np.searchsorted(wanted, shingles)
-        found = wanted.take(columns, mode="clip") == shingles
-        matrix = np.zeros((len(bounds) - 1, len(wanted)), dtype=np.float32)
-        matrix[owners(bounds)[found], columns[found]] = 1
-        return matrix
-
-
-def _list_links(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tiles in map(_Tiles, batches):
-        for left, right, jaccard in tiles.links(threshold):
-            yield pa.record_batch({"node": tiles.nodes.take(left), "other": tiles.nodes.take(right), "jaccard": jaccard})
-
-
-def _span_links(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each linked member of a tile: the first member that it reaches there, and the rows that it links to."""
-    for tiles in map(_Tiles, batches):
-        if found := [_span(left, right, tiles.copies) for left, right, _ in tiles.links(threshold)]:
-            members, firsts, links = np.concatenate(found, axis=1)
-            yield pa.record_batch({"node": tiles.nodes.take(members), "other": tiles.nodes.take(firsts), "links": links})
-
-
-def _span(left: np.ndarray, right: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    members, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    other_ends = np.roll(ends, len(left))
-    links, labels = np.zeros(len(members), dtype=np.int64), np.arange(len(members))
-    np.add.at(links, ends, copies[members[other_ends]])
-    while (labels[ends] != labels[other_ends]).any():
-        np.minimum.at(labels, ends, labels[other_ends])
-        labels = labels[labels]
-    return np.stack([members, members[labels], links])

@@ -58,7 +58,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = derive(_texts(spark, data_dir), held_out=_EVERY_SEVENTH)
     model = LanguageModel.fit(documents.where("NOT held_out"))
     scored = derive(score_texts(documents, model), train_tokens=f"{model.train_tokens}L")
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def write_shards(documents: DataFrame, path: str, shards: int) -> None:
     name = unused_name()
     placed = _place(documents, "struct(*)", shards).select(F.struct("shard", "slot").alias(name), "load.*")
     rows = placed.withColumns({"shard": placed[name]["shard"], "slot": placed[name]["slot"]}).drop(name)
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    rows.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _place(documents: DataFrame, load: str, shards: int) -> DataFrame:

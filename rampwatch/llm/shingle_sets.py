@@ -42,7 +42,9 @@ class ShingleSets:
     linkable: DataFrame  # node, copies, size, and the shingles that others hold too, rarest first
 
     @classmethod
-    def of(cls, documents: DataFrame, width: int, threshold: Fraction, scratch: Scratch, block_bytes: int) -> "ShingleSets":
+    def of(
+        cls, documents: DataFrame, width: int, threshold: Fraction, scratch: Scratch, block_bytes: int
+    ) -> "ShingleSets":
         """Shingle the documents. No text is shuffled, and of each shingle only a few bytes."""
         with Scratch(documents.sparkSession) as passing:
             fields = "texts array<string>, sizes array<long>, signatures array<binary>"
@@ -56,7 +58,8 @@ class ShingleSets:
 
             told = concatenate([blocks.ask(_add_up), classes.select("home.*", "node", "copies")])
             schema = f"node {dict(classes.dtypes)['node']}, copies long, size long, shingles array<long>"
-            linkable = scratch.store(blocks.complete(told, partial(_keep_shared, width, threshold, blocks.buckets), schema))
+            keep_shared = partial(_keep_shared, width, threshold, blocks.buckets)
+            linkable = scratch.store(blocks.complete(told, keep_shared, schema))
         return cls(members, classes.drop("home"), linkable)
 
 
@@ -99,7 +102,9 @@ def _add_up(asked: list[bytes]) -> list[bytes]:
     return parcels.pack(totals, parcel_bounds)
 
 
-def _keep_shared(width: int, threshold: Fraction, bucket_count: int, block: dict[str, pa.Array], told: pa.Table) -> pa.Table:
+def _keep_shared(
+    width: int, threshold: Fraction, bucket_count: int, block: dict[str, pa.Array], told: pa.Table
+) -> pa.Table:
     """The linkable ones of the classes that have their home in this block."""
     shingles, holders = _postings(block["texts"], width)
     runs = run_bounds(shingles)

@@ -65,7 +65,7 @@ class SubsequenceKernel:
         """The normalised kernel between each word and each landmark."""
         features = self.features(landmarks)
         columns, known, known_values = (part[np.argsort(features[1])] for part in features)
-        rows = []
+        gram = np.empty((len(words), len(landmarks)), dtype=np.float32)
         for first in range(0, len(words), _GRAM_ROWS_AT_ONCE):
             some = words[first : first + _GRAM_ROWS_AT_ONCE]
             holders, subsequences, values = self.features(some)
@@ -74,8 +74,9 @@ class SubsequenceKernel:
             matches = ranges(low, shared)
             cells = np.repeat(holders, shared) * len(landmarks) + columns[matches]
             products = np.repeat(values, shared) * known_values[matches]
-            rows.append(np.bincount(cells, products, len(some) * len(landmarks)).reshape(len(some), -1).astype(np.float32))
-        return np.concatenate(rows)
+            rows = gram[first : first + len(some)]
+            rows[:] = np.bincount(cells, products, rows.size).reshape(rows.shape)
+        return gram
 
 
 @dataclass(frozen=True)

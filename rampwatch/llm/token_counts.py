@@ -28,7 +28,8 @@ def count_tokens(documents: DataFrame, model: SentencePieceProcessor, block_byte
     Null and empty texts count 0, and long ones are counted whole. Strings such as ``<s>`` are plain
     text. Repeated rows and null ids are counted like any other; no rows give no rows.
     """
-    fields, scratch = "sizes array<long>, bounds array<long>, frequencies array<binary>", Scratch(documents.sparkSession)
+    fields = "sizes array<long>, bounds array<long>, frequencies array<binary>"
+    scratch = Scratch(documents.sparkSession)
     blocks = Blocks.of(documents, F.col("doc_id"), _note_frequencies, fields, scratch, block_bytes)
     counted = blocks.ask(partial(_count_bucket, model))
     schema = StructType().add("doc_id", documents.schema["doc_id"].dataType)

@@ -33,6 +33,7 @@ _STEM_LETTERS = (4, 5, 6, 7)
 _BLAMED_SENTENCES = 4
 _SUSPICION_WEIGHT = 0.25
 _FALSE_PROOF_CHANCE = 0.05
+_TOXIC_PER_CLEAN = 10
 # Each insult is also taught with an unknown letter inserted, at this share of its own weight.
 _INSERTED_LETTER, _INSERTION_WEIGHT, _MAX_INSERTIONS = "\N{REPLACEMENT CHARACTER}", 0.03, 12
 _MAX_CLEAN_WEIGHT = 100
@@ -155,7 +156,8 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, settings: TrainingSettings) ->
     prior = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
     suspicion = _suspicion(sentences.spellings, in_toxic, in_clean, prior)
     # A word is proven if it is hardly ever in a clean text, and in more toxic ones than any word would be by chance.
-    is_proven = (10 * in_clean - in_toxic) * np.log(prior) > np.log1p(np.count_nonzero(in_toxic > 1) / _FALSE_PROOF_CHANCE)
+    surprise = -np.log(prior) * (in_toxic - _TOXIC_PER_CLEAN * in_clean)
+    is_proven = surprise > np.log1p(np.count_nonzero(in_toxic > 1) / _FALSE_PROOF_CHANCE)
     margins = np.zeros(len(suspicion))
     clean_words = _largest(in_clean, np.flatnonzero(in_clean), settings.hard_words)
     for done in range(settings.passes):
@@ -167,7 +169,7 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, settings: TrainingSettings) ->
         votes = np.bincount(blamed, minlength=len(margins))
         insults = _largest(votes, blamed, settings.landmarks // 2)
         weights = votes[insults], np.minimum(in_clean[clean_words], _MAX_CLEAN_WEIGHT)
-        machine = _fit_words(sentences.spellings.take(insults), sentences.spellings.take(clean_words), *weights, settings)
+        machine = _fit_words(*map(sentences.spellings.take, (insults, clean_words)), *weights, settings)
     return machine
 
 
@@ -185,7 +187,8 @@ def _suspicion(spellings: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray,
     """The log-odds that a text with the word is toxic, plus those of its most telling stem."""
 
     def log_odds(groups: np.ndarray) -> np.ndarray:
-        return np.log((np.bincount(groups, in_toxic) + 2 * prior) / (np.bincount(groups, in_clean) + 2 - 2 * prior))[groups]
+        toxic, clean = np.bincount(groups, in_toxic), np.bincount(groups, in_clean)
+        return np.log((toxic + 2 * prior) / (clean + 2 * (1 - prior)))[groups]
 
     stems = (pc.utf8_slice_codeunits(spellings, 0, size).dictionary_encode().indices for size in _STEM_LETTERS)
     return log_odds(np.arange(len(spellings))) + np.max([log_odds(stem.to_numpy()) for stem in stems], axis=0)
@@ -218,4 +221,5 @@ def _fit_words(
     words = pa.concat_arrays([insults, pa.array(list(disguised), pa.string()), clean])
     signs = np.repeat([1.0, -1.0], [len(words) - len(clean), len(clean)])
     costs = settings.cost * np.concatenate([votes, list(disguised.values()), clean_weights])
-    return KernelMachine.fit(settings.kernel, words, signs, costs, pa.concat_arrays([insults, clean])[: settings.landmarks])
+    landmarks = pa.concat_arrays([insults, clean])[: settings.landmarks]
+    return KernelMachine.fit(settings.kernel, words, signs, costs, landmarks)

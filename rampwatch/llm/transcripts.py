@@ -48,9 +48,8 @@ class TranscriptModel:
         Feature values that occur once, or are not among the ``max_observations`` most frequent, are
         counted together and stand for unseen ones. Lines without a label are skipped.
         """
-        lines = project(_observe(labelled, "lines", "seen"), "labels", "seen").selectExpr(
-            "posexplode(transform(seen, (own, at) -> struct(own, get(labels, at) AS label, get(labels, at - 1) AS prior)))"
-        )
+        line = "struct(own, get(labels, at) AS label, get(labels, at - 1) AS prior)"
+        lines = _observe(labelled, "lines", "seen").selectExpr(f"posexplode(transform(seen, (own, at) -> {line}))")
         lines = lines.selectExpr("pos", "col.*").where("label.role IS NOT NULL")
         roles = sorted(row[0] for row in lines.select("label.role").distinct().take(max_roles + 1)) or [UNKNOWN_ROLE]
         if len(roles) > max_roles:

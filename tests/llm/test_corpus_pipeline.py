@@ -24,7 +24,8 @@ def data_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     documents = with_clashing_columns(frame(spark, sum(PLANTED.values(), CLEAN), DOCUMENTS))
     documents.write.parquet(str(folder / "documents.parquet"))
-    frame(spark, [(1, LEAK), (None, None)], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = frame(spark, [(1, LEAK), (None, None)], "item_id long, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

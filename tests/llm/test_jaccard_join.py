@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from rampwatch.llm import jaccard_join
 from rampwatch.llm.common.components import component_roots
 from rampwatch.llm.common.skew import split_join, with_group_totals
 from rampwatch.llm.jaccard_join import (
@@ -91,6 +92,23 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), stay)
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    check, tiles = jaccard_join.spanning_links, []
+
+    def counting(cells, pairs, threshold):
+        tiles.append(pairs.count())
+        return check(cells, pairs, threshold)
+
+    monkeypatch.setattr(jaccard_join, "spanning_links", counting)
+    rows, settings = near_copies(), JoinSettings(cell_sets=4, crowd_cells=4)
+    leaders = {row[2] for row in joined_plainly(rows, settings)}
+    crowd = [(10_000 + number, f"{' '.join(words(50, 900))} copy{number}") for number in range(3000)]
+    kept = drop_near_duplicates(frame(spark, rows + crowd), settings)
+    assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in (*leaders, 10_000)])
+    # The crowd's 750 cells alone would make 280,000 pairs.
+    assert sum(tiles) < 3000
+
+
 def test_no_documents(no_documents):
     assert rows_of(similarity_classes(no_documents)) == []
 

@@ -75,7 +75,7 @@ def test_the_path_is_the_likeliest_of_all():
     draw = np.random.default_rng(1)
     values = [f"{feature}{value}" for feature in range(5) for value in "ab"]
     model = TranscriptModel(["one"], draw.normal(size=(4, 3)), values, draw.normal(size=(15, 3)))
-    logs = [[[f"{feature}{draw.choice(['a', 'b'])}" for feature in range(5)] for _ in range(size)] for size in (3, 0, 6, 1, 6)]
+    logs = [np.take(values, np.arange(0, 10, 2) + draw.integers(0, 2, (size, 5))).tolist() for size in (3, 0, 6, 1, 6)]
 
     def likelihood(log: list, path: tuple) -> float:
         emitted = sum(model.emissions[values.index(seen), state] for line, state in zip(log, path) for seen in line)
