@@ -19,15 +19,15 @@ _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     """The manifest of a corpus: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for every row.
 
-    A document's size is its UTF-8 bytes plus one for a separator; a null text has size 1 and no
-    checksum. Shards count from 0, and slots from 0 within each shard, without gaps. The order is by
+    A document's size is its UTF-8 bytes plus one for a separator; a null text is measured like an
+    empty one. Shards count from 0, and slots from 0 within each shard, without gaps. The order is by
     a hash of the text and then by id, which mixes the sources and makes equal texts neighbours.
 
     A cut is moved so as not to part equal texts, unless together they outweigh the largest document.
     So no shard differs from the mean by more than that document's size, however many copies there
     are. Repeated rows and null ids each get their own slot. Shards stay empty if documents are too few.
     """
-    placed = _place(documents, "struct(doc_id, crc32(CAST(text AS BINARY)) AS text_crc32)", shards)
+    placed = _place(documents, "struct(doc_id, crc32(CAST(coalesce(text, '') AS BINARY)) AS text_crc32)", shards)
     return placed.select("load.doc_id", "size", "load.text_crc32", "shard", "slot")
 
 

@@ -25,7 +25,7 @@ def assert_balanced(placed: list[tuple], shards: int) -> None:
 def test_odd_rows_are_all_placed_with_their_size_and_checksum(odd_frame, many_slices):
     placed = rows_of(assign_shards(odd_frame, 16))
     expected = [
-        (doc_id, 1, None) if text is None else (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()))
+        (doc_id, 1, 0) if text is None else (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()))
         for doc_id, text in odd_documents()
     ]
     assert_same_rows([row[:3] for row in placed], expected)
