@@ -20,8 +20,9 @@ from rampwatch.operators.splits import Fold
 from rampwatch.schema import LABEL
 from rampwatch.session import concurrently
 
-# A light ridge penalty keeps coefficients finite although several features nearly repeat each other.
-LOGISTIC_PENALTY = 0.01
+# The ridge penalty keeps coefficients finite although several features nearly repeat each other.
+# A lighter one ranks unseen flights much worse once the training days hold a few extreme values.
+LOGISTIC_PENALTY = 0.1
 LOGISTIC_TOLERANCE = 1e-5
 
 

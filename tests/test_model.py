@@ -201,7 +201,7 @@ def test_logistic_weights_are_the_optimum_even_with_extreme_values(analysis, mod
     optimum = brute_force.ridge_logistic(scaled.to_numpy(), labels.to_numpy(), alternatives.LOGISTIC_PENALTY)
     assert weights["coefficient"].tolist() == pytest.approx(optimum, abs=0.01)
     area = brute_force.roc_auc(holdout_labels, scaled_holdout @ weights["coefficient"])
-    assert weights["holdout_roc_auc"].tolist() == pytest.approx([area] * 61)
+    assert weights["holdout_roc_auc"].tolist() == pytest.approx([area] * 61) and area >= 0.75
 
 
 def test_the_logistic_model_separates_flights_that_it_has_not_seen(spark):
