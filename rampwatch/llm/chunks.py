@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from rampwatch.llm.common import parcels
 from rampwatch.llm.common.arrays import as_binaries, bounds_of, bytes_of
 from rampwatch.llm.common.words import hash_spans
-from rampwatch.llm.common.workers import even_slices
+from rampwatch.llm.common.workers import MEGABYTE, even_slices
 from rampwatch.sources import files
 
 MARKER = "▁"
@@ -72,6 +72,12 @@ class BlockChunks:
 
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and each text's bounds among them. An empty text has none."""
+    parts = [_split(texts[part]) for part in even_slices(pc.binary_length(texts).to_numpy(), MEGABYTE)]
+    chunks, counts = zip(*parts)
+    return pa.concat_arrays(chunks), bounds_of(np.concatenate(counts))
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = bytes_of(pc.replace_substring(texts, MARKER, " "))
     openings = bounds[:-1][np.diff(bounds) > 0]
     is_space = data == ord(" ")
@@ -83,8 +89,8 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts_before = np.searchsorted(cuts, openings)
     starts = np.insert(cuts - np.arange(len(cuts)), cuts_before, openings - cuts_before)
     content = data[~opens_chunk]
-    text_bounds = np.searchsorted(cuts, bounds) + bounds_of(np.diff(bounds) > 0)
-    return as_binaries(content, np.append(starts, len(content))), text_bounds
+    counts = np.diff(np.searchsorted(cuts, bounds)) + (np.diff(bounds) > 0)
+    return as_binaries(content, np.append(starts, len(content))).cast(pa.binary()), counts
 
 
 def read_questions(asked: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rampwatch.llm.common.arrays import as_lists
 from rampwatch.llm.common.scratch import Scratch
-from rampwatch.llm.common.workers import MEGABYTE, in_blocks, portions, readable_text, ship_library
+from rampwatch.llm.common.workers import MEGABYTE, in_blocks, portions, readable_text, return_freed_memory, ship_library
 
 BLOCK_BYTES = 16 * MEGABYTE
 
@@ -57,6 +57,7 @@ class Blocks:
 
         def describe_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, rows in enumerate(in_blocks(batches, block_bytes)):
+                return_freed_memory()
                 found = describe(rows["text"], buckets)
                 questions = pa.StructArray.from_arrays(
                     [pa.array(found.buckets), pa.array(found.parcels, pa.binary())], ["bucket", "parcel"]
@@ -86,6 +87,7 @@ class Blocks:
         """The rows that ``finish`` makes of each block's ids and content and of its answers, sorted by bucket."""
 
         def finish_block(stored: pa.Table, answered: pa.Table) -> pa.Table:
+            return_freed_memory()
             content = {name: stored[name][0].values for name in stored.column_names if name != "block"}
             return finish(content, answered.sort_by("bucket"))
 

@@ -45,6 +45,11 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def return_freed_memory() -> None:
+    """Make Arrow hand back what it has freed. It would keep that for itself, and NumPy cannot reuse it."""
+    pa.default_memory_pool().release_unused()
+
+
 def readable_text() -> Column:
     """The ``text`` column as workers get it: empty instead of null, and with broken UTF-8 replaced."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")

@@ -1,5 +1,6 @@
 """SentencePiece encoding through a table of distinct chunks, and decoding."""
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 
@@ -15,9 +16,10 @@ from rampwatch.llm.common import parcels
 from rampwatch.llm.common.arrays import as_lists, bounds_of, ranges
 from rampwatch.llm.common.blocks import BLOCK_BYTES, Blocks, Description
 from rampwatch.llm.common.scratch import Scratch
-from rampwatch.llm.common.workers import even_slices, ship_library
+from rampwatch.llm.common.workers import even_slices, return_freed_memory, ship_library
 
 _CHUNKS_AT_ONCE = 1 << 17
+_IDS_AT_ONCE = 1 << 18
 
 
 def encode_texts(documents: DataFrame, model: SentencePieceProcessor, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -45,10 +47,13 @@ def decode_ids(encoded: DataFrame, model: SentencePieceProcessor) -> DataFrame:
     ship_library(encoded.sparkSession)
 
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([model.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in lists], pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return_freed_memory()
+        for lists in batches:
+            for part in even_slices(lists.value_lengths().to_numpy(), _IDS_AT_ONCE):
+                yield pa.array([model.decode(ids.values.to_numpy()) for ids in lists[part]], pa.string())
 
-    return encoded.withColumn("decoded", decode(F.col("ids").cast("array<int>")))
+    return encoded.withColumn("decoded", decode(F.expr("coalesce(CAST(ids AS ARRAY<INT>), array())")))
 
 
 def _note_positions(texts: pa.Array, bucket_count: int) -> Description:
