@@ -8,14 +8,14 @@ their input unchanged, whatever further columns it has, and an empty input gives
 from pyspark.sql import DataFrame, SparkSession
 
 from rampwatch.llm.chunks import load_model
+from rampwatch.llm.common.identity import identity
 from rampwatch.llm.common.scratch import Scratch
 from rampwatch.llm.decontamination import drop_contaminated
-from rampwatch.llm.encoding import encode_texts
+from rampwatch.llm.encoding import decode_ids, encode_texts
 from rampwatch.llm.jaccard_join import drop_near_duplicates
 from rampwatch.llm.language_id import LanguageDictionaries, drop_unidentified
 from rampwatch.llm.quality import drop_low_quality
 from rampwatch.llm.queries import read_table
-from rampwatch.operators.frames import derive
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,15 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's ``doc_id``, SentencePiece ``ids`` and their number. Null and empty texts have none."""
-    return derive(encode_texts(docs, load_model(spark)), n_tokens="CAST(size(ids) AS LONG)")
+    """Every row's ``doc_id``, SentencePiece ``ids`` and their number, and whether decoding restores its text.
+
+    Null and empty texts have no ids, and only the empty one counts as restored.
+    """
+    model = load_model(spark)
+    encoded = encode_texts(docs.select(identity().alias("doc_id"), "text"), model)
+    return decode_ids(encoded, model).selectExpr(
+        "doc_id.doc_id", "ids", "bigint(size(ids)) AS n_tokens", "xxhash64(decoded) = doc_id.text_hash AS restored"
+    )
 
 
 STAGES = [
