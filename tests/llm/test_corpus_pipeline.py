@@ -40,7 +40,14 @@ def test_a_stage_drops_only_its_own_cases(spark, data_dir, name, stage):
 def test_the_clean_documents_come_out_encoded(spark, data_dir):
     model = load_model(spark)
     encoded = ((doc_id, model.encode(text)) for doc_id, text, _ in CLEAN)
-    assert_same_rows(corpus_pipeline.run(spark, data_dir), [(doc_id, ids, len(ids)) for doc_id, ids in encoded])
+    expected = [(doc_id, ids, len(ids), True) for doc_id, ids in encoded]
+    assert_same_rows(corpus_pipeline.run(spark, data_dir), expected)
+
+
+def test_the_last_stage_says_which_texts_decoding_would_change(spark, data_dir):
+    documents = with_clashing_columns(frame(spark, [(1, None), (2, ""), (2, ""), (None, "a▁b")]))
+    encoded = corpus_pipeline.encode(spark, documents, data_dir).drop("ids")
+    assert_same_rows(encoded, [(1, 0, False), (2, 0, True), (2, 0, True), (None, 2, False)])
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
