@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampwatch.llm.common.arrays import as_binaries, bounds_of, bytes_of
+from rampwatch.llm.common.skew import draw_per_group
 from rampwatch.llm.common.words import Words, byte_class
 from rampwatch.llm.common.workers import MEGABYTE, TextMeasure, measure_texts, readable_text, with_fields
 from rampwatch.operators.frames import derive
@@ -51,12 +52,8 @@ class LanguageDictionaries:
         texts = labelled.select(F.col("lang").cast("string"), readable_text()).where("lang IS NOT NULL")
         start = f"1 + pmod(xxhash64(text), greatest(length(text) - {EXCERPT_CHARACTERS - 1}, 1))"
         cut = derive(texts, text=f"substring(text, CAST({start} AS INT), {EXCERPT_CHARACTERS})")
-        # Spark applies this limit within each partition first, so a dominant language is not gathered in one task.
-        ranked = derive(
-            cut.where(F.col("text").rlike(r"\p{L}")).distinct(),
-            draw="row_number() OVER (PARTITION BY lang ORDER BY xxhash64(text), text)",
-        )
-        drawn = ranked.where(f"draw <= {excerpts}").limit(excerpts * max_languages + 1).toArrow()
+        chosen = draw_per_group(cut.where(F.col("text").rlike(r"\p{L}")), "lang", "text", excerpts)
+        drawn = chosen.limit(excerpts * max_languages + 1).toArrow()
         languages = sorted(drawn["lang"].unique().to_pylist())
         if len(languages) > max_languages:
             raise ValueError(f"The labels name more than {max_languages} languages.")
