@@ -71,6 +71,11 @@ class Blocks:
         schema = StructType([StructField("ids", ArrayType(texts.schema["id"].dataType)), *StructType.fromDDL(fields)])
         return cls(scratch.store_bucketed(texts.mapInArrow(describe_blocks, schema), "block"), buckets)
 
+    def per_document(self, fields: str) -> StructType:
+        """The schema of results with each document's stored id as ``doc_id``, followed by ``fields``."""
+        doc_id = StructField("doc_id", self.table.schema["ids"].dataType.elementType)
+        return StructType([doc_id, *StructType.fromDDL(fields)])
+
     def ask(self, answer: Callable[[list[bytes]], list[bytes]]) -> DataFrame:
         """Give ``answer`` all parcels of a bucket; it returns one for each. Columns: block, bucket, parcel."""
 

@@ -111,7 +111,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, replacing any column of that name."""
     name = unused_name()
     extended = rows.withColumn(name, struct)
-    return extended.withColumns({field: extended[name][field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: extended[name][field] for field in fields}).drop(name)
 
 
 def unused_name() -> str:

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from rampwatch.llm.chunks import BlockChunks, read_questions, segment
@@ -35,8 +34,7 @@ def encode_texts(documents: DataFrame, model: SentencePieceProcessor, block_byte
     fields, scratch = "bounds array<long>, slots array<binary>", Scratch(documents.sparkSession)
     blocks = Blocks.of(documents, F.col("doc_id"), _note_positions, fields, scratch, block_bytes)
     segmented = blocks.ask(partial(_segment_bucket, model))
-    schema = StructType().add("doc_id", documents.schema["doc_id"].dataType).add(*StructType.fromDDL("ids array<int>"))
-    return blocks.complete(segmented, _join_by_position, schema)
+    return blocks.complete(segmented, _join_by_position, blocks.per_document("ids array<int>"))
 
 
 def decode_ids(encoded: DataFrame, model: SentencePieceProcessor) -> DataFrame:

@@ -7,7 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from rampwatch.llm.chunks import BlockChunks, read_questions, segment
@@ -32,8 +31,7 @@ def count_tokens(documents: DataFrame, model: SentencePieceProcessor, block_byte
     scratch = Scratch(documents.sparkSession)
     blocks = Blocks.of(documents, F.col("doc_id"), _note_frequencies, fields, scratch, block_bytes)
     counted = blocks.ask(partial(_count_bucket, model))
-    schema = StructType().add("doc_id", documents.schema["doc_id"].dataType)
-    return blocks.complete(counted, _sum_pieces, schema.add("n_bytes", "long").add("n_tokens", "long"))
+    return blocks.complete(counted, _sum_pieces, blocks.per_document("n_bytes long, n_tokens long"))
 
 
 def _note_frequencies(texts: pa.Array, bucket_count: int) -> Description:
