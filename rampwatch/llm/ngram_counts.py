@@ -8,7 +8,7 @@ Records are stacks of columns: the word numbers, then the values.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rampwatch.llm.common import parcels
 from rampwatch.llm.common.arrays import bounds_of, changes, mix, ranges, sort_hashes
-from rampwatch.llm.common.words import Words, roll
+from rampwatch.llm.common.words import Words, in_parts, roll
 from rampwatch.llm.common.workers import in_blocks, portions, readable_text, ship_library
 from rampwatch.llm.hash_arrays import HashArrays, MappedArrays, file_count
 from rampwatch.sources import files
@@ -70,13 +70,12 @@ def count_ngrams(documents: DataFrame, order: int, folder: str, bucket_bytes: in
 
     vocabulary = table("words", 2, whole_hashes=True)
     counted = texts.mapInArrow(partial(_count_words, buckets, bucket_bytes), _PARCELS)
-    _by_file(counted, vocabulary).mapInArrow(partial(_store_words, vocabulary), _PARCELS).count()
+    _store(counted, vocabulary, _store_words).count()
 
     levels = [table(f"{length}-grams", VALUES if length < order else 1) for length in range(1, order + 1)]
     counted = texts.mapInArrow(partial(_count_longest, vocabulary.within_reach(spark), order, bucket_bytes), _PARCELS)
     for length in range(order, 0, -1):
-        level = levels[length - 1]
-        counted = _by_file(counted, level).mapInArrow(partial(_store_level, level, length), _PARCELS)
+        counted = _store(counted, levels[length - 1], partial(_store_level, length))
     counted.count()
     return [vocabulary, *levels]
 
@@ -86,27 +85,32 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], _END_HASH), bounds_of(words.counts() + 1)
 
 
-def _by_file(counted: DataFrame, table: HashArrays) -> DataFrame:
-    """One partition per file, in bucket order, with at least an empty parcel for every bucket."""
+def _store(counted: DataFrame, table: HashArrays, handle: Callable) -> DataFrame:
+    """Shuffle parcels to one task per file, and give the parcels that ``handle`` sends on as it writes.
+
+    It is called for every bucket, even an empty one, with the table, its writer, the bucket and its parcels.
+    """
     (nothing,) = parcels.pack(np.empty(0, np.int64), [0, 0])
     complete = counted.union(counted.sparkSession.range(table.buckets).select("id", F.lit(nothing)))
     file = (F.col("bucket") % table.files).cast("int")
-    return complete.repartitionById(table.files, file).sortWithinPartitions("bucket")
+    by_file = complete.repartitionById(table.files, file).sortWithinPartitions("bucket")
+    return by_file.mapInArrow(partial(_write_files, table, handle), _PARCELS)
 
 
-def _files(table: HashArrays, batches: Iterable[pa.RecordBatch], columns: int) -> Iterator[tuple[int, Iterator]]:
-    """The files in a partition of :func:`_by_file`, each with its buckets' numbers and records."""
+def _write_files(table: HashArrays, handle: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = ((bucket.as_py(), parcel) for batch in batches for bucket, parcel in zip(*batch.columns))
-    buckets = (
-        (bucket, parcels.unpack([parcel.as_py() for _, parcel in own], np.int64, columns)[0])
-        for bucket, own in groupby(rows, itemgetter(0))
-    )
-    return groupby(buckets, lambda bucket: bucket[0] % table.files)
+    for file, of_file in groupby(rows, lambda row: row[0] % table.files):
+        with table.writing(file) as add_bucket:
+            for bucket, own in groupby(of_file, itemgetter(0)):
+                yield from handle(table, add_bucket, bucket, [parcel.as_py() for _, parcel in own])
 
 
 def _send(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    order, receivers, bounds = parcels.deal(hashes, buckets)
-    packed = parcels.pack(records.take(order, axis=1), bounds)
+    """Deal records into parcels. Sorted by their first column, they compress much better."""
+    spare_bits = 64 - int(records[0].view(np.uint64).max(initial=1)).bit_length()
+    _, by_first = sort_hashes(records[0].view(np.uint64) << spare_bits)
+    order, receivers, bounds = parcels.deal(hashes[by_first], buckets)
+    packed = parcels.pack(records.take(by_first[order], axis=1), bounds)
     return pa.record_batch({"bucket": receivers, "parcel": pa.array(packed, pa.binary())})
 
 
@@ -127,44 +131,46 @@ def _merge_ngrams(records: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
 
 def _count_words(buckets: int, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, 2 * block_bytes):
-        hashes, counts = np.unique(_token_hashes(block["text"])[0], return_counts=True)
+        tokens = np.concatenate([_token_hashes(texts)[0] for texts in in_parts(block["text"])])
+        hashes, counts = np.unique(tokens, return_counts=True)
         yield _send(np.stack([hashes.view(np.int64), counts]), hashes, buckets)
 
 
-def _store_words(table: HashArrays, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _store_words(table: HashArrays, add_bucket: Callable, bucket: int, received: list[bytes]) -> list[pa.RecordBatch]:
     """Store each word's count and number. Frequent words get small numbers, which compress well."""
-    for file, buckets in _files(table, batches, 2):
-        with table.writing(file) as add_bucket:
-            for bucket, records in buckets:
-                (_, counts), hashes = _merge(records, records[0].view(np.uint64), 1)
-                ranks = np.argsort(np.argsort(-counts, kind="stable"))
-                add_bucket(hashes, np.stack([counts, START + 1 + ranks * table.buckets + bucket]))
-    return iter(())
+    records, _ = parcels.unpack(received, np.int64, 2)
+    (_, counts), hashes = _merge(records, records[0].view(np.uint64), 1)
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    add_bucket(hashes, np.stack([counts, START + 1 + ranks * table.buckets + bucket]))
+    return []
 
 
 def _count_longest(
     vocabulary: HashArrays, order: int, block_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     words = MappedArrays(vocabulary)
-    for block in in_blocks(batches, block_bytes):
-        tokens = Tokens.of(block["text"], words, order - 1)
-        records = np.ones((order + 1, len(tokens.places)), dtype=np.int64)
-        for column in range(order):
-            records[column] = tokens.numbers[tokens.places + (column + 1 - order)]
-        yield _send(*_merge_ngrams(records, order), vocabulary.buckets)
 
+    def occurrences(texts: pa.Array) -> np.ndarray:
+        tokens = Tokens.of(texts, words, order - 1)
+        columns = [tokens.numbers[tokens.places - back] for back in reversed(range(order))]
+        return np.stack([*columns, np.ones_like(tokens.places)])
+
+    def count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _merge_ngrams(np.concatenate(list(map(occurrences, in_parts(texts))), axis=1), order)
 
-def _store_level(table: HashArrays, length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_send(*count(block["text"]), vocabulary.buckets) for block in in_blocks(batches, block_bytes))
+
+
+def _store_level(
+    length: int, table: HashArrays, add_bucket: Callable, _bucket: int, received: list[bytes]
+) -> Iterator[pa.RecordBatch]:
     """Store the n-grams of one length, and send on what they add to the next shorter ones."""
-    for file, buckets in _files(table, batches, length + table.width):
-        with table.writing(file) as add_bucket:
-            for _, records in buckets:
-                records, hashes = _merge_ngrams(records, length)
-                add_bucket(hashes, records[length:])
-                if length > 1:
-                    records = _shorten(records[:length], records[length], is_longest=table.width < VALUES)
-                    records, hashes = _merge_ngrams(records, length - 1)
-                    yield _send(records, hashes, table.buckets)
+    records, hashes = _merge_ngrams(parcels.unpack(received, np.int64, length + table.width)[0], length)
+    add_bucket(hashes, records[length:])
+    if length > 1:
+        records = _shorten(records[:length], records[length], is_longest=table.width < VALUES)
+        records, hashes = _merge_ngrams(records, length - 1)
+        yield _send(records, hashes, table.buckets)
 
 
 def _shorten(words: np.ndarray, counts: np.ndarray, is_longest: bool) -> np.ndarray:
