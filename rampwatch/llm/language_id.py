@@ -21,9 +21,10 @@ from rampwatch.llm.common.skew import draw_per_group
 from rampwatch.llm.common.words import Words, byte_class
 from rampwatch.llm.common.workers import MEGABYTE, TextMeasure, measure_texts, readable_text, with_fields
 from rampwatch.operators.frames import derive
+from rampwatch.session import checkpoint
 
 UNDETERMINED = "und"
-MIN_MARGIN = 0.02
+MIN_MARGIN = 0.01
 
 EXCERPT_CHARACTERS = 512
 # A long text would soon serve as its own dictionary and blur the margin, so it is compressed piece by piece.
@@ -48,21 +49,33 @@ class LanguageDictionaries:
         A dictionary holds at most ``excerpts`` different passages of 512 characters, each from a
         pseudo-random place in a pseudo-random text, whatever the order of the rows. More than
         ``max_languages`` languages are refused, which bounds the model at 256 MB.
+
+        One mislabelled passage would pull all copies of its text towards the wrong language. So each
+        half of the passages is judged by dictionaries of the other half, and only those confirmed
+        stay, unless that leaves their language with none.
         """
         texts = labelled.select(F.col("lang").cast("string"), readable_text()).where("lang IS NOT NULL")
         start = f"1 + pmod(xxhash64(text), greatest(length(text) - {EXCERPT_CHARACTERS - 1}, 1))"
         cut = derive(texts, text=f"substring(text, CAST({start} AS INT), {EXCERPT_CHARACTERS})")
-        chosen = draw_per_group(cut.where(F.col("text").rlike(r"\p{L}")), "lang", "text", excerpts)
-        drawn = chosen.limit(excerpts * max_languages + 1).toArrow()
-        languages = sorted(drawn["lang"].unique().to_pylist())
-        if len(languages) > max_languages:
+        drawn = checkpoint(draw_per_group(cut.where(F.col("text").rlike(r"\p{L}")), "lang", "text", excerpts))
+        if drawn.where("draw = 1").count() > max_languages:
             raise ValueError(f"The labels name more than {max_languages} languages.")
 
-        def sample(language: str) -> bytes:
-            own = drawn.filter(pc.field("lang") == language).sort_by("draw")
-            return b"".join(_letters_only(own["text"].combine_chunks()).to_pylist())
+        def confirmed(own: DataFrame, others: DataFrame) -> DataFrame:
+            return identify_languages(own, cls(_samples(others))).where("accepted AND lang_pred = lang")
+
+        odd, even = drawn.where("draw % 2 = 1"), drawn.where("draw % 2 = 0")
+        return cls(_samples(drawn) | _samples(confirmed(odd, even).union(confirmed(even, odd))))
+
+
+def _samples(passages: DataFrame) -> dict[str, bytes]:
+    table = passages.select("lang", "draw", "text").toArrow().sort_by("draw")
+
+    def sample(language: str) -> bytes:
+        own = table.filter(pc.field("lang") == language)
+        return b"".join(_letters_only(own["text"].combine_chunks()).to_pylist())
 
-        return cls({language: sample(language) for language in languages})
+    return {language: sample(language) for language in sorted(table["lang"].unique().to_pylist())}
 
 
 def identify_languages(documents: DataFrame, model: LanguageDictionaries, min_margin: float = MIN_MARGIN) -> DataFrame:

@@ -29,6 +29,12 @@ def test_dictionaries_are_bounded_and_ignore_the_order_of_rows(labelled, model):
         LanguageDictionaries.fit(labelled, max_languages=2)
 
 
+def test_a_mislabelled_text_stays_out_of_the_dictionary(spark, labelled):
+    stray = frame(spark, [(0, prose(60, 7, "bb"), "aa"), (1, "lonely words", "dd")], LABELLED)
+    model = LanguageDictionaries.fit(labelled.unionByName(stray, allowMissingColumns=True))
+    assert column(identify_languages(stray, model).where("accepted"), "lang_pred", "doc_id") == ["bb", "dd"]
+
+
 def test_unseen_texts_of_any_length_and_case_are_identified(spark, model):
     rows = [(size, prose(size, size, language), language) for language in SYLLABLES for size in (12, 60, 900, 40_000)]
     rows.append((0, prose(100, 5, "cc").upper(), "cc"))
