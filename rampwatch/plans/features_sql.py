@@ -324,3 +324,53 @@ SELECT {KEY}, scheduled_departure_datetime_local, flight_identifier, arrival_cou
     transfer_ratio, hot_transfer_ratio, load_factor, ssr_per_pnr, pnr_pressure_index, is_international, is_wide_body,
     difficulty_index, difficulty_points, difficulty_actual_flag, difficulty_trigger_reason, delay_severity
 FROM features"""
+
+EXTEND_REQUEST_TYPES = f"""WITH {FEATURE_STEPS},
+further AS (
+    SELECT {KEY}, count(DISTINCT ssr_type) AS types,
+        count(DISTINCT record_locator) FILTER (ssr_type = 'service animal') AS animals,
+        count(DISTINCT record_locator) FILTER (ssr_type = 'oxygen concentrator') AS oxygen,
+        count(DISTINCT record_locator) FILTER (ssr_type = 'stretcher') AS stretchers
+    FROM linked GROUP BY {KEY}
+),
+extended AS (
+    SELECT features.*, types, animals, oxygen, stretchers
+    FROM features LEFT JOIN further ON {same_flight("features", "further")}
+)
+SELECT {KEY}, total_ssr_requests, coalesce(types, 0) AS unique_ssr_types, ssr_airport_wheelchair,
+    ssr_manual_wheelchair, ssr_electric_wheelchair, ssr_unaccompanied_minor,
+    coalesce(animals, 0) AS ssr_service_animal, coalesce(oxygen, 0) AS ssr_oxygen_concentrator,
+    coalesce(stretchers, 0) AS ssr_stretcher, difficulty_actual_flag
+FROM extended"""
+
+FILL_MISSING_FEEDS = f"""WITH {FEATURE_STEPS},
+flown AS (SELECT DISTINCT {KEY}, total_bags, all_transfer_bags, total_pnr, total_ssr_requests FROM features),
+filled AS (
+    SELECT features.* EXCLUDE (transfer_ratio, ssr_per_pnr),
+        (total_bags = 0 AND bags > 0) IS TRUE AS bags_filled,
+        (total_pnr = 0 AND pnrs > 0) IS TRUE AS requests_filled,
+        IF(bags_filled, transfers / bags, features.transfer_ratio) AS transfers_now,
+        IF(requests_filled, requests / pnrs, features.ssr_per_pnr) AS requests_now,
+        IF(buffer BETWEEN 10 AND 19, 2, 0) + IF(transfers_now >= 0.45e0 AND transfers_now < 0.6e0, 2, 0)
+            + IF(requests_now >= 0.10e0 AND requests_now < 0.15e0, 2, 0)
+            + IF(pnr_pressure_index > 0.5e0, 1, 0) + greatest(is_international, is_wide_body) AS points
+    FROM features, LATERAL (
+        SELECT sum(flown.total_bags) AS bags, sum(flown.all_transfer_bags) AS transfers,
+            sum(flown.total_pnr) AS pnrs, sum(flown.total_ssr_requests) AS requests
+        FROM flown
+        WHERE flown.{DAY} < features.{DAY} AND flown.{ORIGIN} IS NOT DISTINCT FROM features.{ORIGIN}
+            AND flown.{DESTINATION} IS NOT DISTINCT FROM features.{DESTINATION}
+    )
+)
+SELECT {KEY}, bags_filled, transfers_now AS transfer_ratio, requests_filled, requests_now AS ssr_per_pnr,
+    points AS difficulty_points,
+    IF((buffer < 10 AND transfers_now > 0.6e0) OR requests_now > 0.15e0 OR points >= 5, 1, 0) AS difficulty_actual_flag,
+    filled.difficulty_actual_flag AS label_before
+FROM filled"""
+
+HARD_FLIGHT_LISTINGS = f"""WITH {FEATURE_STEPS}, hard AS (SELECT * FROM features WHERE difficulty_actual_flag = 1)
+SELECT 'b_passengers' AS name, [flight_identifier, hard.total_pax::VARCHAR, booked.total_pax::VARCHAR] AS cells
+FROM hard JOIN booked USING ({KEY})
+UNION ALL
+SELECT 'c_stations', [{ORIGIN}, 'hard; review', count(*)::VARCHAR]
+FROM hard WHERE {ORIGIN} IS NOT NULL GROUP BY {ORIGIN}"""
