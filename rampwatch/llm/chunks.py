@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from rampwatch.llm.common import parcels
 from rampwatch.llm.common.arrays import as_binaries, bounds_of, bytes_of
 from rampwatch.llm.common.words import hash_spans
-from rampwatch.llm.common.workers import MEGABYTE, even_slices
+from rampwatch.llm.common.workers import in_parts
 from rampwatch.sources import files
 
 MARKER = "▁"
@@ -72,8 +72,7 @@ class BlockChunks:
 
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and each text's bounds among them. An empty text has none."""
-    parts = [_split(texts[part]) for part in even_slices(pc.binary_length(texts).to_numpy(), MEGABYTE)]
-    chunks, counts = zip(*parts)
+    chunks, counts = zip(*map(_split, in_parts(texts)))
     return pa.concat_arrays(chunks), bounds_of(np.concatenate(counts))
 
 
@@ -105,5 +104,5 @@ def read_questions(asked: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarr
 def segment(model: SentencePieceProcessor, chunks: pa.Array) -> Iterator[list[int]]:
     """Each chunk's piece ids. The model adds the marker that the chunk is kept without."""
     lone_marker = [model.piece_to_id(MARKER)]
-    for part in even_slices(pc.binary_length(chunks).to_numpy(), _SEGMENTED_AT_ONCE_BYTES):
-        yield from (ids or lone_marker for ids in model.encode(chunks[part].to_pylist(), num_threads=1))
+    for part in in_parts(chunks, _SEGMENTED_AT_ONCE_BYTES):
+        yield from (ids or lone_marker for ids in model.encode(part.to_pylist(), num_threads=1))

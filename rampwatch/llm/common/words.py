@@ -1,7 +1,6 @@
 """Finding and hashing the words of a whole batch of texts without a Python step per word."""
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from rampwatch.llm.common.arrays import GOLDEN, as_binaries, bounds_of, bytes_of, mix, ranges
-from rampwatch.llm.common.workers import MEGABYTE, even_slices
 
 NEWLINE = ord("\n")
 
@@ -31,11 +29,6 @@ def in_class(data: np.ndarray, members: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(members), dtype=bool)
 
 
-def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """Whole texts, about a megabyte at a time. Finding words takes many times the memory of the text."""
-    return (texts[part] for part in even_slices(pc.binary_length(texts).to_numpy(), MEGABYTE))
-
-
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``data[start:end]``, over all of its bytes, eight at a time."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])

@@ -68,6 +68,11 @@ def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(run_bounds(bounds[:-1] * runs // max(bounds[-1], 1)).tolist()))
 
 
+def in_parts(texts: pa.Array, part_bytes: int = MEGABYTE) -> Iterator[pa.Array]:
+    """Whole texts, about ``part_bytes`` at a time. Working on their words takes many times that memory."""
+    return (texts[part] for part in even_slices(pc.binary_length(texts).to_numpy(), part_bytes))
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that each batch has about ``block_bytes`` of text at most. No text is cut."""
     waiting: list[pa.RecordBatch] = []
@@ -98,8 +103,7 @@ def measure_texts(spark: SparkSession, prepare: Callable[[], TextMeasure], field
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = prepare()
         for texts in batches:
-            for part in even_slices(pc.binary_length(texts).to_numpy(), batch_bytes):
-                found = measure(texts[part])
+            for found in map(measure, in_parts(texts, batch_bytes)):
                 columns = [pa.array(found[field.name], field.type) for field in wanted]
                 yield pa.StructArray.from_arrays(columns, fields=wanted)
 

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from rampwatch.llm.common import parcels
 from rampwatch.llm.common.arrays import bounds_of, changes, mix, ranges, sort_hashes
-from rampwatch.llm.common.words import Words, in_parts, roll
-from rampwatch.llm.common.workers import in_blocks, portions, readable_text, ship_library
+from rampwatch.llm.common.words import Words, roll
+from rampwatch.llm.common.workers import in_blocks, in_parts, portions, readable_text, ship_library
 from rampwatch.llm.hash_arrays import HashArrays, MappedArrays, file_count
 from rampwatch.sources import files
 

@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 
 from rampwatch.llm.common.arrays import bounds_of, bytes_of, changes, mix, owners, ranges, sort_hashes
 from rampwatch.llm.common.words import roll
-from rampwatch.llm.common.workers import even_slices
+from rampwatch.llm.common.workers import in_parts
 
 _LETTERS_AT_ONCE = 1 << 16
 _GRAM_ROWS_AT_ONCE = 256
-_NEWTON_STEPS = 30
+_NEWTON_STEPS = 50
+_STEP_HALVINGS = 8
 
 
 @dataclass(frozen=True)
@@ -108,8 +109,7 @@ class KernelMachine:
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """The decision value of each word, but no less than the bias, which is that of a word like no landmark."""
-        parts = even_slices(pc.binary_length(words).to_numpy(), _LETTERS_AT_ONCE)
-        return self.bias + np.concatenate([np.empty(0), *(self._excess(words[part]) for part in parts)])
+        return self.bias + np.concatenate([np.empty(0), *map(self._excess, in_parts(words, _LETTERS_AT_ONCE))])
 
     def _excess(self, words: pa.Array) -> np.ndarray:
         sums = np.zeros(len(words))
@@ -131,12 +131,22 @@ class KernelMachine:
 def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The weights and then the bias, by Newton steps on the examples inside the margin."""
     features = np.column_stack([features, np.ones(len(features), dtype=features.dtype)])
-    inside = np.ones(len(features), dtype=bool)
+
+    def shortfalls(solution: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (features @ solution.astype(features.dtype)), 0)
+
+    def loss(solution: np.ndarray) -> float:
+        return solution @ solution / 2 + costs @ shortfalls(solution) ** 2
+
+    solution = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
+        inside = shortfalls(solution) > 0
         scales = np.sqrt(2 * costs[inside]).astype(features.dtype)
         scaled = features[inside] * scales[:, None]
-        solution = np.linalg.solve(np.eye(features.shape[1]) + scaled.T @ scaled, scaled.T @ (scales * signs[inside]))
-        before, inside = inside, signs * (features @ solution.astype(features.dtype)) < 1
-        if np.array_equal(before, inside):
-            break
+        pull = (scales * signs[inside]).astype(features.dtype) @ scaled
+        target = np.linalg.solve(np.eye(features.shape[1]) + scaled.T @ scaled, pull)
+        if np.array_equal(inside, shortfalls(target) > 0):
+            return target
+        # Full steps can circle for ever, so the best of some shorter ones is taken.
+        solution = min((solution + (target - solution) / 2**halvings for halvings in range(_STEP_HALVINGS)), key=loss)
     return solution

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from rampwatch.llm.common.arrays import as_binaries, bounds_of, bytes_of, changes, owners, ranges, reduce_segments
 from rampwatch.llm.common.skew import draw_per_group
 from rampwatch.llm.common.words import ALPHANUMERIC, NOT_SPACE, Words, in_class
-from rampwatch.llm.common.workers import MEGABYTE, even_slices, measure_texts, readable_text, with_fields
+from rampwatch.llm.common.workers import MEGABYTE, in_parts, measure_texts, readable_text, with_fields
 from rampwatch.llm.string_kernel import KernelMachine, SubsequenceKernel
 from rampwatch.operators.frames import broadcast_if_small, derive
 
@@ -86,8 +86,9 @@ def fit_toxicity(labelled: DataFrame, settings: TrainingSettings = TrainingSetti
 def score_toxicity(documents: DataFrame, machine: KernelMachine) -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted`` (1 from a score of 0.7, else 0) and the ``worst_word`` behind them.
 
-    Only the text is read, and all of it. A null or wordless text has no worst word and the lowest
-    score. Each row is judged on its own, whatever its id.
+    Only the text is read, and all of it. A text with nothing like an insult, such as a null or
+    empty one, has the lowest score and no worst word. Of equally bad words the first is given.
+    Each row is judged on its own, whatever its id.
     """
     fields = "score double, predicted int, worst_word string"
     scores = measure_texts(documents.sparkSession, lambda: partial(_score, machine), fields, 8 * MEGABYTE)
@@ -98,8 +99,9 @@ def _score(machine: KernelMachine, texts: pa.Array) -> dict:
     readings = _Readings.of(texts)
     margins = machine.margins(readings.spellings)
     worst = readings.worst(margins)
-    scores = 1 / (1 + np.exp(-_LOG_ODDS_PER_MARGIN * np.append(margins, machine.bias)[worst]))
-    words = readings.spellings.take(pa.array(worst, mask=worst < 0))
+    peaks = np.append(margins, machine.bias)[worst]
+    scores = 1 / (1 + np.exp(-_LOG_ODDS_PER_MARGIN * peaks))
+    words = readings.spellings.take(pa.array(worst, mask=peaks <= machine.bias))
     return {"score": scores, "predicted": (scores >= THRESHOLD).astype(np.int32), "worst_word": words}
 
 
@@ -113,9 +115,9 @@ class _Readings:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Readings":
-        parts = [_read(texts[part]) for part in even_slices(pc.binary_length(texts).to_numpy(), MEGABYTE)]
-        coded = pa.concat_arrays([words for words, _ in parts]).dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), bounds_of(np.concatenate([sizes for _, sizes in parts])))
+        words, counts = zip(*map(_read, in_parts(texts)))
+        coded = pa.concat_arrays(words).dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), bounds_of(np.concatenate(counts)))
 
     def worst(self, badness: np.ndarray) -> np.ndarray:
         """The code of each text's worst word, the first of equally bad ones; -1 if it has none."""
