@@ -7,7 +7,8 @@ quotes exactly if the file has an odd number of quotes before it, and a running
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rampwatch.functions.literals import array, text
+from rampwatch.functions.literals import array, quoted, text
+from rampwatch.functions.logic import first_match
 from rampwatch.functions.strings import csv_fields, is_well_quoted, unquote
 from rampwatch.operators.frames import broadcast_if_small, derive, project, summarise
 from rampwatch.operators.ordering import SEQUENCE, SLICE, running_totals
@@ -16,6 +17,7 @@ from rampwatch.session import checkpoint
 MAX_HEADERS = 1000
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
+_FAULTS = {"fields IS NULL": "an unclosed or stray quote", "size(fields) != size(names)": "the wrong number of fields"}
 _TOGGLES_QUOTING = """IF(contains(line, '"'), (octet_length(line) - octet_length(replace(line, '"', ''))) % 2, 0)"""
 
 
@@ -43,24 +45,20 @@ def read_csv_records(spark: SparkSession, path: str) -> tuple[DataFrame, set[str
     records = _joined_across_breaks(lines) if any(layout.has_breaks for layout in layouts) else lines
     places = derive(headers, places=f"transform({array(map(text, columns))}, name -> int(array_position(names, name)))")
     filled = derive(records, line=_without_return("line")).join(places, "file").where("line NOT IN ('', header)")
-    # As a generator, the check runs once per record, even if no column is read.
-    split = project(filled, "places", fields=f"explode(transform(array({csv_fields('line')}), found -> {_CHECKED}))")
-    own = {name: f"nullif(get(fields, places[{number}] - 1), '')" for number, name in enumerate(columns)}
-    return project(split, **{name: unquote(field) for name, field in own.items()}), everywhere
+    # Behind a generator the line is split once, however many filters and columns use its fields.
+    split = derive(filled, fields=f"explode(array(IF({is_well_quoted('line')}, {csv_fields('line')}, NULL)))")
+    sound = split.where(first_match(((fault, _refusal(reason)) for fault, reason in _FAULTS.items()), "true"))
+    raw_fields = project(sound, **{name: f"get(fields, places[{number}] - 1)" for number, name in enumerate(columns)})
+    values = {name: f"IF({quoted(name)} = '', NULL, {unquote(quoted(name))})" for name in columns}
+    return project(raw_fields, **values), everywhere
 
 
-def _refusal(fault: str) -> str:
-    return f"raise_error(concat(file, ' has a record with {fault}: ', left(line, 200)))"
-
-
-_CHECKED = f"""CASE
-    WHEN NOT {is_well_quoted("line")} THEN {_refusal("an unclosed or stray quote")}
-    WHEN size(found) != size(names) THEN {_refusal("the wrong number of fields")}
-    ELSE found END"""
+def _refusal(reason: str) -> str:
+    return f"raise_error(concat(file, ' has a record with {reason}: ', left(line, 200)))"
 
 
 def _without_return(line: str) -> str:
-    return rf"trim(TRAILING '\r' FROM {line})"
+    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
 def _joined_across_breaks(lines: DataFrame) -> DataFrame:
