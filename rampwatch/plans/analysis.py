@@ -88,8 +88,8 @@ class Analysis:
 
         It is written as Parquet, so that each report reads only the few columns that it needs.
         """
-        explained = self.explainer.explain(self.training.model.score(self.master))
-        named = explanations.add_top_drivers(explained, self.explainer.features)
+        master, explainer = concurrently(self.outputs.spark, lambda: self.master, lambda: self.explainer)
+        named = explanations.add_top_drivers(explainer.explain(self.training.model.score(master)), explainer.features)
         return self.outputs.write_table(SCORED_TABLE, named.drop("driver_features", "driver_contributions"))
 
     @cached_property
@@ -215,14 +215,17 @@ def run_analysis(
     explanations.require_explainable(settings.depth)
     scripts, outputs = catalog.read_scripts(spark, sql_dir), OutputFolder.at(spark, output_dir)
     analysis = Analysis.of(read_csv_feeds(spark, input_dir), outputs, settings, assumptions, rules, request_types)
-    analysis.write_scores()
     scored, threshold = analysis.scored, analysis.training.model.threshold
     importances = explanations.feature_importance(scored, analysis.explainer.features)
+
+    def export_and_publish() -> dict[str, DataFrame]:
+        analysis.write_scores()
+        return concurrently(spark, analysis.publish, analysis.write_charts)[0]
+
     tables, *_ = concurrently(
         spark,
-        analysis.publish,
+        export_and_publish,
         lambda: write_features(scored.select(*map(quoted, analysis.master.columns)), analysis.rollups, outputs),
-        analysis.write_charts,
         lambda: outputs.write_report(STATISTICS_REPORT, exploration.headline_statistics(scored)),
         lambda: write_recommendations(scored, outputs),
         lambda: write_validation(scored, importances, threshold, outputs),
