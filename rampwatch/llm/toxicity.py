@@ -29,6 +29,7 @@ THRESHOLD = 0.7
 _SENTENCE_END = r"[.!?]\s|\n"
 # The machine's boundary scores one half, and its margins about 0.02 and 0.98.
 _LOG_ODDS_PER_MARGIN = 4
+_WINDOW_LETTERS = 64
 _STEM_LETTERS = (4, 5, 6, 7)
 _BLAMED_SENTENCES = 4
 _SUSPICION_WEIGHT = 0.25
@@ -140,9 +141,20 @@ def _read(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     several = np.flatnonzero(np.diff(runs) > 1)
     data, byte_bounds = bytes_of(spellings)
     joined = as_binaries(data, byte_bounds[runs]).take(several).cast(pa.string())
-    text_of = np.concatenate([text_of, text_of[runs[several]]])
-    readings = pa.concat_arrays([spellings, joined]).take(np.argsort(text_of, kind="stable"))
-    return readings, np.bincount(text_of, minlength=len(texts))
+    readings, text_of = _in_windows(pa.concat_arrays([spellings, joined]), np.append(text_of, text_of[runs[several]]))
+    return readings.take(np.argsort(text_of, kind="stable")), np.bincount(text_of, minlength=len(texts))
+
+
+def _in_windows(words: pa.Array, text_of: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Replace each overlong word, such as an encoded file, by windows that overlap by half and cover all of it."""
+    is_long, step = pc.utf8_length(words).to_numpy() > _WINDOW_LETTERS, _WINDOW_LETTERS // 2
+    cut = [
+        [word[start : start + _WINDOW_LETTERS] for start in range(0, len(word) - step, step)]
+        for word in words.filter(is_long).to_pylist()
+    ]
+    windows = pa.array(cut, pa.list_(pa.string()))
+    texts = np.append(text_of[~is_long], text_of[is_long][windows.value_parent_indices().to_numpy()])
+    return pa.concat_arrays([words.filter(~is_long), windows.flatten()]), texts
 
 
 def _train(texts: pa.Array, is_toxic: np.ndarray, settings: TrainingSettings) -> KernelMachine:
