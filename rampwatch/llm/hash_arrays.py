@@ -116,6 +116,11 @@ class MappedArrays:
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The value columns for these hashes; zeros for those that the table lacks."""
+        coded = pa.array(hashes).dictionary_encode()
+        return self.lookup_each(coded.dictionary.to_numpy()).T.take(coded.indices.to_numpy(), axis=0).T
+
+    def lookup_each(self, hashes: np.ndarray) -> np.ndarray:
+        """As :meth:`lookup`, without first dropping repeats: faster if there are few."""
         places, file_numbers = np.divmod((hashes % np.uint64(self.table.buckets)).view(np.int64), self.table.files)
         order, visited, bounds = group_by(file_numbers)
         found = np.zeros((len(hashes), self.table.width + 1), dtype=np.int64)

@@ -103,7 +103,7 @@ def _score(model: LanguageModel, arrays: Sequence[MappedArrays], texts: pa.Array
     for level, discounts in zip(levels, model.discounts):
         _, total, twice, often, often_total = contexts
         set_aside = discounts[1] * (total - 2 * twice - often_total) + discounts[2] * twice + discounts[3] * often
-        total, values = total[before], level.lookup(ngrams)
+        total, values = total[before], level.lookup(words) if ngrams is words else level.lookup_each(ngrams)
         counts = values[0][tokens.places]
         share = counts - np.take(discounts, counts, mode="clip") + set_aside[before] * probability
         probability = np.where(total > 0, share / np.maximum(total, 1), probability)
