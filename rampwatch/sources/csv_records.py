@@ -31,7 +31,7 @@ def read_csv_records(spark: SparkSession, path: str) -> tuple[DataFrame, set[str
     raw = spark.read.text(path, lineSep="\n")
     positions = {SLICE: "_metadata.file_block_start", SEQUENCE: "monotonically_increasing_id()"}
     lines = project(raw, file="_metadata.file_path", line="value", **positions)
-    first_line = rf"min_by(line, {SEQUENCE}) FILTER (WHERE {SLICE} = 0 AND line NOT IN ('', '\r'))"
+    first_line = rf"min_by(line, struct({SLICE}, {SEQUENCE})) FILTER (WHERE line NOT IN ('', '\r'))"
     scanned = summarise(lines, ["file"], header=_without_return(first_line), has_breaks=f"max({_TOGGLES_QUOTING}) = 1")
     names = f"transform({csv_fields('header')}, field -> {unquote('field')})"
     headers = broadcast_if_small(derive(scanned.where("header IS NOT NULL"), names=names))
