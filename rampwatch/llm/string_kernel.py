@@ -22,6 +22,8 @@ from rampwatch.llm.common.workers import in_parts
 
 _LETTERS_AT_ONCE = 1 << 16
 _GRAM_ROWS_AT_ONCE = 256
+# Keeps the landmarks' kernel matrix invertible if some of them are alike.
+_JITTER = 1e-5
 _NEWTON_STEPS = 50
 _STEP_HALVINGS = 8
 
@@ -98,9 +100,8 @@ class KernelMachine:
         cls, kernel: SubsequenceKernel, words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array
     ) -> "KernelMachine":
         """Minimise half the squared norm plus each word's cost times its squared hinge loss."""
-        eigenvalues, eigenvectors = np.linalg.eigh(kernel.gram(landmarks, landmarks).astype(np.float64))
-        useful = eigenvalues > 1e-4
-        whitening = (eigenvectors[:, useful] / np.sqrt(eigenvalues[useful])).astype(np.float32)
+        factor = np.linalg.cholesky(kernel.gram(landmarks, landmarks) + _JITTER * np.eye(len(landmarks)))
+        whitening = np.linalg.inv(factor).T.astype(np.float32)
         *direction, bias = _solve_svm(kernel.gram(words, landmarks) @ whitening, signs, costs)
 
         holders, subsequences, values = kernel.features(landmarks)
@@ -142,11 +143,17 @@ def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np
     for _ in range(_NEWTON_STEPS):
         inside = shortfalls(solution) > 0
         scales = np.sqrt(2 * costs[inside]).astype(features.dtype)
-        scaled = features[inside] * scales[:, None]
-        pull = (scales * signs[inside]).astype(features.dtype) @ scaled
-        target = np.linalg.solve(np.eye(features.shape[1]) + scaled.T @ scaled, pull)
+        target = _ridge(features[inside] * scales[:, None], scales * signs[inside])
         if np.array_equal(inside, shortfalls(target) > 0):
             return target
         # Full steps can circle for ever, so the best of some shorter ones is taken.
         solution = min((solution + (target - solution) / 2**halvings for halvings in range(_STEP_HALVINGS)), key=loss)
     return solution
+
+
+def _ridge(inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Least squares with a unit penalty, solved over the examples or the features, whichever are fewer."""
+    examples, features = inputs.shape
+    if examples < features:
+        return np.linalg.solve(np.eye(examples) + inputs @ inputs.T, targets) @ inputs
+    return np.linalg.solve(np.eye(features) + inputs.T @ inputs, targets @ inputs)
