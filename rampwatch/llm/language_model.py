@@ -97,20 +97,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _score(model: LanguageModel, arrays: Sequence[MappedArrays], texts: pa.Array) -> dict[str, np.ndarray]:
     vocabulary, *levels = arrays
     tokens = Tokens.of(texts, vocabulary, len(levels) - 1)
-    words = ngrams = mix(tokens.numbers)
-    probability = 1 / (model.vocabulary_size + 1)
-    contexts, before = np.array([model.empty_context]).T, 0
-    for level, discounts in zip(levels, model.discounts):
-        _, total, twice, often, often_total = contexts
-        set_aside = discounts[1] * (total - 2 * twice - often_total) + discounts[2] * twice + discounts[3] * often
-        total, values = total[before], level.lookup(words) if ngrams is words else level.lookup_each(ngrams)
-        counts = values[0][tokens.places]
-        share = counts - np.take(discounts, counts, mode="clip") + set_aside[before] * probability
-        probability = np.where(total > 0, share / np.maximum(total, 1), probability)
-        contexts, before, ngrams = values, tokens.places - 1, roll(np.roll(ngrams, 1), words)
-
     per_text = partial(reduce_segments, np.add, bounds=tokens.bounds)
-    score, lengths = per_text(np.log10(probability)), np.diff(tokens.bounds)
+    score, lengths = per_text(np.log10(_probabilities(model, levels, tokens))), np.diff(tokens.bounds)
     return {
         "n_tokens": lengths,
         "n_known": per_text(np.sign(tokens.frequencies)),
@@ -120,6 +108,28 @@ def _score(model: LanguageModel, arrays: Sequence[MappedArrays], texts: pa.Array
     }
 
 
+def _probabilities(model: LanguageModel, levels: Sequence[MappedArrays], tokens: Tokens) -> np.ndarray:
+    """Each token's probability: equal for all words at first, then refined by ever longer n-grams."""
+    words = ngrams = mix(tokens.numbers)
+    values, uniform = levels[0].lookup(words), 1 / (model.vocabulary_size + 1)
+    probability = _interpolate(values[0][tokens.places], model.empty_context, model.discounts[0], uniform)
+    for level, discounts in zip(levels[1:], model.discounts[1:]):
+        # A token's context is the shorter n-gram that ends just before it.
+        contexts = values.T.take(tokens.places - 1, axis=0).T
+        ngrams = roll(np.roll(ngrams, 1), words)
+        values = level.lookup_each(ngrams)
+        probability = _interpolate(values[0][tokens.places], contexts, discounts, probability)
+    return probability
+
+
+def _interpolate(counts: np.ndarray, contexts: Sequence, discounts: list[float], lower: np.ndarray) -> np.ndarray:
+    """The discounted count, plus what its context sets aside shared out by ``lower``; just that if it is unseen."""
+    _, total, twice, often, often_total = contexts
+    set_aside = discounts[1] * (total - 2 * twice - often_total) + discounts[2] * twice + discounts[3] * often
+    share = counts - np.take(discounts, counts, mode="clip") + set_aside * lower
+    return np.where(total > 0, share / np.maximum(total, 1), lower)
+
+
 def _tally_counts(spark: SparkSession, tables: Sequence[HashArrays]) -> np.ndarray:
     """By table and by count, from 0 to "5 or more": the number of entries, and the sum of their counts."""
 
