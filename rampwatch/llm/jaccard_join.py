@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from rampwatch.llm.common.components import component_roots
 from rampwatch.llm.common.identity import listed_in, not_listed_in
 from rampwatch.llm.common.scratch import Scratch
-from rampwatch.llm.common.skew import split_join, with_group_totals
+from rampwatch.llm.common.skew import split_join
 from rampwatch.llm.common.workers import MEGABYTE
+from rampwatch.llm.crowds import connected_families, fully_linked_families
 from rampwatch.llm.shingle_sets import ShingleSets
 from rampwatch.llm.tiles import all_links, spanning_links
 from rampwatch.operators.frames import broadcast_if_small, concatenate, derive, project, summarise
@@ -62,12 +63,12 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     A null or wordless text has no shingles and no links. Repeated rows are linked with each other. Rows
     that share only their id are separate documents, and a null id counts as larger than any other.
 
-    Exact copies cost nothing more, but counting the links among n different near copies of one text
-    takes n * n / 2 comparisons, spread over tasks. :func:`drop_near_duplicates` avoids those.
+    Exact copies cost nothing more. In a very large group of near copies, those close to its centre are
+    counted without comparing them; each of the rest is compared with the whole group.
     """
     with Scratch(documents.sparkSession) as scratch:
         sets, cells = _cells(documents, settings, scratch)
-        found = scratch.store(spanning_links(cells, _candidates(cells, settings, scratch), settings.threshold))
+        found = scratch.store(_edges(sets, cells, settings, scratch, count_links=True))
         links = summarise(found, ["node"], links="sum(links)")
         classes = sets.classes.join(component_roots(found), "node", "left").join(links, "node", "left")
         results = project(
@@ -98,12 +99,7 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     """
     with Scratch(documents.sparkSession) as scratch:
         sets, cells = _cells(documents, settings, scratch)
-        known = []
-        if cells.where(f"cell.part >= {settings.crowd_cells}").count():
-            known.append(_connect_crowds(cells, settings, scratch))
-            cells = scratch.store(_bundle(_with_families(sets.linkable, known[0], settings), settings))
-        pairs = _candidates(cells, settings, scratch, has_families=bool(known))
-        roots = component_roots(concatenate([spanning_links(cells, pairs, settings.threshold), *known]))
+        roots = component_roots(_edges(sets, cells, settings, scratch, count_links=False))
         members = _to_members(sets, sets.classes.join(roots, "node", "left")).where("n_shingles > 0")
         rows = summarise(members, ["document"], leads="bool_and(document = coalesce(root, node))", repeats="count(*)")
         affected = scratch.store(rows.where("NOT leads OR repeats > 1"))
@@ -118,6 +114,23 @@ def _cells(documents: DataFrame, settings: JoinSettings, scratch: Scratch) -> tu
     return sets, scratch.store(_bundle(derive(sets.linkable, family=_NO_FAMILY), settings))
 
 
+def _edges(
+    sets: ShingleSets, cells: DataFrame, settings: JoinSettings, scratch: Scratch, count_links: bool
+) -> DataFrame:
+    """Edges from ``node`` to ``other`` that span the components; if asked, ``links`` add up to each node's."""
+    if cells.where(f"cell.part >= {settings.crowd_cells}").count() == 0:
+        return spanning_links(cells, _candidates(cells, settings, scratch), settings.threshold)
+
+    known = _connect_crowds(cells, settings, scratch)
+    families = scratch.store(connected_families(known, settings.cell_sets))
+    if count_links:
+        families = scratch.store(fully_linked_families(sets.linkable, families, settings.threshold))
+    placed = derive(sets.linkable.join(families, "node", "left"), family=f"coalesce(family, {_NO_FAMILY})")
+    cells = scratch.store(_bundle(placed, settings))
+    others = spanning_links(cells, _candidates(cells, settings, scratch, has_families=True), settings.threshold)
+    return concatenate([others, known.join(families, "node", "left")])
+
+
 def _to_members(sets: ShingleSets, classes: DataFrame) -> DataFrame:
     return split_join(sets.members, classes, "signature", "block, place", _CLASS_PART_ROWS, "left")
 
@@ -160,13 +173,6 @@ def _connect_crowds(cells: DataFrame, settings: JoinSettings, scratch: Scratch)
     return component_roots(spanning_links(cells, pairs, settings.threshold)).toDF("node", "other")
 
 
-def _with_families(linkable: DataFrame, known: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Give the sets of each known component that fills a cell a ``family`` number of their own."""
-    sized = with_group_totals(known, ["other"], "node", sets=("sum", "1"))
-    families = project(sized.where(f"sets >= {settings.cell_sets}"), "node", family="xxhash64(other)")
-    return derive(linkable.join(families, "node", "left"), family=f"coalesce(family, {_NO_FAMILY})")
-
-
 def _prefixes(cells: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's cell and prefix. Every set ends in the same fillers, so that even the smallest share enough."""
     needed = f"(size * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}"

@@ -92,20 +92,36 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), stay)
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    check, tiles = jaccard_join.spanning_links, []
+@pytest.fixture
+def tiles(monkeypatch) -> list[int]:
+    """How many pairs of cells each exact check is given."""
+    check, counts = jaccard_join.spanning_links, []
 
     def counting(cells, pairs, threshold):
-        tiles.append(pairs.count())
+        counts.append(pairs.count())
         return check(cells, pairs, threshold)
 
     monkeypatch.setattr(jaccard_join, "spanning_links", counting)
+    return counts
+
+
+def crowd() -> list[tuple]:
+    """In cells of four, these near copies would make 280,000 pairs of cells."""
+    return [(10_000 + number, f"{' '.join(words(50, 900))} copy{number}") for number in range(3000)]
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, tiles):
     rows, settings = near_copies(), JoinSettings(cell_sets=4, crowd_cells=4)
     leaders = {row[2] for row in joined_plainly(rows, settings)}
-    crowd = [(10_000 + number, f"{' '.join(words(50, 900))} copy{number}") for number in range(3000)]
-    kept = drop_near_duplicates(frame(spark, rows + crowd), settings)
+    kept = drop_near_duplicates(frame(spark, rows + crowd()), settings)
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in (*leaders, 10_000)])
-    # The crowd's 750 cells alone would make 280,000 pairs.
+    assert sum(tiles) < 3000
+
+
+def test_the_links_in_a_crowd_are_counted_without_being_listed(spark, tiles):
+    rows, settings = near_copies(), JoinSettings(cell_sets=4, crowd_cells=4)
+    expected = joined_plainly(rows, settings) + [(doc_id, 47, 10_000, 2999, doc_id) for doc_id, _ in crowd()]
+    assert_same_rows(similarity_classes(frame(spark, rows + crowd()), settings), expected)
     assert sum(tiles) < 3000
 
 
