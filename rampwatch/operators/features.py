@@ -122,7 +122,7 @@ def model_features_and_rollups(
 
 
 def add_index_percentile(features: DataFrame) -> DataFrame:
-    """The index's percentile within the day. This reads ``features`` twice, so pass computed rows."""
+    """The index's percentile within the day. Sorting reads ``features`` twice, so pass computed rows."""
     return rank_largest_first(features, INDEX, f"IF({INDEX} IS NULL, NULL, {DAY})", "difficulty_index_rank")
 
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as records arrive.
 
 Feeds can be days late and nothing may be dropped, so there are no watermarks. What has to be
-remembered about the large feeds lies in day-partitioned Parquet, where quiet days cost nothing,
+remembered about the large feeds lies in partitioned Parquet, where quiet days and buckets cost nothing,
 instead of in a state store that would carry every booking and bag forever. Each ``keep_*`` function
 returns a writer for the caller to give a trigger and start; replaying a batch changes nothing.
 """

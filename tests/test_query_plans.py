@@ -4,12 +4,14 @@ import re
 
 import pytest
 
-from rampwatch.operators import bags, workload
+from rampwatch.operators import bags, bookings, service_requests, workload
 from rampwatch.operators.export import export_rows
 from rampwatch.operators.frames import broadcast_if_small, join_on
 from rampwatch.operators.sampling import sample_rows
 from rampwatch.plans import costs, evaluation, features, scoring
 from rampwatch.schema import DAY, DESTINATION, ORIGIN
+from tests.support import assert_same_rows
+from tests.tables import booking, feeds, remark
 
 
 @pytest.fixture
@@ -94,3 +96,10 @@ def test_a_sample_shuffles_only_the_rows_that_it_has_drawn(spark, final_plan, no
     plan = final_plan(sample_rows(spark.range(5000).selectExpr("array(id, id) AS vector"), 10, seed=1))
     after_drawing, _, before_drawing = plan.partition("BroadcastHashJoin")
     assert re.search("Exchange .*vector", after_drawing) and not re.search("Exchange .*vector", before_drawing)
+
+
+def test_a_booking_with_a_third_of_all_rows_meets_its_remarks_as_one_row(spark, no_automatic_broadcast):
+    held = [booking(locator=None)] * 3000 + [booking(locator=f"LOC{number}") for number in range(6000)]
+    inputs = feeds(spark, [], held, [remark(locator=None)] * 3000)
+    paired = service_requests.beside_their_requests(bookings.collapse_bookings(inputs.bookings), inputs.remarks)
+    assert_same_rows(paired.where("record_locator IS NULL").select("remarks"), [(None,), (3000,)])
