@@ -56,3 +56,9 @@ def test_no_match_is_missed_however_full_the_filter_is(spark, words):
 def test_keys_of_different_types_still_count_as_possible_matches(spark):
     marked = mark_possible_matches(frame(spark, "id int", [(1,)]), spark.range(2), ["id"], "possible")
     assert_same_rows(marked, [(1, True)])
+
+
+def test_type_counts_shuffle_only_bookings_with_a_remark(spark, few_remarks):
+    counts = features.service_request_type_counts(spark, few_remarks)
+    assert REMARKS <= shuffled_rows(counts) < 10 * REMARKS
+    assert_same_rows(counts.select("ssr_type", "bookings"), [("manual wheelchair", REMARKS)])
