@@ -62,3 +62,9 @@ def test_type_counts_shuffle_only_bookings_with_a_remark(spark, few_remarks):
     counts = features.service_request_type_counts(spark, few_remarks)
     assert REMARKS <= shuffled_rows(counts) < 10 * REMARKS
     assert_same_rows(counts.select("ssr_type", "bookings"), [("manual wheelchair", REMARKS)])
+
+
+def test_linking_shuffles_only_bookings_with_a_remark(spark, few_remarks):
+    linked = features.link_remarks(spark, few_remarks)
+    assert REMARKS <= shuffled_rows(linked) < 10 * REMARKS
+    assert_same_rows(linked.select("record_locator"), [(f"LOC{number}",) for number in range(REMARKS)])
