@@ -2,11 +2,14 @@
 
 import pytest
 
-from rampwatch.operators.frames import mark_possible_matches
+from rampwatch.operators import bags, bookings, service_requests
+from rampwatch.operators.features import Rollups
+from rampwatch.operators.frames import mark_possible_matches, roll_up_by
 from rampwatch.plans import features
-from rampwatch.schema import FEED_SCHEMAS
+from rampwatch.schema import FEED_SCHEMAS, FLIGHT_KEY
+from rampwatch.sources.feeds import read_feeds
 from tests.support import assert_same_rows, only_row
-from tests.tables import booking, frame, remark, write_tables
+from tests.tables import bag, booking, day, feeds, frame, remark, table, write_tables
 
 BOOKINGS = 4000
 REMARKS = 40
@@ -68,3 +71,46 @@ def test_linking_shuffles_only_bookings_with_a_remark(spark, few_remarks):
     linked = features.link_remarks(spark, few_remarks)
     assert REMARKS <= shuffled_rows(linked) < 10 * REMARKS
     assert_same_rows(linked.select("record_locator"), [(f"LOC{number}",) for number in range(REMARKS)])
+
+
+def test_bookings_without_a_remark_do_not_travel_to_the_join(spark, few_remarks):
+    passengers = Rollups.of(read_feeds(spark, few_remarks)).passengers
+    assert BOOKINGS <= shuffled_rows(passengers) < BOOKINGS + 10 * REMARKS
+    assert_same_rows(passengers.select("total_pnr", "total_ssr_requests"), [(BOOKINGS, REMARKS)])
+
+
+def test_pooled_bookings_keep_their_totals_and_take_no_remark_without_a_locator(spark):
+    held = [booking(locator=f"LOC{number}", created=day(-number), total_pax=number) for number in range(5)]
+    held += [booking(locator="LOC9", created=None), booking(number=2, locator=None, created=None)]
+    inputs = feeds(spark, [], held, [remark(), remark(locator=None, request="pet"), remark(number=2, locator=None)])
+    pooled = service_requests.pool_without_requests(bookings.collapse_bookings(inputs.bookings), inputs.remarks)
+    assert_same_rows(pooled.where("is_pool").select("flight_number", "total_pnr"), [(1, 5)])
+    rollups = Rollups.of(inputs)
+    assert_same_rows(rollups.bookings, bookings.summarise_bookings(inputs.bookings))
+    assert_same_rows(rollups.passengers.select("total_ssr_requests", "unique_ssr_types"), [(1, 1), (0, 1)])
+
+
+def test_bags_are_shuffled_once(spark):
+    scans = [bag(number=number % 100, tag=f"{number:010}") for number in range(1000)]
+    assert shuffled_rows(bags.summarise_bags(table(spark, "bag_level", scans))) == len(scans)
+
+
+def test_the_rescans_of_a_crowded_flight_collapse_before_they_are_shuffled(spark):
+    scans = [bag(number=None, tag=f"{number % 5:010}") for number in range(3000)] + [bag(), bag(), bag(number=2)]
+    summary = roll_up_by(
+        table(spark, "bag_level", scans).coalesce(2),
+        FLIGHT_KEY,
+        lambda rows: bags.roll_up_bags(bags.count_scans(rows)),
+        rows_per_task=100,
+    )
+    assert shuffled_rows(summary) < 100
+    counts = summary.select("flight_number", "total_bags", "origin_bags")
+    assert_same_rows(counts, [(None, 5, 3000), (1, 1, 2), (2, 1, 1)])
+
+
+def test_opening_the_feeds_shrinks_only_the_task_sizes_that_are_unset(spark, few_remarks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+    read_feeds(session, few_remarks)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "256m"
