@@ -1,18 +1,21 @@
 """How many rows the roll-ups shuffle once the remarks are too many to broadcast. All rows are made up."""
 
+from functools import partial
+
 import pytest
 
 from rampwatch.operators import bags, bookings, service_requests
 from rampwatch.operators.features import Rollups
 from rampwatch.operators.frames import mark_possible_matches, roll_up_by
-from rampwatch.plans import features
+from rampwatch.plans import features, modelling, reports, streams, updates
 from rampwatch.schema import FEED_SCHEMAS, FLIGHT_KEY
 from rampwatch.sources.feeds import read_feeds
 from tests.support import assert_same_rows, only_row
-from tests.tables import bag, booking, day, feeds, frame, remark, table, write_tables
+from tests.tables import bag, booking, day, feeds, flight, frame, remark, table, write_tables
 
 BOOKINGS = 4000
 REMARKS = 40
+FLIGHTS = 100
 
 
 @pytest.fixture(autouse=True)
@@ -114,3 +117,60 @@ def test_opening_the_feeds_shrinks_only_the_task_sizes_that_are_unset(spark, few
     read_feeds(session, few_remarks)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "256m"
+
+
+@pytest.fixture(scope="module")
+def many_flights(tmp_path_factory) -> str:
+    held = [booking(number=number % FLIGHTS, locator=f"LOC{number}") for number in range(BOOKINGS)]
+    tables = dict.fromkeys([*FEED_SCHEMAS, "flight_updates"], []) | {
+        "flight_level": [flight(day=day(number)) for number in range(12)],
+        "pnr_flight_level": held,
+        "pnr_remarks": [remark()],
+    }
+    return write_tables(tmp_path_factory.mktemp("many_flights"), **tables)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.run_sql_scripts,
+    ],
+)
+def test_a_flights_bookings_are_summed_in_one_task(spark, many_flights, many_slices, monkeypatch, job):
+    plan, planned = Rollups.of, []
+
+    def plan_and_stop(*arguments, **options) -> None:
+        planned.append(plan(*arguments, **options))
+        raise InterruptedError
+
+    monkeypatch.setattr(Rollups, "of", plan_and_stop)
+    with pytest.raises(InterruptedError):
+        job(spark, many_flights)
+    # Three shuffles of one row a flight follow. Scattered bookings would add a subtotal per flight and task.
+    assert shuffled_rows(planned[0].passengers) < BOOKINGS + 4 * FLIGHTS
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 1000])
+def test_extreme_bookings_survive_the_shuffle_by_flight_crowded_or_not(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(bookings, "roll_up_by", partial(roll_up_by, rows_per_task=rows_per_task))
+    counts = [None, 0, 1, -1, 127, 128, 255, 256, -256, -257, 2**31 - 1, -(2**31), 3]
+    created = [None, day(0), day(1), day(-2), day(-128), day(-255), day(-256), day(300), day(-45_000)]
+    marks = [None, "Y", "y", "N", "Yes", " Y", ""]
+    held = [
+        booking(
+            number=[None, 1, 1, number][number % 4],
+            day=day(0) if number % 10 else None,
+            locator=f"LOC{number % 120}" if number % 31 else None,
+            created=created[number % 9],
+            total_pax=counts[number % 13],
+            lap_child_count=counts[number // 13],
+            is_child=marks[number % 7],
+            is_stroller_user=marks[number // 7 % 7],
+            basic_economy_ind=counts[number % 5],
+        )
+        for number in range(169)
+    ]
+    inputs = feeds(spark, [], held, [remark(), remark(locator=None), remark(number=None, locator="LOC4")])
+    collapsed = bookings.roll_up_by_flight(inputs.bookings, bookings.collapse_bookings)
+    assert_same_rows(collapsed, bookings.collapse_bookings(inputs.bookings))
+    assert_same_rows(Rollups.of(inputs).passengers, Rollups.of(inputs, by_flight=False).passengers)
