@@ -134,6 +134,7 @@ def many_flights(tmp_path_factory) -> str:
     "job",
     [
         features.run_sql_scripts,
+        updates.refresh_changed_days,
     ],
 )
 def test_a_flights_bookings_are_summed_in_one_task(spark, many_flights, many_slices, monkeypatch, job):

@@ -2,10 +2,11 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from rampwatch.operators.features import model_features
+from rampwatch.operators.features import Rollups, model_features
 from rampwatch.operators.frames import without_match
 from rampwatch.operators.updates import apply_updates, as_unrevised
 from rampwatch.plans import updates, updates_sql
@@ -103,3 +104,10 @@ def test_new_flights_score_as_they_would_in_a_full_rebuild(spark, learnable_dir,
     scored = rows_of(updates.score_new_flights(feeds, messages, model).select(*FLIGHT_KEY, BLENDED))
     assert scored
     assert_same_rows(scored, rebuilt.select(*FLIGHT_KEY, BLENDED))
+
+
+def test_a_first_refresh_rolls_the_feeds_up_once(spark, odd_dir, outputs, monkeypatch):
+    monkeypatch.setattr(Rollups, "of", Mock(wraps=Rollups.of))
+    refreshed = updates.refresh_changed_days(spark, odd_dir, outputs.root)
+    assert Rollups.of.call_count == 1
+    assert_matches_sql(refreshed, updates_sql.REFRESH_CHANGED_DAYS, odd_dir)
