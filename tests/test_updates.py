@@ -111,3 +111,10 @@ def test_a_first_refresh_rolls_the_feeds_up_once(spark, odd_dir, outputs, monkey
     refreshed = updates.refresh_changed_days(spark, odd_dir, outputs.root)
     assert Rollups.of.call_count == 1
     assert_matches_sql(refreshed, updates_sql.REFRESH_CHANGED_DAYS, odd_dir)
+
+
+def test_new_flights_reuse_the_loads_of_the_training(spark, odd_dir, outputs, analysis, monkeypatch):
+    monkeypatch.setattr(updates, "train_model", Mock(return_value=analysis.training))
+    monkeypatch.setattr(Rollups, "of", Mock(wraps=Rollups.of))
+    assert updates.score_with_saved_model(spark, odd_dir, outputs.root).collect()
+    assert Rollups.of.call_count == 1
