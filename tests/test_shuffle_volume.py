@@ -134,6 +134,7 @@ def many_flights(tmp_path_factory) -> str:
     "job",
     [
         features.run_sql_scripts,
+        modelling.compare_model_settings,
         updates.score_with_saved_model,
         updates.refresh_changed_days,
     ],
