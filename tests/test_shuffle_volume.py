@@ -137,6 +137,7 @@ def many_flights(tmp_path_factory) -> str:
         modelling.compare_model_settings,
         updates.score_with_saved_model,
         updates.refresh_changed_days,
+        streams.stream_model_scores,
     ],
 )
 def test_a_flights_bookings_are_summed_in_one_task(spark, many_flights, many_slices, monkeypatch, job):
