@@ -138,6 +138,7 @@ def many_flights(tmp_path_factory) -> str:
         updates.score_with_saved_model,
         updates.refresh_changed_days,
         streams.stream_model_scores,
+        reports.score_and_export_flights,
     ],
 )
 def test_a_flights_bookings_are_summed_in_one_task(spark, many_flights, many_slices, monkeypatch, job):
