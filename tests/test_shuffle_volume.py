@@ -141,6 +141,7 @@ def many_flights(tmp_path_factory) -> str:
         reports.score_and_export_flights,
         reports.refresh_chart_data,
         reports.publish_and_run_sql,
+        reports.statistical_validation_report,
     ],
 )
 def test_a_flights_bookings_are_summed_in_one_task(spark, many_flights, many_slices, monkeypatch, job):
