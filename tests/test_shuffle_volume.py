@@ -143,6 +143,7 @@ def many_flights(tmp_path_factory) -> str:
         reports.publish_and_run_sql,
         reports.statistical_validation_report,
         reports.train_difficulty_model,
+        reports.rescore_shift,
     ],
 )
 def test_a_flights_bookings_are_summed_in_one_task(spark, many_flights, many_slices, monkeypatch, job):
