@@ -146,6 +146,7 @@ def many_flights(tmp_path_factory) -> str:
         reports.rescore_shift,
         modelling.out_of_fold_scores,
         modelling.late_departure_model,
+        reports.destination_difficulty,
     ],
 )
 def test_a_flights_bookings_are_summed_in_one_task(spark, many_flights, many_slices, monkeypatch, job):
