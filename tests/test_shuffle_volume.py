@@ -147,6 +147,7 @@ def many_flights(tmp_path_factory) -> str:
         modelling.out_of_fold_scores,
         modelling.late_departure_model,
         reports.destination_difficulty,
+        reports.recommended_actions,
     ],
 )
 def test_a_flights_bookings_are_summed_in_one_task(spark, many_flights, many_slices, monkeypatch, job):
