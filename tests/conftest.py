@@ -57,6 +57,26 @@ def many_slices(configure) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def moved_columns(spark, monkeypatch) -> list[set[str]]:
+    """The columns of each frame that is range-partitioned or rebalanced during the test."""
+    kind, moved = type(spark.range(0)), []
+    by_range, hint = kind.repartitionByRange, kind.hint
+
+    def note_range(rows, *order):
+        moved.append(set(rows.columns))
+        return by_range(rows, *order)
+
+    def note_hint(rows, name, *parameters):
+        if name == "rebalance":
+            moved.append(set(rows.columns))
+        return hint(rows, name, *parameters)
+
+    monkeypatch.setattr(kind, "repartitionByRange", note_range)
+    monkeypatch.setattr(kind, "hint", note_hint)
+    return moved
+
+
 @pytest.fixture
 def outputs(spark, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "out"))

@@ -1,21 +1,22 @@
 """Stored tables under revisions, reruns and stops."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from rampwatch.operators.features import Rollups, model_features
+from rampwatch.operators.features import Rollups, add_index_percentile, master_features, model_features
 from rampwatch.operators.frames import without_match
 from rampwatch.operators.updates import apply_updates, as_unrevised
 from rampwatch.plans import updates, updates_sql
-from rampwatch.schema import BLENDED, DAY, FLIGHT_KEY
+from rampwatch.schema import BLENDED, DAY, FLIGHT_KEY, INDEX
 from rampwatch.sources.day_tables import DayTable
-from rampwatch.sources.feeds import read_table
+from rampwatch.sources.feeds import read_feeds, read_table
 from rampwatch.sources.flight_store import FlightStore
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import day, flight, frame, read_rows, table, update, write_tables
+from tests.tables import day, feeds, flight, frame, read_rows, table, update, write_tables
 
 COLUMNS = f"{DAY} date, name string, amount int"
 
@@ -96,6 +97,29 @@ def test_a_refresh_rewrites_changed_days_only(spark, outputs, tmp_path):
     assert set(untouched.iterdir()) == files_before
 
 
+def test_a_refresh_shuffles_feature_rows_once_a_build_and_stores_them_whole(
+    spark, odd_dir, outputs, many_slices, moved_columns
+):
+    updates.refresh_changed_days(spark, odd_dir, outputs.root)
+    assessed = [columns for columns in moved_columns if INDEX in columns]
+    assert len(assessed) == 2 and not any("load_factor" in columns for columns in assessed)
+
+    stored = DayTable(spark, outputs.path(updates.DAILY_FEATURES)).read().drop("refreshed")
+    merged = FlightStore.within(outputs).table.read().drop("update_id", "issued_at")
+    whole = add_index_percentile(model_features(replace(read_feeds(spark, odd_dir), flights=merged)))
+    assert stored.dtypes == whole.dtypes
+    assert Counter(map(repr, rows_of(stored))) == Counter(map(repr, rows_of(whole)))
+
+
+def test_flights_that_have_not_left_do_not_scatter_their_days_over_many_files(spark, tmp_path, many_slices):
+    days, slices = 8, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    waiting = [flight(number=number, day=day(number % days), left=None) for number in range(200)]
+    stored = DayTable(spark, str(tmp_path / "table"), presorted=True)
+    stored.replace_days(master_features(feeds(spark, waiting)))
+    assert stored.read().where(f"{INDEX} IS NULL").count() == len(waiting)
+    assert len(stored.read().inputFiles()) < days + slices
+
+
 def test_new_flights_score_as_they_would_in_a_full_rebuild(spark, learnable_dir, learnable_feeds, analysis):
     feeds, model = learnable_feeds, analysis.training.model
     messages = read_table(spark, learnable_dir, "flight_updates")
